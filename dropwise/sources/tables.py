@@ -189,15 +189,22 @@ def save_external_table(df: DataFrame, name: str, path: str, partition_by: Seque
     writer.saveAsTable(name)
 
 
-def register_external_table(spark: SparkSession, name: str, path: str, source: str = "parquet", schema=None, **options) -> DataFrame:
-    """Register a table over existing files and discover their partitions."""
-    spark.catalog.createTable(name, path=path, source=source, schema=schema, **options)
-    if spark.table(name).inputFiles() == [] or _is_partitioned(spark, name):
-        try:
-            spark.catalog.recoverPartitions(name)
-        except Exception as exc:  # an unpartitioned table has nothing to recover
-            if "not partitioned" not in str(exc).lower() and "NOT_A_PARTITIONED_TABLE" not in str(exc):
-                raise
+def register_external_table(spark: SparkSession, name: str, path: str, schema=None,
+                            partition_by: Sequence[str] = (), source: str = "parquet") -> DataFrame:
+    """Register a table over existing files and discover their partitions.
+
+    With a schema the columns keep their declared types (partition values
+    are otherwise inferred from folder names); partition folders written
+    before the registration are found by recovering partitions.
+    """
+    if schema is None:
+        spark.catalog.createTable(name, path=path, source=source)
+    else:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {quote(name)} ({cols}) USING {source}{parts} LOCATION '{path}'")
+    if partition_by or _is_partitioned(spark, name):
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
