@@ -239,7 +239,7 @@ def fastest_lap_ranking_job(spark, sf_dir):
     best = (
         laps.filter(F.col("milliseconds").isNotNull())
         .groupBy("race_id", "driver_id")
-        .agg(F.min(F.struct("milliseconds", "lap")).alias("_best"))
+        .agg(F.min(F.struct("milliseconds", F.col("lap").isNull().alias("_no_lap"), "lap")).alias("_best"))
         .select("race_id", "driver_id", F.col("_best.milliseconds").alias("best_lap_ms"),
                 F.col("_best.lap").alias("best_lap"))
     )

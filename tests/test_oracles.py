@@ -1,0 +1,43 @@
+"""Spark jobs against reference SQL run by DuckDB over the same raw tables."""
+
+import math
+
+import duckdb
+import pytest
+
+from dropwise.plans import racing_analysis, racing_reports, racing_sql
+
+TABLES = ("results", "races", "circuits", "drivers", "constructors", "lap_times")
+
+CASES = [
+    (racing_reports.driver_standings_job, racing_sql.DRIVER_STANDINGS_SQL),
+    (racing_reports.constructor_standings_job, racing_sql.CONSTRUCTOR_STANDINGS_SQL),
+    (racing_analysis.results_totals_job, racing_sql.RESULTS_TOTALS_SQL),
+    (racing_analysis.audit_partition_counts_job, racing_sql.AUDIT_PARTITION_COUNTS_SQL),
+    (racing_analysis.lap_record_leaderboard_job, racing_sql.LAP_RECORD_LEADERBOARD_SQL),
+    (racing_analysis.fastest_lap_ranking_job, racing_sql.FASTEST_LAP_RANKING_SQL),
+]
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 6)
+    return value
+
+
+def _sorted(rows):
+    rows = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(rows, key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+    sf = f"{data_dir}/{folder}"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
+    expected = _sorted(con.execute(sql).fetchall())
+    got = _sorted(job(spark, sf).collect())
+    assert len(got) == len(expected) > 0
+    assert got == expected
