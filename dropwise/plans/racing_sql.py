@@ -1,4 +1,4 @@
-"""Reference SQL for racing reports, written for an engine other than Spark.
+"""Expected-result SQL for racing reports, written for an engine other than Spark.
 
 Each constant is a self-contained query over the raw feed tables (named
 ``results``, ``races``, ``circuits``, ``drivers``, ``constructors``,

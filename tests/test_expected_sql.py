@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL run by DuckDB over the same raw tables."""
+"""Spark jobs against expected-result SQL run by DuckDB over the same raw tables."""
 
 import math
 
@@ -32,7 +32,7 @@ def _sorted(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
     sf = f"{data_dir}/{folder}"
     con = duckdb.connect()
     for t in TABLES:
