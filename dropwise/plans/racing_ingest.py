@@ -144,7 +144,8 @@ def prepare(raw: DataFrame, feed: str, data_source: str, file_date: str | Column
     if spec.is_fact:
         if spec.dedupe_first:
             group, order = spec.dedupe_first
-            df = changes.keep_first(df, [*group, "file_date"], [F.col(c).asc_nulls_first() for c in order])
+            rest = [c for c in df.columns if c not in (*group, *order, "file_date")]
+            df = changes.keep_first(df, [*group, "file_date"], [F.col(c).asc_nulls_first() for c in (*order, *rest)])
         if unique_keys:
             df = changes.keep_one_per_key(df, [*spec.keys, "file_date"])
     return df

@@ -12,7 +12,12 @@ with DuckDB and compare the rows with the Spark jobs.
 PROCESSED_RESULTS_CTES = """
 per_driver AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId NULLS FIRST) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY file_date, raceId, driverId
+      ORDER BY resultId NULLS FIRST, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+               position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST, points NULLS FIRST,
+               laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST, fastestLap NULLS FIRST,
+               rank NULLS FIRST, fastestLapTime NULLS FIRST, fastestLapSpeed NULLS FIRST) AS rn
     FROM results) WHERE rn = 1
 ),
 prepared AS (
@@ -112,3 +117,288 @@ SELECT race_id, driver_id, best_lap_ms, best_lap,
        CAST(dense_rank() OVER (PARTITION BY race_id ORDER BY best_lap_ms) AS INTEGER) AS lap_rank
 FROM best
 """
+
+# Processed dimensions: ids renamed; the driver's name is forename, space, surname.
+DIMENSION_CTES = """
+p_drivers AS (
+  SELECT driverId AS driver_id, name.forename || ' ' || name.surname AS name, nationality FROM drivers
+),
+p_races AS (
+  SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name,
+         CASE WHEN date IS NOT NULL AND regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN CAST(date AS TIMESTAMP) + CAST(time AS INTERVAL) END AS race_timestamp
+  FROM races
+)"""
+
+# Processed pit stops and qualifying: per key the latest drop's row; among
+# differing rows of one drop the smallest by the remaining columns.
+PROCESSED_STOPS_CTE = """
+stops AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY raceId, driverId, stop
+      ORDER BY file_date DESC, lap ASC NULLS FIRST, time ASC NULLS FIRST, duration ASC NULLS FIRST,
+               milliseconds ASC NULLS FIRST) AS rn
+    FROM pit_stops) WHERE rn = 1
+)"""
+
+PROCESSED_QUALIFYING_CTE = """
+quali AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY qualifyId, raceId
+      ORDER BY file_date DESC, driverId ASC NULLS FIRST, constructorId ASC NULLS FIRST, number ASC NULLS FIRST,
+               position ASC NULLS FIRST, q1 ASC NULLS FIRST, q2 ASC NULLS FIRST, q3 ASC NULLS FIRST) AS rn
+    FROM qualifying) WHERE rn = 1
+)"""
+
+ORPHAN_RESULTS_SQL = "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT p.resultId AS result_id, p.raceId AS race_id, p.driverId AS driver_id, p.constructorId AS constructor_id,
+       concat_ws(',', CASE WHEN ra.raceId IS NULL THEN 'race' END, CASE WHEN d.driverId IS NULL THEN 'driver' END,
+                 CASE WHEN k.constructorId IS NULL THEN 'constructor' END) AS missing
+FROM processed p
+LEFT JOIN races ra ON p.raceId = ra.raceId
+LEFT JOIN drivers d ON p.driverId = d.driverId
+LEFT JOIN constructors k ON p.constructorId = k.constructorId
+WHERE ra.raceId IS NULL OR d.driverId IS NULL OR k.constructorId IS NULL
+"""
+
+DRIVER_RESULT_COUNTS_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + DIMENSION_CTES + """
+SELECT d.driver_id, d.name, d.nationality,
+       CAST(count(p.resultId) AS BIGINT) AS result_count, CAST(sum(p.points) AS DOUBLE) AS total_points
+FROM p_drivers d LEFT JOIN processed p ON p.driverId = d.driver_id
+GROUP BY d.driver_id, d.name, d.nationality
+"""
+
+RACES_WITH_WINNERS_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + DIMENSION_CTES + """
+SELECT r.race_id, r.race_year, r.name, p.driverId AS winner_driver_id, p.points AS winner_points
+FROM p_races r LEFT JOIN processed p ON p.raceId = r.race_id AND p.position = 1
+"""
+
+GRID_VS_QUALIFYING_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + PROCESSED_QUALIFYING_CTE + """
+SELECT coalesce(q.raceId, p.raceId) AS race_id, coalesce(q.driverId, p.driverId) AS driver_id,
+       q.position AS qualifying_position, p.grid, p.position,
+       CAST(CASE WHEN p.grid > 0 AND p.position IS NOT NULL THEN p.grid - p.position END AS INTEGER) AS places_gained
+FROM quali q FULL OUTER JOIN processed p ON q.raceId = p.raceId AND q.driverId = p.driverId
+"""
+
+SCORING_DRIVERS_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + DIMENSION_CTES + """
+SELECT driver_id, name, nationality FROM p_drivers d
+WHERE EXISTS (SELECT 1 FROM processed p WHERE p.driverId = d.driver_id AND p.points > 0)
+"""
+
+CIRCUIT_TEAM_MATRIX_SQL = "WITH " + PROCESSED_RESULTS_CTES + """,
+counts AS (
+  SELECT ra.circuitId, p.constructorId, count(*) AS n
+  FROM processed p JOIN races ra ON p.raceId = ra.raceId GROUP BY ALL
+)
+SELECT c.circuitId AS circuit_id, k.constructorId AS constructor_id, CAST(coalesce(n.n, 0) AS BIGINT) AS result_count
+FROM circuits c CROSS JOIN constructors k
+LEFT JOIN counts n ON n.circuitId = c.circuitId AND n.constructorId = k.constructorId
+"""
+
+DRIVER_SEASON_COMPARISON_SQL = "WITH " + RACE_RESULTS_CTES + """
+SELECT driver_name,
+       CAST(sum(points) FILTER (WHERE race_year = 2019) AS DOUBLE) AS points_a,
+       CAST(count(*) FILTER (WHERE race_year = 2019) AS BIGINT) AS races_a,
+       CAST(sum(points) FILTER (WHERE race_year = 2020) AS DOUBLE) AS points_b,
+       CAST(count(*) FILTER (WHERE race_year = 2020) AS BIGINT) AS races_b
+FROM rr WHERE race_year IN (2019, 2020) GROUP BY driver_name
+"""
+
+RACE_ENTRIES_UNION_SQL = ("WITH " + PROCESSED_RESULTS_CTES + "," + PROCESSED_QUALIFYING_CTE + ","
+                          + PROCESSED_LAPS_CTE + """,
+entries AS (
+  SELECT raceId, driverId, 1 AS q, 0 AS r, 0 AS l FROM quali
+  UNION ALL SELECT raceId, driverId, 0, 1, 0 FROM processed
+  UNION ALL SELECT raceId, driverId, 0, 0, 1 FROM laps
+)
+SELECT raceId AS race_id, driverId AS driver_id, max(q) = 1 AS in_qualifying, max(r) = 1 AS in_results,
+       max(l) = 1 AS in_laps
+FROM entries GROUP BY raceId, driverId
+""")
+
+SESSION_CLASSIFICATIONS_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + PROCESSED_QUALIFYING_CTE + """
+SELECT 'race' AS session, raceId AS race_id, driverId AS driver_id, constructorId AS constructor_id, position,
+       points, laps, CAST(NULL AS VARCHAR) AS q1
+FROM processed
+UNION ALL
+SELECT 'qualifying', raceId, driverId, constructorId, position, CAST(NULL AS FLOAT), CAST(NULL AS INTEGER), q1
+FROM quali
+"""
+
+# M:SS.mmm lap-time text in milliseconds, NULL for any other form.
+_LAP_MS = """CASE WHEN regexp_full_match({c}, '([0-9]+):([0-5][0-9])\\.([0-9]{{3}})')
+  THEN CAST(regexp_extract({c}, '^([0-9]+):', 1) AS BIGINT) * 60000
+     + CAST(regexp_extract({c}, ':([0-5][0-9])\\.', 1) AS BIGINT) * 1000
+     + CAST(regexp_extract({c}, '\\.([0-9]{{3}})$', 1) AS BIGINT) END"""
+
+LAP_TIME_CONSISTENCY_SQL = """
+SELECT * FROM (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, file_date, time, milliseconds,
+         """ + _LAP_MS.format(c="time") + """ AS parsed_ms
+  FROM lap_times)
+WHERE parsed_ms IS NULL OR milliseconds IS NULL OR parsed_ms <> milliseconds
+"""
+
+PODIUM_OR_FASTEST_FINISHES_SQL = "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, position, rank, points
+FROM processed WHERE (position BETWEEN 1 AND 3) OR (rank = 1 AND position <= 10)
+"""
+
+DRIVER_NAME_PARTS_SQL = "WITH " + DIMENSION_CTES + """
+SELECT driver_id, name,
+       CAST(len(string_split(name, ' ')) AS INTEGER) AS word_count,
+       string_split(name, ' ')[1] AS first_word,
+       CASE WHEN len(string_split(name, ' ')) >= 2 THEN string_split(name, ' ')[2] END AS second_word,
+       string_split(name, ' ')[-1] AS last_word
+FROM p_drivers
+"""
+
+RACE_CALENDAR_SQL = "WITH " + DIMENSION_CTES + """
+SELECT race_id, race_year, strftime(CAST(race_timestamp AS DATE), '%d-%m-%Y') AS race_day_text,
+       CAST(CAST(race_timestamp AS DATE) - INTERVAL 2 DAY AS DATE) AS first_practice
+FROM p_races
+"""
+
+LAP_POSITION_CHANGES_SQL = "WITH " + PROCESSED_LAPS_CTE + """
+SELECT raceId AS race_id, driverId AS driver_id, lap, position,
+       lag(position, 2) OVER w AS position_before,
+       CAST(lag(position, 2) OVER w - position AS INTEGER) AS places_gained
+FROM laps WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap ASC NULLS FIRST)
+"""
+
+PIT_STOP_INTERVALS_SQL = "WITH " + PROCESSED_STOPS_CTE + """
+SELECT raceId AS race_id, driverId AS driver_id, stop, lap, lead(lap) OVER w AS next_stop_lap,
+       CAST(lead(lap) OVER w - lap AS INTEGER) AS laps_to_next
+FROM stops WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap ASC NULLS FIRST, stop ASC NULLS FIRST)
+"""
+
+QUALIFYING_PERCENTILES_SQL = "WITH " + PROCESSED_QUALIFYING_CTE + """,
+timed AS (SELECT qualifyId, raceId, driverId, """ + _LAP_MS.format(c="q1") + """ AS q1_ms FROM quali)
+SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, q1_ms,
+       percent_rank() OVER w AS percent_rank, cume_dist() OVER w AS cume_dist
+FROM timed WHERE q1_ms IS NOT NULL WINDOW w AS (PARTITION BY raceId ORDER BY q1_ms)
+"""
+
+DRIVER_LAP_STATS_SQL = "WITH " + PROCESSED_LAPS_CTE + """
+SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds,
+       avg(milliseconds) OVER w AS avg_ms, CAST(sum(milliseconds) OVER w AS BIGINT) AS total_ms,
+       min(milliseconds) OVER w AS min_ms, max(milliseconds) OVER w AS max_ms,
+       CAST(milliseconds - min(milliseconds) OVER w AS INTEGER) AS delta_ms
+FROM laps WINDOW w AS (PARTITION BY raceId, driverId)
+"""
+
+DRIVER_DEBUTS_SQL = "WITH " + PROCESSED_RESULTS_CTES + """,
+starts AS (
+  SELECT p.driverId, p.raceId, ra.year, ra.round, p.constructorId,
+         row_number() OVER (PARTITION BY p.driverId
+                            ORDER BY ra.year ASC NULLS FIRST, ra.round ASC NULLS FIRST, p.raceId ASC NULLS FIRST,
+                                     p.constructorId ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY p.driverId) AS n
+  FROM processed p JOIN races ra ON p.raceId = ra.raceId WHERE p.driverId IS NOT NULL
+)
+SELECT driverId AS driver_id, raceId AS race_id, year AS race_year, round, constructorId AS constructor_id,
+       CAST(n AS BIGINT) AS starts
+FROM starts WHERE rn = 1
+"""
+
+FASTEST_LAPS_PER_RACE_SQL = "WITH " + PROCESSED_LAPS_CTE + """
+SELECT race_id, CAST(lap_place AS INTEGER) AS lap_place, driver_id, lap, milliseconds FROM (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, milliseconds,
+         row_number() OVER (PARTITION BY raceId ORDER BY milliseconds, driverId ASC NULLS FIRST,
+                            lap ASC NULLS FIRST) AS lap_place
+  FROM laps WHERE milliseconds IS NOT NULL)
+WHERE lap_place <= 3
+"""
+
+SEASON_SUMMARY_SQL = "WITH " + RACE_RESULTS_CTES + """
+SELECT race_year, CAST(count(DISTINCT race_id) AS BIGINT) AS races,
+       CAST(count(DISTINCT driver_name) AS BIGINT) AS drivers, CAST(count(DISTINCT team) AS BIGINT) AS teams,
+       CAST(count(*) AS BIGINT) AS entries, CAST(sum(points) AS DOUBLE) AS total_points
+FROM rr GROUP BY race_year
+"""
+
+DESCRIBE_LAP_TIMES_SQL = "WITH " + PROCESSED_LAPS_CTE + """
+SELECT 'lap' AS column_name, CAST(count(lap) AS BIGINT) AS count, avg(lap) AS mean, stddev_samp(lap) AS stddev,
+       CAST(min(lap) AS DOUBLE) AS min, CAST(max(lap) AS DOUBLE) AS max FROM laps
+UNION ALL
+SELECT 'position', count(position), avg(position), stddev_samp(position), min(position), max(position) FROM laps
+UNION ALL
+SELECT 'milliseconds', count(milliseconds), avg(milliseconds), stddev_samp(milliseconds), min(milliseconds),
+       max(milliseconds) FROM laps
+"""
+
+AUDIT_DUPLICATE_RESULTS_SQL = "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT 'raw' AS scope, file_date, raceId AS race_id, driverId AS driver_id, CAST(count(*) AS BIGINT) AS row_count
+FROM results GROUP BY file_date, raceId, driverId HAVING count(*) > 1
+UNION ALL
+SELECT 'processed', CAST(NULL AS VARCHAR), raceId, driverId, CAST(count(*) AS BIGINT)
+FROM processed GROUP BY raceId, driverId HAVING count(*) > 1
+"""
+
+DRIVER_TEAM_STANDINGS_SQL = "WITH " + RACE_RESULTS_CTES + """
+SELECT race_year, driver_name, driver_nationality, team,
+       CAST(sum(points) AS DOUBLE) AS total_points,
+       CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins,
+       CAST(rank() OVER (PARTITION BY race_year
+                         ORDER BY sum(points) DESC NULLS LAST, count(*) FILTER (WHERE position = 1) DESC)
+            AS INTEGER) AS rank
+FROM rr GROUP BY race_year, driver_name, driver_nationality, team
+"""
+
+# Top-ten finishes of processed results, scored 11 minus position.
+CALCULATED_CTE = """
+calc AS (
+  SELECT ra.year AS race_year, k.name AS team_name, p.driverId AS driver_id,
+         d.name.forename || ' ' || d.name.surname AS driver_name, p.raceId AS race_id, p.position,
+         11 - p.position AS calculated_points
+  FROM processed p
+  JOIN races ra ON p.raceId = ra.raceId
+  JOIN drivers d ON p.driverId = d.driverId
+  JOIN constructors k ON p.constructorId = k.constructorId
+  WHERE p.position BETWEEN 1 AND 10
+)"""
+
+
+def dominance_sql(entity: str, periods, min_races: int) -> str:
+    """Count, sum and average of calculated points per period and entity."""
+    parts = []
+    for name, lo, hi in periods:
+        cond = " AND ".join(c for c in (f"race_year >= {lo}" if lo else "", f"race_year <= {hi}" if hi else "") if c)
+        parts.append(f"""
+SELECT '{name}' AS period, {entity}, CAST(count(*) AS BIGINT) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       CAST(sum(calculated_points) AS DOUBLE) / count(*) AS avg_points
+FROM calc {"WHERE " + cond if cond else ""} GROUP BY {entity} HAVING count(*) >= {min_races}""")
+    return "WITH " + PROCESSED_RESULTS_CTES + "," + CALCULATED_CTE + "\nUNION ALL".join(parts)
+
+
+def trend_sql(entity: str, top: int, min_races: int) -> str:
+    """Yearly count, sum and average for the entities ranked ``top`` or better all time."""
+    return "WITH " + PROCESSED_RESULTS_CTES + "," + CALCULATED_CTE + f""",
+ranked AS (
+  SELECT {entity}, rank() OVER (ORDER BY CAST(sum(calculated_points) AS DOUBLE) / count(*) DESC) AS r
+  FROM calc GROUP BY {entity} HAVING count(*) >= {min_races}
+)
+SELECT race_year, {entity}, CAST(count(*) AS BIGINT) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       CAST(sum(calculated_points) AS DOUBLE) / count(*) AS avg_points
+FROM calc WHERE EXISTS (SELECT 1 FROM ranked WHERE ranked.r <= {top}
+                         AND ranked.{entity} IS NOT DISTINCT FROM calc.{entity})
+GROUP BY race_year, {entity}
+"""
+
+
+DOMINANT_DRIVERS_SQL = dominance_sql(
+    "driver_name", (("all", None, None), ("2011-2020", 2011, 2020), ("2001-2010", 2001, 2010)), 50)
+DOMINANT_TEAMS_SQL = dominance_sql(
+    "team_name", (("all", None, None), ("2011-2020", 2011, 2020), ("2001-2011", 2001, 2011)), 100)
+DOMINANT_DRIVER_TREND_SQL = trend_sql("driver_name", 10, 50)
+DOMINANT_TEAM_TREND_SQL = trend_sql("team_name", 5, 100)
+
+APPROX_SEASON_DRIVERS_SQL = "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT ra.year AS race_year, CAST(count(*) AS BIGINT) AS results_exact,
+       CAST(count(DISTINCT p.driverId) AS BIGINT) AS drivers, CAST(count(DISTINCT p.constructorId) AS BIGINT) AS teams
+FROM processed p JOIN races ra ON p.raceId = ra.raceId GROUP BY ra.year
+"""

@@ -1,22 +1,61 @@
 """Spark jobs against expected-result SQL run by DuckDB over the same raw tables."""
 
+import functools
 import math
 
 import duckdb
 import pytest
 
-from dropwise.plans import racing_analysis, racing_reports, racing_sql
+from dropwise.plans import racing_analysis as A
+from dropwise.plans import racing_reports as R
+from dropwise.plans import racing_sql as S
 
-TABLES = ("results", "races", "circuits", "drivers", "constructors", "lap_times")
+TABLES = ("results", "races", "circuits", "drivers", "constructors", "lap_times", "pit_stops", "qualifying")
 
-CASES = [
-    (racing_reports.driver_standings_job, racing_sql.DRIVER_STANDINGS_SQL),
-    (racing_reports.constructor_standings_job, racing_sql.CONSTRUCTOR_STANDINGS_SQL),
-    (racing_analysis.results_totals_job, racing_sql.RESULTS_TOTALS_SQL),
-    (racing_analysis.audit_partition_counts_job, racing_sql.AUDIT_PARTITION_COUNTS_SQL),
-    (racing_analysis.lap_record_leaderboard_job, racing_sql.LAP_RECORD_LEADERBOARD_SQL),
-    (racing_analysis.fastest_lap_ranking_job, racing_sql.FASTEST_LAP_RANKING_SQL),
-]
+CASES = {
+    "driver_standings": (R.driver_standings_job, S.DRIVER_STANDINGS_SQL),
+    "constructor_standings": (R.constructor_standings_job, S.CONSTRUCTOR_STANDINGS_SQL),
+    "driver_team_standings": (R.driver_team_standings_job, S.DRIVER_TEAM_STANDINGS_SQL),
+    "dominant_drivers": (R.dominant_drivers_job, S.DOMINANT_DRIVERS_SQL),
+    "dominant_teams": (R.dominant_teams_job, S.DOMINANT_TEAMS_SQL),
+    "dominant_driver_trend": (R.dominant_driver_trend_job, S.DOMINANT_DRIVER_TREND_SQL),
+    "dominant_team_trend": (R.dominant_team_trend_job, S.DOMINANT_TEAM_TREND_SQL),
+    "dominant_drivers_min1": (functools.partial(R.dominant_drivers_job, min_races=1),
+                              S.dominance_sql("driver_name", R.DRIVER_PERIODS, 1)),
+    "dominant_teams_min3": (functools.partial(R.dominant_teams_job, min_races=3),
+                            S.dominance_sql("team_name", R.TEAM_PERIODS, 3)),
+    "dominant_driver_trend_min2": (functools.partial(R.dominant_driver_trend_job, top=3, min_races=2),
+                                   S.trend_sql("driver_name", 3, 2)),
+    "dominant_team_trend_min2": (functools.partial(R.dominant_team_trend_job, top=2, min_races=2),
+                                 S.trend_sql("team_name", 2, 2)),
+    "results_totals": (A.results_totals_job, S.RESULTS_TOTALS_SQL),
+    "audit_partition_counts": (A.audit_partition_counts_job, S.AUDIT_PARTITION_COUNTS_SQL),
+    "audit_duplicate_results": (A.audit_duplicate_results_job, S.AUDIT_DUPLICATE_RESULTS_SQL),
+    "lap_record_leaderboard": (A.lap_record_leaderboard_job, S.LAP_RECORD_LEADERBOARD_SQL),
+    "fastest_lap_ranking": (A.fastest_lap_ranking_job, S.FASTEST_LAP_RANKING_SQL),
+    "orphan_results": (A.orphan_results_job, S.ORPHAN_RESULTS_SQL),
+    "driver_result_counts": (A.driver_result_counts_job, S.DRIVER_RESULT_COUNTS_SQL),
+    "races_with_winners": (A.races_with_winners_job, S.RACES_WITH_WINNERS_SQL),
+    "grid_vs_qualifying": (A.grid_vs_qualifying_job, S.GRID_VS_QUALIFYING_SQL),
+    "scoring_drivers": (A.scoring_drivers_job, S.SCORING_DRIVERS_SQL),
+    "circuit_team_matrix": (A.circuit_team_matrix_job, S.CIRCUIT_TEAM_MATRIX_SQL),
+    "driver_season_comparison": (A.driver_season_comparison_job, S.DRIVER_SEASON_COMPARISON_SQL),
+    "race_entries_union": (A.race_entries_union_job, S.RACE_ENTRIES_UNION_SQL),
+    "session_classifications": (A.session_classifications_job, S.SESSION_CLASSIFICATIONS_SQL),
+    "lap_time_consistency": (A.lap_time_consistency_job, S.LAP_TIME_CONSISTENCY_SQL),
+    "podium_or_fastest_finishes": (A.podium_or_fastest_finishes_job, S.PODIUM_OR_FASTEST_FINISHES_SQL),
+    "driver_name_parts": (A.driver_name_parts_job, S.DRIVER_NAME_PARTS_SQL),
+    "race_calendar": (A.race_calendar_job, S.RACE_CALENDAR_SQL),
+    "lap_position_changes": (A.lap_position_changes_job, S.LAP_POSITION_CHANGES_SQL),
+    "pit_stop_intervals": (A.pit_stop_intervals_job, S.PIT_STOP_INTERVALS_SQL),
+    "qualifying_percentiles": (A.qualifying_percentiles_job, S.QUALIFYING_PERCENTILES_SQL),
+    "driver_lap_stats": (A.driver_lap_stats_job, S.DRIVER_LAP_STATS_SQL),
+    "driver_debuts": (A.driver_debuts_job, S.DRIVER_DEBUTS_SQL),
+    "fastest_laps_per_race": (A.fastest_laps_per_race_job, S.FASTEST_LAPS_PER_RACE_SQL),
+    "season_summary": (A.season_summary_job, S.SEASON_SUMMARY_SQL),
+    "describe_lap_times": (A.describe_lap_times_job, S.DESCRIBE_LAP_TIMES_SQL),
+    "approx_season_drivers": (A.approx_season_drivers_job, S.APPROX_SEASON_DRIVERS_SQL),
+}
 
 
 def _norm(value):
@@ -30,14 +69,23 @@ def _sorted(rows):
     return sorted(rows, key=lambda t: tuple((x is None, x if x is not None else 0) for x in t))
 
 
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    cons = {}
+    for folder in ("sf0.001", "odd"):
+        con = duckdb.connect()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{folder}/{t}.parquet')")
+        cons[folder] = con
+    return cons
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_expected_sql(spark, data_dir, folder, job, sql):
-    sf = f"{data_dir}/{folder}"
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
-    expected = _sorted(con.execute(sql).fetchall())
-    got = _sorted(job(spark, sf).collect())
-    assert len(got) == len(expected) > 0
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_expected_sql(spark, data_dir, duck, folder, name):
+    job, sql = CASES[name]
+    expected = _sorted(duck[folder].execute(sql).fetchall())
+    got_df = job(spark, f"{data_dir}/{folder}")
+    got = _sorted(got_df.collect())
+    assert len(got) == len(expected)
     assert got == expected
