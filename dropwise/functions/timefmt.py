@@ -66,3 +66,26 @@ def round_half_up(value: Column, scale: int, precision: int = 38, work_scale: in
     shows, so 1.005 rounds to 1.01 as a person expects.
     """
     return F.round(value.cast(f"decimal({precision},{work_scale})"), scale)
+
+
+def to_micro(value: Column) -> Column:
+    """A number in millionths as a long, exact for values with up to six decimals."""
+    return F.round(value.cast("decimal(38,12)") * F.lit(1000000)).cast("long")
+
+
+def div_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half away from zero, in exact long arithmetic (``den > 0``)."""
+    a = F.abs(num) * 2 + den
+    b = den * 2
+    q = ((a - F.pmod(a, b)) / b).cast("long")
+    return F.when(num < 0, -q).otherwise(q)
+
+
+def micro_to_places(micro: Column, places: int, divisor: int = 1) -> Column:
+    """``micro / 10**6 / divisor`` rounded half up to ``places``, in units of ``10**-places``."""
+    return div_half_up(micro * F.lit(10 ** places), F.lit(divisor * 10 ** 6))
+
+
+def mean_to_places(units_sum: Column, count: Column, places: int) -> Column:
+    """The mean of values given in units of ``10**-places``, rounded half up, as a double."""
+    return F.when(count > 0, div_half_up(units_sum, count) / F.lit(10.0 ** places))

@@ -17,13 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dropwise.functions.timefmt import (
     decimal_text_to_double,
     epoch_seconds,
+    mean_to_places,
+    micro_to_places,
     parse_date_time,
-    round_half_up,
+    to_micro,
     whole_text_to_int,
 )
 from dropwise.session import new_folder
@@ -112,14 +114,14 @@ def waiting_time(tickets: DataFrame) -> DataFrame:
         "waiting_minutes", F.col("waiting_seconds") / F.lit(60.0))
 
 
-def waiting_minutes_2(waiting_seconds: Column) -> Column:
-    """Waiting minutes rounded half up to two places, as an exact decimal."""
-    return F.round(waiting_seconds.cast("decimal(20,0)") / F.lit(60).cast("decimal(2,0)"), 2)
+def waiting_hundredths(waiting_seconds: Column) -> Column:
+    """Waiting minutes rounded half up to two places, in hundredths (a long)."""
+    return micro_to_places(waiting_seconds * F.lit(1000000), 2, 60)
 
 
-def service_minutes_decimal(dur_service: Column, scale: int) -> Column:
-    """Service minutes rounded half up to ``scale`` places, as an exact decimal."""
-    return F.round(round_half_up(dur_service, 12) / F.lit(60).cast("decimal(2,0)"), scale)
+def service_units(dur_service: Column, places: int) -> Column:
+    """Service minutes rounded half up to ``places``, in units of ``10**-places`` (a long)."""
+    return micro_to_places(to_micro(dur_service), places, 60)
 
 
 def ticket_waiting_time_job(spark, sf_dir):
@@ -132,14 +134,14 @@ def ticket_service_time_job(spark, sf_dir):
     return t.select(
         "id", "area_code", "group_name", "desk_number",
         (F.col("dur_service") / F.lit(60.0)).alias("service_minutes"),
-        service_minutes_decimal(F.col("dur_service"), 2).cast("double").alias("service_minutes_2"),
+        (service_units(F.col("dur_service"), 2) / F.lit(100.0)).alias("service_minutes_2"),
     )
 
 
 def desk_service_totals(tickets: DataFrame) -> DataFrame:
     """Per desk: sum of service minutes each rounded to one place, and ticket count."""
     return tickets.groupBy(*DESK_KEYS).agg(
-        F.sum(service_minutes_decimal(F.col("dur_service"), 1)).cast("double").alias("total_service_minutes"),
+        (F.sum(service_units(F.col("dur_service"), 1)) / F.lit(10.0)).alias("total_service_minutes"),
         F.count("id").alias("ticket_count"),
     )
 
@@ -154,16 +156,11 @@ def desk_waiting_average_job(spark, sf_dir):
         F.avg("waiting_minutes").alias("avg_waiting_minutes"), F.count("id").alias("ticket_count"))
 
 
-def exact_mean(value: Column) -> Column:
-    """Mean of exact decimals, as a double: the decimal sum over the count."""
-    return F.sum(value).cast("double") / F.count(value)
-
-
 def area_waiting_average_job(spark, sf_dir):
-    w = waiting_time(typed_tickets(spark, sf_dir)).withColumn(
-        "_w2", waiting_minutes_2(F.col("waiting_seconds")))
+    w = waiting_time(typed_tickets(spark, sf_dir)).withColumn("_w2", waiting_hundredths(F.col("waiting_seconds")))
     return w.groupBy("area_code").agg(
-        exact_mean(F.col("_w2")).alias("avg_waiting_minutes"), F.count("_w2").alias("ticket_count"))
+        (F.sum("_w2").cast("double") / F.count("_w2") / F.lit(100.0)).alias("avg_waiting_minutes"),
+        F.count("_w2").alias("ticket_count"))
 
 
 def area_waiting_quantiles_job(spark, sf_dir, accuracy: int = 10000):
@@ -176,39 +173,47 @@ def area_waiting_quantiles_job(spark, sf_dir, accuracy: int = 10000):
 
 # -- weather -----------------------------------------------------------------------------
 
-DAY_FIELDS = ("datetime", "feelslike", "pressure", "temp", "snow", "windspeed", "visibility")
-# Every member is read as text and cast afterwards, so one bad value only
-# empties its own field.
-WEATHER_SCHEMA = StructType([
-    StructField("latitude", StringType()), StructField("longitude", StringType()),
-    StructField("resolvedAddress", StringType()), StructField("timezone", StringType()),
-    StructField("tzoffset", StringType()),
-    StructField("days", ArrayType(StructType([StructField(f, StringType()) for f in DAY_FIELDS]))),
-])
+DAY_NUMBERS = (("feelslike", "feelslike"), ("pressure", "pressure"), ("temp", "temperature"), ("snow", "snow"),
+               ("windspeed", "windspeed"), ("visibility", "visibility"))
+NUMERIC_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
 
+def _member(v: Column, name: str) -> Column:
+    return F.try_variant_get(v, f"$.{name}", "variant")
 
-# A JSON number as its text: optional minus, digits, fraction and exponent.
-JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+def variant_number(v: Column, name: str) -> Column:
+    """A JSON member as a double when it is a JSON number; NULL otherwise."""
+    m = _member(v, name)
+    kind = F.schema_of_variant(m)
+    return F.when(kind.isin(*NUMERIC_VARIANTS) | kind.startswith("DECIMAL"), F.try_variant_get(m, "$", "double"))
 
-def _number(text: Column) -> Column:
-    """A double from a JSON number's text; NULL for any other value."""
-    return F.when(F.coalesce(text.rlike(JSON_NUMBER), F.lit(False)), text.try_cast("double"))
+
+def variant_text(v: Column, name: str) -> Column:
+    """A JSON member as text when it is a JSON string; NULL otherwise."""
+    m = _member(v, name)
+    return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
 
 
 def weather_daily(responses: DataFrame) -> DataFrame:
-    """One row per day of every response, with location fields and six measures."""
-    doc = F.from_json(F.col("body"), WEATHER_SCHEMA)
-    parsed = responses.select("request_id", "fetched_at", doc.alias("d"))
-    days = parsed.select("request_id", "fetched_at", "d", F.explode("d.days").alias("day"))
-    return days.select(
-        "request_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
-        _number(F.col("d.latitude")).alias("latitude"), _number(F.col("d.longitude")).alias("longitude"),
-        F.col("d.resolvedAddress").alias("resolved_address"), F.col("d.timezone").alias("timezone"),
-        _number(F.col("d.tzoffset")).alias("tzoffset"), F.col("day.datetime").alias("datetime"),
-        _number(F.col("day.feelslike")).alias("feelslike"), _number(F.col("day.pressure")).alias("pressure"),
-        _number(F.col("day.temp")).alias("temperature"), _number(F.col("day.snow")).alias("snow"),
-        _number(F.col("day.windspeed")).alias("windspeed"), _number(F.col("day.visibility")).alias("visibility"),
+    """One row per day of every response, with location fields and six measures.
+
+    The body is parsed once into a variant; members are typed by their JSON
+    type, so a missing key, a JSON null or a non-number gives NULL, and an
+    unparsable body gives no rows.
+    """
+    doc = F.try_parse_json(F.col("body"))
+    days = F.try_variant_get(doc, "$.days", "array<variant>")
+    parsed = responses.select("request_id", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+                              doc.alias("_doc"), F.explode(days).alias("_day"))
+    doc_v, day_v = F.col("_doc"), F.col("_day")
+    return parsed.select(
+        "request_id", "fetched_at",
+        variant_number(doc_v, "latitude").alias("latitude"), variant_number(doc_v, "longitude").alias("longitude"),
+        variant_text(doc_v, "resolvedAddress").alias("resolved_address"),
+        variant_text(doc_v, "timezone").alias("timezone"), variant_number(doc_v, "tzoffset").alias("tzoffset"),
+        variant_text(day_v, "datetime").alias("datetime"),
+        *[variant_number(day_v, src).alias(out) for src, out in DAY_NUMBERS],
     )
 
 
@@ -276,12 +281,15 @@ def tickets_with_weather_job(spark, sf_dir, zone: str = "UTC"):
     return joined
 
 
-def area_weather(joined: DataFrame, measure: Column, name: str) -> DataFrame:
-    """Per area: rounded mean of a rounded measure, mean snow and temperature, latest day."""
+def area_weather(joined: DataFrame, hundredths: Column, name: str) -> DataFrame:
+    """Per area: the rounded mean of a measure given in hundredths, rounded means of
+    snow and temperature, and the latest weather day."""
+    snow = micro_to_places(to_micro(F.col("snow")), 2)
+    temp = micro_to_places(to_micro(F.col("temperature")), 2)
     return joined.groupBy("area_code").agg(
-        F.round(F.avg(measure), 2).cast("double").alias(name),
-        F.round(F.avg(round_half_up(F.col("snow"), 12)), 2).cast("double").alias("avg_snow"),
-        F.round(F.avg(round_half_up(F.col("temperature"), 12)), 2).cast("double").alias("avg_temperature"),
+        mean_to_places(F.sum(hundredths), F.count(hundredths), 2).alias(name),
+        mean_to_places(F.sum(snow), F.count(snow), 2).alias("avg_snow"),
+        mean_to_places(F.sum(temp), F.count(temp), 2).alias("avg_temperature"),
         F.max("datetime").alias("latest_weather_date"),
     )
 
@@ -292,12 +300,12 @@ def _joined(spark, sf_dir):
 
 def area_waiting_weather_job(spark, sf_dir):
     j = waiting_time(_joined(spark, sf_dir))
-    return area_weather(j, waiting_minutes_2(F.col("waiting_seconds")), "avg_waiting_minutes")
+    return area_weather(j, waiting_hundredths(F.col("waiting_seconds")), "avg_waiting_minutes")
 
 
 def area_service_weather_job(spark, sf_dir):
     j = _joined(spark, sf_dir)
-    return area_weather(j, service_minutes_decimal(F.col("dur_service"), 2), "avg_service_minutes")
+    return area_weather(j, service_units(F.col("dur_service"), 2), "avg_service_minutes")
 
 
 # -- ticket metadata --------------------------------------------------------------

@@ -89,3 +89,22 @@ def test_job_matches_expected_sql(spark, data_dir, duck, folder, name):
     got = _sorted(got_df.collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+QUEUE_NAMES = ["ticket_waiting_time", "ticket_service_time", "desk_service_totals", "desk_waiting_average",
+               "area_waiting_average", "distinct_tickets", "parse_ticket_metadata", "weather_daily",
+               "weather_day_conflicts", "tickets_with_weather", "area_waiting_weather", "area_service_weather"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", QUEUE_NAMES)
+def test_queue_job_matches_expected_sql(spark, data_dir, folder, name):
+    from dropwise.plans import queues, queues_sql
+
+    con = duckdb.connect()
+    for t in ("tickets", "weather_responses"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{folder}/{t}.parquet')")
+    expected = _sorted(con.execute(getattr(queues_sql, name.upper() + "_SQL")).fetchall())
+    got = _sorted(getattr(queues, name + "_job")(spark, f"{data_dir}/{folder}").collect())
+    assert len(got) == len(expected)
+    assert got == expected

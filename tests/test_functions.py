@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import lap_time_ms, timestamp_from_date_and_time
-from dropwise.plans.queues import service_minutes_decimal, type_tickets, TICKET_COLUMNS
+from dropwise.plans.queues import service_units, type_tickets, TICKET_COLUMNS
 
 
 def test_lap_time_text(spark):
@@ -37,6 +37,6 @@ def test_ticket_typing_turns_bad_text_into_null(spark):
 
 def test_rounding_is_half_up_on_exact_decimals(spark):
     df = spark.createDataFrame([(60.3,), (0.3,), (17.1,), (None,)], "d double")
-    got = [r[0] for r in df.select(service_minutes_decimal(F.col("d"), 2).cast("double")).collect()]
+    got = [r[0] for r in df.select(service_units(F.col("d"), 2) / 100.0).collect()]
     # 60.3 / 60 = 1.005 and 17.1 / 60 = 0.285 exactly: both round up
     assert got == [1.01, 0.01, 0.29, None]
