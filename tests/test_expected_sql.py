@@ -108,3 +108,16 @@ def test_queue_job_matches_expected_sql(spark, data_dir, folder, name):
     got = _sorted(getattr(queues, name + "_job")(spark, f"{data_dir}/{folder}").collect())
     assert len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["forecast_fields", "forecast_tuples", "forecast_table"])
+def test_forecast_job_matches_expected_sql(spark, data_dir, folder, name):
+    from dropwise.plans import forecasts, forecasts_sql
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW forecast_docs AS SELECT * FROM read_parquet('{data_dir}/{folder}/forecast_docs.parquet')")
+    expected = _sorted(con.execute(getattr(forecasts_sql, name.upper() + "_SQL")).fetchall())
+    got = _sorted(getattr(forecasts, name + "_job")(spark, f"{data_dir}/{folder}").collect())
+    assert len(got) == len(expected) > 0
+    assert got == expected
