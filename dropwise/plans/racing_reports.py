@@ -149,7 +149,7 @@ def merge_calculated(spark: SparkSession, name: str, batch: DataFrame, now: _dt.
         tables.save_table(batch, name, ("race_year",))
         return
     target = spark.table(name)
-    touched = changes.semi_join_keys(target, batch, ["race_year"])
+    touched = tables.touched_partitions(target, batch, ["race_year"])
     stamp = F.lit(now).cast("timestamp")
     merged = changes.merge_columns(
         touched.select(*batch.columns), batch, CALCULATED_KEYS,

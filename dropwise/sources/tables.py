@@ -12,6 +12,7 @@ across partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +127,20 @@ def partition_values(df: DataFrame, column: str) -> list[object]:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def touched_partitions(target: DataFrame, batch: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The target rows in the partitions that ``batch`` holds rows for.
+
+    A plain equi semi join on the partition columns lets dynamic partition
+    pruning restrict the target scan to those folders; rows of the NULL
+    partition are always included, since NULL never equals NULL in a join.
+    """
+    cols = list(partition_by)
+    values = batch.select(*cols).distinct()
+    hit = target.join(values, cols, "left_semi")
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    return hit.unionByName(target.filter(any_null))
+
+
 def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
     """Upsert a batch into a partitioned table, rewriting only touched partitions.
 
@@ -141,7 +156,7 @@ def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by:
         save_table(batch, name, partition_by)
         return
     target = spark.table(name)
-    touched = changes.semi_join_keys(target, batch, list(partition_by))
+    touched = touched_partitions(target, batch, partition_by)
     merged = changes.merge_upsert(touched, batch.select(*target.columns), keys)
     overwrite_partitions(stage(merged, name.replace(".", "_")), name, partition_by)
 
@@ -171,7 +186,7 @@ def rewrite_partitions(
     Untouched partitions are neither read nor written.
     """
     target = spark.table(name)
-    touched = changes.semi_join_keys(target, touched_rows, [partition_col])
+    touched = touched_partitions(target, touched_rows, [partition_col])
     staged = stage(change(touched).select(*target.columns), name.replace(".", "_"))
     before = set(partition_values(touched_rows, partition_col))
     after = set(partition_values(staged, partition_col))

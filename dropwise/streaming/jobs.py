@@ -119,7 +119,7 @@ class ResultsIngest:
                                                          if c not in (*group, "result_id", "ingestion_date")]
         if tables.table_exists(spark, self.survivors):
             old = spark.table(self.survivors)
-            touched_old = changes.semi_join_keys(old, prepared, ["race_id"])
+            touched_old = tables.touched_partitions(old, prepared, ["race_id"])
             pool = touched_old.unionByName(prepared.select(*old.columns))
         else:
             pool = prepared
