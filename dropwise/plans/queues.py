@@ -290,7 +290,9 @@ def area_weather(joined: DataFrame, hundredths: Column, name: str) -> DataFrame:
         mean_to_places(F.sum(hundredths), F.count(hundredths), 2).alias(name),
         mean_to_places(F.sum(snow), F.count(snow), 2).alias("avg_snow"),
         mean_to_places(F.sum(temp), F.count(temp), 2).alias("avg_temperature"),
-        F.max("datetime").alias("latest_weather_date"),
+        # the joined day text is always yyyy-MM-dd, so the latest date orders like
+        # the text; a date keeps the aggregate in the hash-based (not sort-based) path
+        F.date_format(F.max(F.to_date("datetime")), "yyyy-MM-dd").alias("latest_weather_date"),
     )
 
 

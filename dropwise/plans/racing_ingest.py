@@ -142,6 +142,9 @@ def prepare(raw: DataFrame, feed: str, data_source: str, file_date: str | Column
     else:
         df = raw.select(*cols, *lineage)
     if spec.is_fact:
+        # Every dedupe key holds the partition column, so one shuffle on it
+        # serves all the windows below and the latest-drop window after them.
+        df = df.repartition(*spec.partition_by)
         if spec.dedupe_first:
             group, order = spec.dedupe_first
             rest = [c for c in df.columns if c not in (*group, *order, "file_date")]
