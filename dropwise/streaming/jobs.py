@@ -127,7 +127,8 @@ class ResultsIngest:
         tables.overwrite_partitions(tables.partition_columns_last(survivors, ["race_id"]), self.survivors,
                                     ["race_id"])
         keys = list(PROCESSING["results"].keys)
-        latest = changes.keep_first(survivors, keys, [F.col("file_date").desc()] + order)
+        rest = [F.col(c).asc_nulls_first() for c in survivors.columns if c not in (*keys, "file_date")]
+        latest = changes.keep_first(survivors, keys, [F.col("file_date").desc()] + rest)
         tables.overwrite_partitions(tables.partition_columns_last(latest, ["race_id"]), self.processed, ["race_id"])
 
 

@@ -121,3 +121,28 @@ def test_forecast_job_matches_expected_sql(spark, data_dir, folder, name):
     got = _sorted(getattr(forecasts, name + "_job")(spark, f"{data_dir}/{folder}").collect())
     assert len(got) == len(expected) > 0
     assert got == expected
+
+
+STORED_NAMES = ["rescore_top_ten", "delete_outside_top_ten", "overwrite_race_partitions", "reload_race_partitions",
+                "external_results_table", "results_history", "results_as_of_version", "results_as_of_timestamp",
+                "results_history_summary", "results_restore", "results_history_expire"]
+
+
+@pytest.mark.parametrize("name", STORED_NAMES + ["stream_ingest_results", "stream_area_waiting", "live_race_order"])
+def test_stored_and_streaming_jobs_match_expected_sql(spark, small, name):
+    from dropwise.plans import results_changes, results_sql
+    from dropwise.streaming import jobs, streams_sql
+
+    con = duckdb.connect()
+    for t in ("results", "lap_times", "tickets"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
+    if name in STORED_NAMES:
+        job, sql = getattr(results_changes, name + "_job"), getattr(results_sql, name.upper() + "_SQL")
+    elif name == "stream_ingest_results":
+        job, sql = jobs.stream_ingest_results_job, results_sql.STREAM_INGEST_RESULTS_SQL
+    else:
+        job, sql = getattr(jobs, name + "_job"), getattr(streams_sql, name.upper() + "_SQL")
+    expected = _sorted(con.execute(sql).fetchall())
+    got = _sorted(job(spark, small).collect())
+    assert len(got) == len(expected) > 0
+    assert got == expected
