@@ -402,3 +402,17 @@ SELECT ra.year AS race_year, CAST(count(*) AS BIGINT) AS results_exact,
        CAST(count(DISTINCT p.driverId) AS BIGINT) AS drivers, CAST(count(DISTINCT p.constructorId) AS BIGINT) AS teams
 FROM processed p JOIN races ra ON p.raceId = ra.raceId GROUP BY ra.year
 """
+
+# Row counts of the eight processed tables once every drop is loaded.
+PROCESSED_COUNTS_SQL = "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT 'circuits' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM circuits
+UNION ALL SELECT 'races', count(*) FROM races
+UNION ALL SELECT 'constructors', count(*) FROM constructors
+UNION ALL SELECT 'drivers', count(*) FROM drivers
+UNION ALL SELECT 'results', count(*) FROM processed
+UNION ALL SELECT 'pit_stops', count(*) FROM (SELECT DISTINCT raceId, driverId, stop FROM pit_stops)
+UNION ALL SELECT 'lap_times', count(*) FROM (SELECT DISTINCT raceId, driverId, lap FROM lap_times)
+UNION ALL SELECT 'qualifying', count(*) FROM (SELECT DISTINCT qualifyId, raceId FROM qualifying)
+"""
+INGEST_DROP_SQL = PROCESSED_COUNTS_SQL
+REPLAY_ALL_DROPS_SQL = PROCESSED_COUNTS_SQL
