@@ -9,7 +9,7 @@ a few long-career drivers hold a large share of all results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import lap_time_ms
@@ -72,7 +72,9 @@ def races_with_winners_job(spark, sf_dir):
     races, results = _processed(spark, sf_dir, "races", "results")
     winners = results.filter(F.col("position") == 1).select(
         "race_id", F.col("driver_id").alias("winner_driver_id"), F.col("points").alias("winner_points"))
-    return races.select("race_id", "race_year", "name").join(winners, "race_id", "left")
+    # every race is kept: the winners are right-joined to the races
+    return winners.join(races.select("race_id", "race_year", "name"), "race_id", "right").select(
+        "race_id", "race_year", "name", "winner_driver_id", "winner_points")
 
 
 def grid_vs_qualifying_job(spark, sf_dir):
@@ -385,3 +387,52 @@ def audit_partition_counts_job(spark, sf_dir):
 
 
 
+
+
+def race_name_variants_job(spark, sf_dir):
+    """Race names written in more than one way that agree once upper-cased.
+
+    One row per upper-cased name with several spellings: the spellings in
+    order and the number of races carrying any of them, so feeds can be
+    corrected before names are compared.
+    """
+    (races,) = _processed(spark, sf_dir, "races")
+    key = F.upper(F.col("name"))
+    return (
+        races.filter(F.col("name").isNotNull())
+        .groupBy(key.alias("name_key"))
+        .agg(F.sort_array(F.collect_set("name")).alias("spellings"), F.count(F.lit(1)).alias("race_count"))
+        .filter(F.size("spellings") > 1)
+    )
+
+
+# A pit-stop duration written as seconds (22.341) or, past a minute, as M:SS.mmm.
+SECONDS_TEXT = r"^[0-9]+(\.[0-9]+)?$"
+MINUTES_TEXT = r"^[0-9]+:[0-5][0-9](\.[0-9]+)?$"
+
+
+def duration_ms(text: Column) -> Column:
+    """Milliseconds of a pit-stop duration text, NULL for any other form."""
+    parts = F.split(text, ":")
+    minutes = F.get(parts, 0).cast("long")
+    seconds = F.get(parts, 1).cast("decimal(12,3)")
+    plain = F.round(text.cast("decimal(12,3)") * 1000).cast("long")
+    mixed = minutes * 60000 + F.round(seconds * 1000).cast("long")
+    return F.when(text.rlike(SECONDS_TEXT), plain).when(text.rlike(MINUTES_TEXT), mixed)
+
+
+def pit_stop_summary_job(spark, sf_dir):
+    """Per race and driver: pit stops made, and total, fastest and slowest stop time.
+
+    Durations are read from their text (seconds, or minutes and seconds past
+    a minute); stops whose duration cannot be read count as stops but add no
+    time.
+    """
+    (stops,) = _processed(spark, sf_dir, "pit_stops")
+    ms = duration_ms(F.col("duration"))
+    return stops.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        (F.sum(ms) / F.lit(1000.0)).alias("total_seconds"),
+        (F.min(ms) / F.lit(1000.0)).alias("fastest_seconds"),
+        (F.max(ms) / F.lit(1000.0)).alias("slowest_seconds"),
+    )

@@ -416,3 +416,24 @@ UNION ALL SELECT 'qualifying', count(*) FROM (SELECT DISTINCT qualifyId, raceId
 """
 INGEST_DROP_SQL = PROCESSED_COUNTS_SQL
 REPLAY_ALL_DROPS_SQL = PROCESSED_COUNTS_SQL
+
+RACE_NAME_VARIANTS_SQL = """
+SELECT upper(name) AS name_key, list_sort(list(DISTINCT name)) AS spellings, CAST(count(*) AS BIGINT) AS race_count
+FROM races WHERE name IS NOT NULL GROUP BY upper(name) HAVING count(DISTINCT name) > 1
+"""
+
+_DURATION_MS = """CASE
+  WHEN regexp_full_match(duration, '[0-9]+(\\.[0-9]+)?')
+    THEN CAST(round(CAST(duration AS DECIMAL(12,3)) * 1000) AS BIGINT)
+  WHEN regexp_full_match(duration, '[0-9]+:[0-5][0-9](\\.[0-9]+)?')
+    THEN CAST(split_part(duration, ':', 1) AS BIGINT) * 60000
+       + CAST(round(CAST(split_part(duration, ':', 2) AS DECIMAL(12,3)) * 1000) AS BIGINT)
+END"""
+
+PIT_STOP_SUMMARY_SQL = "WITH " + PROCESSED_STOPS_CTE + """
+SELECT raceId AS race_id, driverId AS driver_id, CAST(count(*) AS BIGINT) AS stops,
+       sum(""" + _DURATION_MS + """) / 1000.0 AS total_seconds,
+       min(""" + _DURATION_MS + """) / 1000.0 AS fastest_seconds,
+       max(""" + _DURATION_MS + """) / 1000.0 AS slowest_seconds
+FROM stops GROUP BY raceId, driverId
+"""

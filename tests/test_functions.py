@@ -40,3 +40,12 @@ def test_rounding_is_half_up_on_exact_decimals(spark):
     got = [r[0] for r in df.select(service_units(F.col("d"), 2) / 100.0).collect()]
     # 60.3 / 60 = 1.005 and 17.1 / 60 = 0.285 exactly: both round up
     assert got == [1.01, 0.01, 0.29, None]
+
+
+def test_pit_stop_duration_text(spark):
+    from dropwise.plans.racing_analysis import duration_ms
+
+    df = spark.createDataFrame([("22.341",), ("1:02.5",), ("0:59.999",), ("1:75.0",), ("",), (None,), ("x",)],
+                               "d string")
+    got = [r[0] for r in df.select(duration_ms(F.col("d"))).collect()]
+    assert got == [22341, 62500, 59999, None, None, None, None]
