@@ -157,12 +157,15 @@ class StackedTables:
     def read_all(self, feed_name: str) -> DataFrame:
         """Every raw row of a feed; facts keep their ``file_date`` column."""
         feed = FEEDS[feed_name]
-        names = [f.name for f in feed.schema.fields]
         df = self.spark.read.parquet(self.path(feed_name))
-        cols = [F.col(n).cast(feed.schema[n].dataType).alias(n) for n in names]
-        if feed.is_fact:
-            cols.append(F.col("file_date").cast("string").alias("file_date"))
-        return df.select(*cols)
+        wanted = {**{f.name: f.dataType for f in feed.schema.fields},
+                  **({"file_date": StringType()} if feed.is_fact else {})}
+        found = {f.name: f.dataType for f in df.schema.fields}
+        # one projection; columns already of the declared type are not cast
+        return df.selectExpr(*[
+            f"`{n}`" if found.get(n) == t else f"CAST(`{n}` AS {t.simpleString()}) AS `{n}`"
+            for n, t in wanted.items()
+        ])
 
     def read(self, feed_name: str, file_date: str) -> DataFrame:
         df = self.read_all(feed_name)
