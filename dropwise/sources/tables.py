@@ -53,9 +53,19 @@ def is_managed(spark: SparkSession, name: str) -> bool:
     raise ValueError(f"cannot tell whether {name} is managed")
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one table partition gathered into few tasks before a partitioned write.
+
+    A rebalance on the partition columns gives about one file per partition
+    folder instead of one per task and folder; adaptive execution still
+    splits a partition that is too large for one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Create or replace a managed Parquet table; partition columns go last."""
-    out = partition_columns_last(df, partition_by)
+    out = clustered(partition_columns_last(df, partition_by), partition_by)
     writer = out.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -91,7 +101,7 @@ def overwrite_partitions(df: DataFrame, name: str, partition_by: Sequence[str])
         return
     target_cols = spark.table(name).columns
     with conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*target_cols).write.insertInto(name, overwrite=True)
+        clustered(df.select(*target_cols), partition_by).write.insertInto(name, overwrite=True)
 
 
 def append_rows(df: DataFrame, name: str) -> None:
@@ -197,7 +207,7 @@ def rewrite_partitions(
 
 def save_external_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store rows at ``path`` and register a table there; dropping it keeps the files."""
-    out = partition_columns_last(df, partition_by)
+    out = clustered(partition_columns_last(df, partition_by), partition_by)
     writer = out.write.format("parquet").mode("overwrite").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
