@@ -437,3 +437,41 @@ SELECT raceId AS race_id, driverId AS driver_id, CAST(count(*) AS BIGINT) AS sto
        max(""" + _DURATION_MS + """) / 1000.0 AS slowest_seconds
 FROM stops GROUP BY raceId, driverId
 """
+
+
+def _refresh_standings_sql(keys: str) -> str:
+    """Standings as the per-drop refresh leaves them.
+
+    After each drop the stored race results are the latest batch rows per
+    (race, driver name) of the drops so far; every season those results touch
+    is recomputed and upserted, so per key the newest recomputation holding
+    it survives.
+    """
+    return "WITH " + RACE_RESULTS_CTES + f""",
+drops AS (SELECT DISTINCT file_date AS d FROM results),
+rr_at AS (
+  SELECT dr.d, x.* FROM drops dr, LATERAL (
+    SELECT * EXCLUDE (latest) FROM (
+      SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_name) AS latest
+      FROM rr_all WHERE file_date <= dr.d)
+    WHERE file_date = latest) x
+),
+touched AS (SELECT DISTINCT d, race_year FROM rr_at WHERE file_date = d),
+recomputed AS (
+  SELECT r.d, r.race_year, {keys},
+         CAST(sum(points) AS DOUBLE) AS total_points,
+         CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins,
+         CAST(rank() OVER (PARTITION BY r.d, r.race_year
+                           ORDER BY sum(points) DESC NULLS LAST, count(*) FILTER (WHERE position = 1) DESC)
+              AS INTEGER) AS rank
+  FROM rr_at r JOIN touched t ON r.d = t.d AND r.race_year = t.race_year
+  GROUP BY r.d, r.race_year, {keys}
+)
+SELECT race_year, {keys}, total_points, wins, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY race_year, {keys} ORDER BY d DESC) AS rn FROM recomputed)
+WHERE rn = 1
+"""
+
+
+REFRESH_DRIVER_STANDINGS_SQL = _refresh_standings_sql("driver_name, driver_nationality")
+REFRESH_CONSTRUCTOR_STANDINGS_SQL = _refresh_standings_sql("team")

@@ -146,3 +146,16 @@ def test_stored_and_streaming_jobs_match_expected_sql(spark, small, name):
     got = _sorted(job(spark, small).collect())
     assert len(got) == len(expected) > 0
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["refresh_driver_standings", "refresh_constructor_standings"])
+def test_refreshed_standings_match_expected_sql(spark, small, name):
+    from dropwise.plans import racing_jobs
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
+    expected = _sorted(con.execute(getattr(S, name.upper() + "_SQL")).fetchall())
+    got = _sorted(getattr(racing_jobs, name + "_job")(spark, small).collect())
+    assert len(got) == len(expected) > 0
+    assert got == expected
