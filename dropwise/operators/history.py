@@ -118,7 +118,16 @@ class RowHistory:
         staged_path = new_folder(self.spark, "staging/history")
         still_open.write.parquet(staged_path)
         self._write_state(closed, "closed", "append")
-        self._write_state(self.spark.read.parquet(staged_path), "open", "overwrite")
+        staged = self.spark.read.parquet(staged_path)
+        if staged.limit(1).count() > 0:
+            self._write_state(staged, "open", "overwrite")
+        else:
+            # nothing stays open: dynamic overwrite would keep the old open
+            # rows, so the history is rewritten from its closed rows alone
+            closed_path = new_folder(self.spark, "staging/history")
+            self.history().filter(F.col("state") == "closed").drop("state").write.parquet(closed_path)
+            self.spark.read.parquet(closed_path).withColumn("state", F.lit("closed")).write.mode(
+                "overwrite").partitionBy("state").parquet(self.history_path)
         self._add_load(version, loaded_at, operation)
         return version
 

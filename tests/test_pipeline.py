@@ -67,3 +67,19 @@ def test_standings_refresh_matches_full_recompute_for_touched_seasons(spark, sma
     # every season is touched by some drop, so the refreshed table equals a full recompute
     assert rows(stored) == rows(full.select(*stored.columns))
     assert stored.filter(F.col("rank") < 1).count() == 0
+
+
+def test_history_records_a_table_emptied_by_a_delete(spark):
+    import tempfile
+
+    from dropwise.operators.history import RowHistory
+
+    hist = RowHistory(spark, tempfile.mkdtemp(prefix="hist-"), ["k"])
+    v0 = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    hist.bootstrap(v0, dt.datetime(2021, 1, 1))
+    hist.record(v0.filter("k = 1"), dt.datetime(2021, 1, 2), "DELETE")
+    hist.record(v0.limit(0), dt.datetime(2021, 1, 3), "DELETE")
+    assert hist.as_of_version(2).count() == 0
+    assert rows(hist.as_of_version(1)) == [(1, "a")]
+    assert rows(hist.as_of_version(0)) == [(1, "a"), (2, "b")]
+    assert {r["version"]: r["rows_removed"] for r in hist.summary().collect()} == {0: 0, 1: 1, 2: 1}
