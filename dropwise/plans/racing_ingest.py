@@ -210,7 +210,8 @@ class RacingWarehouse:
         batch = prepare(source.read(feed, file_date), feed, data_source, file_date, now)
         name = self.table(feed)
         if spec.is_fact:
-            tables.upsert_table(batch, name, spec.keys, spec.partition_by)
+            # prepared facts are already hash-partitioned on race_id
+            tables.upsert_table(batch, name, spec.keys, spec.partition_by, cluster=False)
         else:
             tables.save_table(batch, name, spec.partition_by)
 

@@ -63,9 +63,16 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
-def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """Create or replace a managed Parquet table; partition columns go last."""
-    out = clustered(partition_columns_last(df, partition_by), partition_by)
+def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+               cluster: bool = True) -> None:
+    """Create or replace a managed Parquet table; partition columns go last.
+
+    ``cluster=False`` skips the rebalance when the rows already arrive
+    hash-partitioned on the partition columns.
+    """
+    out = partition_columns_last(df, partition_by)
+    if cluster:
+        out = clustered(out, partition_by)
     writer = out.write.format("parquet").mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -151,7 +158,8 @@ def touched_partitions(target: DataFrame, batch: DataFrame, partition_by: Sequen
     return hit.unionByName(target.filter(any_null))
 
 
-def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
+def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
+                 cluster: bool = True) -> None:
     """Upsert a batch into a partitioned table, rewriting only touched partitions.
 
     The key must include the partition columns, so that a key never moves
@@ -163,7 +171,7 @@ def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by:
     if not set(partition_by) <= set(keys):
         raise ValueError("upsert keys must include the partition columns")
     if not table_exists(spark, name):
-        save_table(batch, name, partition_by)
+        save_table(batch, name, partition_by, cluster=cluster)
         return
     target = spark.table(name)
     touched = touched_partitions(target, batch, partition_by)
