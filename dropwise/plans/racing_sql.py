@@ -475,3 +475,19 @@ WHERE rn = 1
 
 REFRESH_DRIVER_STANDINGS_SQL = _refresh_standings_sql("driver_name, driver_nationality")
 REFRESH_CONSTRUCTOR_STANDINGS_SQL = _refresh_standings_sql("team")
+
+# Row counts of every stored table after a full reload: the processed tables,
+# race results, both refreshed standings, and the calculated results, which
+# hold each (driver, race) key that any drop's top-ten batch carried.
+FULL_RELOAD_SQL = f"""
+SELECT * FROM ({PROCESSED_COUNTS_SQL})
+UNION ALL SELECT 'race_results', (SELECT count(*) FROM (WITH {RACE_RESULTS_CTES} SELECT * FROM rr))
+UNION ALL SELECT 'driver_standings', (SELECT count(*) FROM ({REFRESH_DRIVER_STANDINGS_SQL}))
+UNION ALL SELECT 'constructor_standings', (SELECT count(*) FROM ({REFRESH_CONSTRUCTOR_STANDINGS_SQL}))
+UNION ALL SELECT 'calculated_race_results', (SELECT count(*) FROM (WITH {PROCESSED_RESULTS_CTES}
+  SELECT DISTINCT p.driverId, p.raceId FROM prepared p
+  JOIN races ra ON p.raceId = ra.raceId
+  JOIN drivers d ON p.driverId = d.driverId
+  JOIN constructors k ON p.constructorId = k.constructorId
+  WHERE p.position BETWEEN 1 AND 10))
+"""

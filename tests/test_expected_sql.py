@@ -159,3 +159,15 @@ def test_refreshed_standings_match_expected_sql(spark, small, name):
     got = _sorted(getattr(racing_jobs, name + "_job")(spark, small).collect())
     assert len(got) == len(expected) > 0
     assert got == expected
+
+
+def test_full_reload_counts_match_expected_sql(spark, small):
+    from dropwise.plans import racing_jobs
+
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small}/{t}.parquet')")
+    expected = _sorted(con.execute(S.FULL_RELOAD_SQL).fetchall())
+    got = _sorted(racing_jobs.full_reload_job(spark, small).collect())
+    assert len(got) == 12
+    assert got == expected
