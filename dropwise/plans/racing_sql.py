@@ -491,3 +491,31 @@ UNION ALL SELECT 'calculated_race_results', (SELECT count(*) FROM (WITH {PROCESS
   JOIN constructors k ON p.constructorId = k.constructorId
   WHERE p.position BETWEEN 1 AND 10))
 """
+
+# The calculated results after merging each drop's top-ten batch, without the
+# run-time stamps: season, team and name come from the batch that first held
+# the key, the scores from the latest one; ``merged`` tells whether a later
+# batch matched the key (its update stamp is then set).
+CALCULATED_REFRESH_VALUES_SQL = "WITH " + PROCESSED_RESULTS_CTES + """,
+batches AS (
+  SELECT p.file_date, ra.year AS race_year, k.name AS team_name, p.driverId AS driver_id,
+         d.name.forename || ' ' || d.name.surname AS driver_name, p.raceId AS race_id, p.position, p.points,
+         11 - p.position AS calculated_points
+  FROM prepared p
+  JOIN races ra ON p.raceId = ra.raceId
+  JOIN drivers d ON p.driverId = d.driverId
+  JOIN constructors k ON p.constructorId = k.constructorId
+  WHERE p.position BETWEEN 1 AND 10
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date) AS first_rn,
+         row_number() OVER (PARTITION BY driver_id, race_id ORDER BY file_date DESC) AS last_rn,
+         count(*) OVER (PARTITION BY driver_id, race_id) AS n
+  FROM batches
+)
+SELECT f.race_year, f.team_name, f.driver_id, f.driver_name, f.race_id, l.position, l.points,
+       CAST(l.calculated_points AS INTEGER) AS calculated_points, f.n > 1 AS merged
+FROM ranked f JOIN ranked l
+  ON f.driver_id IS NOT DISTINCT FROM l.driver_id AND f.race_id IS NOT DISTINCT FROM l.race_id
+WHERE f.first_rn = 1 AND l.last_rn = 1
+"""

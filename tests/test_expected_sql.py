@@ -171,3 +171,21 @@ def test_full_reload_counts_match_expected_sql(spark, small):
     got = _sorted(racing_jobs.full_reload_job(spark, small).collect())
     assert len(got) == 12
     assert got == expected
+
+
+def test_calculated_refresh_keeps_first_labels_and_latest_scores(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from dropwise.plans import racing_jobs
+
+    folder = f"{data_dir}/odd"
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = _sorted(con.execute(S.CALCULATED_REFRESH_VALUES_SQL).fetchall())
+    stored = racing_jobs.refresh_calculated_results_job(spark, folder)
+    got = _sorted(stored.select(
+        "race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points", "calculated_points",
+        F.col("updated_date").isNotNull().alias("merged")).collect())
+    assert got == expected
+    assert stored.filter(F.col("created_date").isNull()).count() == 0
