@@ -351,7 +351,7 @@ FROM rr GROUP BY race_year, driver_name, driver_nationality, team
 CALCULATED_CTE = """
 calc AS (
   SELECT ra.year AS race_year, k.name AS team_name, p.driverId AS driver_id,
-         d.name.forename || ' ' || d.name.surname AS driver_name, p.raceId AS race_id, p.position,
+         d.name.forename || ' ' || d.name.surname AS driver_name, p.raceId AS race_id, p.position, p.points,
          11 - p.position AS calculated_points
   FROM processed p
   JOIN races ra ON p.raceId = ra.raceId
@@ -519,3 +519,42 @@ FROM ranked f JOIN ranked l
   ON f.driver_id IS NOT DISTINCT FROM l.driver_id AND f.race_id IS NOT DISTINCT FROM l.race_id
 WHERE f.first_rn = 1 AND l.last_rn = 1
 """
+
+# Race results without the run-time stamp: every column the job returns but created_date.
+RACE_RESULTS_VALUES_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + DIMENSION_CTES + """,
+rows AS (
+  SELECT p.raceId AS race_id, r.race_year, r.name AS race_name, r.race_timestamp AS race_date,
+         c.location AS circuit_location, d.name AS driver_name, dr.number AS driver_number,
+         d.nationality AS driver_nationality, k.name AS team, p.grid, p.fastestLap AS fastest_lap,
+         p.time AS race_time, p.points, p.position, p.file_date
+  FROM prepared p
+  JOIN p_races r ON p.raceId = r.race_id
+  JOIN circuits c ON r.circuit_id = c.circuitId
+  JOIN p_drivers d ON p.driverId = d.driver_id
+  JOIN drivers dr ON p.driverId = dr.driverId
+  JOIN constructors k ON p.constructorId = k.constructorId
+)
+SELECT * EXCLUDE (latest) FROM (
+  SELECT *, max(file_date) OVER (PARTITION BY race_id, driver_name) AS latest FROM rows)
+WHERE file_date = latest
+"""
+
+# Calculated results without the run-time stamps.
+CALCULATED_VALUES_SQL = "WITH " + PROCESSED_RESULTS_CTES + "," + CALCULATED_CTE + """
+SELECT race_year, team_name, driver_id, driver_name, race_id, position, points,
+       CAST(calculated_points AS INTEGER) AS calculated_points
+FROM calc
+"""
+
+# The processed fact tables without the run-time stamp, as loaded drop by drop.
+PROCESSED_FACT_VALUES_SQL = {
+    "results": "WITH " + PROCESSED_RESULTS_CTES + """
+SELECT resultId, raceId, driverId, constructorId, number, grid, position, positionText, positionOrder, points,
+       laps, time, milliseconds, fastestLap, rank, fastestLapTime, fastestLapSpeed, file_date FROM processed""",
+    "pit_stops": "WITH " + PROCESSED_STOPS_CTE + """
+SELECT raceId, driverId, stop, lap, time, duration, milliseconds, file_date FROM stops""",
+    "lap_times": "WITH " + PROCESSED_LAPS_CTE + """
+SELECT raceId, driverId, lap, position, time, milliseconds, file_date FROM laps""",
+    "qualifying": "WITH " + PROCESSED_QUALIFYING_CTE + """
+SELECT qualifyId, raceId, driverId, constructorId, number, position, q1, q2, q3, file_date FROM quali""",
+}

@@ -189,3 +189,22 @@ def test_calculated_refresh_keeps_first_labels_and_latest_scores(spark, data_dir
         F.col("updated_date").isNotNull().alias("merged")).collect())
     assert got == expected
     assert stored.filter(F.col("created_date").isNull()).count() == 0
+
+
+def test_presentation_values_match_expected_sql(spark, data_dir, duck):
+    folder = f"{data_dir}/odd"
+    rr = R.race_results_job(spark, folder).drop("created_date")
+    assert _sorted(rr.collect()) == _sorted(duck["odd"].execute(S.RACE_RESULTS_VALUES_SQL).fetchall())
+    calc = R.calculated_race_results_job(spark, folder)
+    assert calc.filter("updated_date IS NOT NULL").count() == 0
+    got = _sorted(calc.drop("created_date", "updated_date").collect())
+    assert got == _sorted(duck["odd"].execute(S.CALCULATED_VALUES_SQL).fetchall())
+
+
+@pytest.mark.parametrize("feed", ["results", "pit_stops", "lap_times", "qualifying"])
+def test_stored_fact_loads_match_expected_sql(spark, data_dir, duck, feed):
+    from dropwise.plans import racing_jobs
+
+    folder = f"{data_dir}/odd"
+    stored = racing_jobs.ingest_feed_job(spark, folder, feed).drop("ingestion_date", "data_source")
+    assert _sorted(stored.collect()) == _sorted(duck["odd"].execute(S.PROCESSED_FACT_VALUES_SQL[feed]).fetchall())
