@@ -72,3 +72,24 @@ def test_no_python_udf_in_report_plans(spark, small):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_area_waiting_stream_resumes_without_counting_twice(spark, small):
+    from dropwise.plans.queues import TICKET_COLUMNS, type_tickets, waiting_time
+    from dropwise.streaming.jobs import area_waiting_stream
+
+    raw = spark.read.parquet(f"{small}/tickets.parquet").select(*TICKET_COLUMNS)
+    landing = new_folder(spark, "landing")
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+    raw.filter(half == 0).write.parquet(f"{landing}/part0")
+    first = area_waiting_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    assert first.count() > 0
+    raw.filter((half == 1) | half.isNull()).write.parquet(f"{landing}/part1")
+    again = area_waiting_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    w = waiting_time(type_tickets(raw)).filter(F.col("time_generated").isNotNull())
+    expected = w.groupBy("area_code", F.to_date("time_generated").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticket_count"), F.count("waiting_minutes").alias("called_count"),
+        F.avg("waiting_minutes").alias("avg_waiting_minutes"))
+    got = {(r[0], r[1]): (r[2], r[3], round(r[4], 9) if r[4] is not None else None) for r in again.collect()}
+    want = {(r[0], r[1]): (r[2], r[3], round(r[4], 9) if r[4] is not None else None) for r in expected.collect()}
+    assert got == want
