@@ -83,3 +83,32 @@ def test_history_records_a_table_emptied_by_a_delete(spark):
     assert rows(hist.as_of_version(1)) == [(1, "a")]
     assert rows(hist.as_of_version(0)) == [(1, "a"), (2, "b")]
     assert {r["version"]: r["rows_removed"] for r in hist.summary().collect()} == {0: 0, 1: 1, 2: 1}
+
+
+def test_replay_resumes_after_a_drop_stopped_part_way(spark, small):
+    source = StackedTables(spark, small)
+    drops = source.drop_dates()
+
+    class StopsAtSecondDrop:
+        """Delivers every feed, except that lap times of the second drop fail."""
+
+        def read(self, feed, file_date):
+            if feed == "lap_times" and file_date == drops[1]:
+                raise OSError("connection lost")
+            return source.read(feed, file_date)
+
+    wh = racing_jobs.new_warehouse(spark, "resume-test")
+    try:
+        wh.replay(StopsAtSecondDrop(), "t", drops)
+        raise AssertionError("the interrupted drop must fail")
+    except RuntimeError as exc:
+        assert "lap_times" in str(exc)
+    assert wh.loaded_drops() == drops[:1]
+    counts = dict(wh.replay(source, "t", drops).collect())
+    assert wh.loaded_drops() == drops
+    clean = racing_jobs.new_warehouse(spark, "clean-test")
+    assert counts == dict(clean.replay(source, "t", drops).collect())
+    for feed in ("results", "lap_times"):
+        a = _without_ingestion_date(spark.table(wh.table(feed)))
+        b = _without_ingestion_date(spark.table(clean.table(feed)))
+        assert rows(a) == rows(b)
