@@ -162,21 +162,41 @@ def results_history(spark: SparkSession, sf_dir: str) -> RowHistory:
 
 HISTORY_COLUMNS = (*SHORT_COLUMNS, "valid_from", "valid_to")
 
+_RECORDED: dict[tuple[str, str], RowHistory] = {}
+
+
+def recorded_history(spark: SparkSession, sf_dir: str) -> RowHistory:
+    """The results history for reading only, recorded once per session and input folder.
+
+    Jobs that change the history (restore, expire) record their own copy.
+    """
+    key = (spark.sparkContext.applicationId, sf_dir)
+    hist = _RECORDED.get(key)
+    if hist is not None:
+        try:
+            hist.last_version()
+            return hist
+        except Exception:
+            _RECORDED.pop(key, None)
+    hist = results_history(spark, sf_dir)
+    _RECORDED[key] = hist
+    return hist
+
 
 def results_history_job(spark, sf_dir):
-    return results_history(spark, sf_dir).history().select(*HISTORY_COLUMNS)
+    return recorded_history(spark, sf_dir).history().select(*HISTORY_COLUMNS)
 
 
 def results_as_of_version_job(spark, sf_dir, version: int = 1):
-    return results_history(spark, sf_dir).as_of_version(version).select(*SHORT_COLUMNS)
+    return recorded_history(spark, sf_dir).as_of_version(version).select(*SHORT_COLUMNS)
 
 
 def results_as_of_timestamp_job(spark, sf_dir, ts: _dt.datetime = _dt.datetime(2021, 4, 1)):
-    return results_history(spark, sf_dir).as_of_timestamp(ts).select(*SHORT_COLUMNS)
+    return recorded_history(spark, sf_dir).as_of_timestamp(ts).select(*SHORT_COLUMNS)
 
 
 def results_history_summary_job(spark, sf_dir):
-    return results_history(spark, sf_dir).summary()
+    return recorded_history(spark, sf_dir).summary()
 
 
 def results_restore_job(spark, sf_dir):
