@@ -93,3 +93,19 @@ def test_area_waiting_stream_resumes_without_counting_twice(spark, small):
     got = {(r[0], r[1]): (r[2], r[3], round(r[4], 9) if r[4] is not None else None) for r in again.collect()}
     want = {(r[0], r[1]): (r[2], r[3], round(r[4], 9) if r[4] is not None else None) for r in expected.collect()}
     assert got == want
+
+
+def test_live_race_order_over_two_arrivals(spark):
+    from dropwise.streaming.jobs import live_race_order_stream
+
+    schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    landing = new_folder(spark, "landing")
+    spark.createDataFrame([(1, 7, 1, 5, "1:30.000", 90000, "2021-03-21"), (1, 7, 2, 4, "1:29.000", 89000, "2021-03-21"),
+                           (1, 8, 1, 1, "1:28.000", 88000, "2021-03-21")], schema).write.parquet(f"{landing}/part0")
+    first = live_race_order_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    assert sorted(tuple(r) for r in first.collect()) == [(1, 7, 2, 4, 2), (1, 8, 1, 1, 1)]
+    # a later drop repeats lap 2 with a corrected position and adds lap 3 for driver 8
+    spark.createDataFrame([(1, 7, 2, 3, "1:29.000", 89000, "2021-03-28"), (1, 7, 1, 5, "1:30.000", 90000, "2021-03-21"),
+                           (1, 8, 3, 2, "1:31.000", 91000, "2021-03-28")], schema).write.parquet(f"{landing}/part1")
+    again = live_race_order_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    assert sorted(tuple(r) for r in again.collect()) == [(1, 7, 2, 3, 2), (1, 8, 3, 2, 2)]
