@@ -109,3 +109,14 @@ def test_live_race_order_over_two_arrivals(spark):
                            (1, 8, 3, 2, "1:31.000", 91000, "2021-03-28")], schema).write.parquet(f"{landing}/part1")
     again = live_race_order_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
     assert sorted(tuple(r) for r in again.collect()) == [(1, 7, 2, 3, 2), (1, 8, 3, 2, 2)]
+
+
+def test_drop_filters_and_column_pruning_reach_the_scan(spark, small):
+    from dropwise.plans import queues
+
+    src = StackedTables(spark, small)
+    plan = src.read("lap_times", "2021-03-28")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(file_date,2021-03-28)" in plan
+    weather = queues.area_waiting_weather_job(spark, small)
+    scan = weather._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<area_code:string,time_generated:string,time_called:string>" in scan
