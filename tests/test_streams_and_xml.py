@@ -120,3 +120,14 @@ def test_drop_filters_and_column_pruning_reach_the_scan(spark, small):
     weather = queues.area_waiting_weather_job(spark, small)
     scan = weather._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<area_code:string,time_generated:string,time_called:string>" in scan
+
+
+def test_report_plans_hold_no_cartesian_product(spark, small):
+    from dropwise.plans import racing_analysis, racing_reports
+
+    jobs = [racing_analysis.circuit_team_matrix_job, racing_analysis.grid_vs_qualifying_job,
+            racing_analysis.race_entries_union_job, racing_reports.dominant_driver_trend_job,
+            racing_reports.race_results_job]
+    for job in jobs:
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
