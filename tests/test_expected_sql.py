@@ -55,6 +55,8 @@ CASES = {
     "season_summary": (A.season_summary_job, S.SEASON_SUMMARY_SQL),
     "describe_lap_times": (A.describe_lap_times_job, S.DESCRIBE_LAP_TIMES_SQL),
     "approx_season_drivers": (A.approx_season_drivers_job, S.APPROX_SEASON_DRIVERS_SQL),
+    "race_name_variants": (A.race_name_variants_job, S.RACE_NAME_VARIANTS_SQL),
+    "pit_stop_summary": (A.pit_stop_summary_job, S.PIT_STOP_SUMMARY_SQL),
 }
 
 
