@@ -334,15 +334,13 @@ def describe_lap_times_job(spark, sf_dir):
     return describe_columns(laps, ["lap", "position", "milliseconds"])
 
 
-def approx_season_drivers_job(spark, sf_dir, rsd: float = 0.01, exact_below: int = 100):
-    """Approximate distinct drivers and teams per season (HyperLogLog++).
+def season_distinct_counts(rows: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+    """Rows, and approximate distinct drivers and teams, per season (HyperLogLog++).
 
+    ``rows`` holds ``race_year``, ``driver_id`` and ``constructor_id``.
     Seasons whose estimate is small are counted exactly in a second, small
     aggregate, so counts below ``exact_below`` are never approximations.
     """
-    results, races = _processed(spark, sf_dir, "results", "races")
-    rows = results.select("driver_id", "constructor_id", "race_id").join(
-        races.select("race_id", "race_year"), "race_id")
     approx = rows.groupBy("race_year").agg(
         F.count(F.lit(1)).alias("results_exact"),
         F.approx_count_distinct("driver_id", rsd).alias("_drivers"),
@@ -362,6 +360,14 @@ def approx_season_drivers_job(spark, sf_dir, rsd: float = 0.01, exact_below: int
     )
 
 
+def approx_season_drivers_job(spark, sf_dir, rsd: float = 0.01, exact_below: int = 100):
+    """Approximate distinct drivers and teams per season of races that have results."""
+    results, races = _processed(spark, sf_dir, "results", "races")
+    rows = results.select("driver_id", "constructor_id", "race_id").join(
+        races.select("race_id", "race_year"), "race_id")
+    return season_distinct_counts(rows, rsd, exact_below)
+
+
 def audit_duplicate_results_job(spark, sf_dir):
     src = _source(spark, sf_dir)
     raw = src.read_all("results")

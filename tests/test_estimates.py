@@ -37,3 +37,18 @@ def test_waiting_model_beats_the_mean_on_held_out_tickets(spark, data_dir):
     ).first()
     assert errors["n"] > 1000
     assert errors["model"] < errors["mean"]
+
+
+def test_season_distinct_counts_are_close_when_large_and_exact_when_small(spark):
+    from dropwise.plans.racing_analysis import season_distinct_counts
+
+    # made-up seasons: one with 20,000 drivers over 30 teams, one with 50 drivers
+    big = spark.range(60000).select(F.lit(2000).alias("race_year"), (F.col("id") % 20000).alias("driver_id"),
+                                    (F.col("id") % 30).alias("constructor_id"))
+    small = spark.range(500).select(F.lit(2001).alias("race_year"), (F.col("id") % 50).alias("driver_id"),
+                                    F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 9).alias(
+                                        "constructor_id"))
+    got = {r["race_year"]: r for r in season_distinct_counts(big.unionByName(small)).collect()}
+    assert got[2000]["results_exact"] == 60000 and abs(got[2000]["drivers"] - 20000) <= 0.05 * 20000
+    assert got[2000]["teams"] == 30
+    assert (got[2001]["drivers"], got[2001]["teams"], got[2001]["results_exact"]) == (50, 9, 500)
