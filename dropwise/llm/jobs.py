@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import packing, sharding, token_files, web_archive
+from dropwise.llm import near_duplicates, packing, sharding, token_files, web_archive
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -52,3 +52,8 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document by shingles of two words."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=2)
