@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import near_duplicates, packing, sharding, token_files, web_archive
+from dropwise.llm import benchmark_leaks, near_duplicates, packing, repeated_lines, sharding, token_files, toxicity, web_archive
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -57,3 +57,31 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
 def near_duplicate_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document by shingles of two words."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle=2)
+
+
+def repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that repeat earlier ones."""
+    return repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return benchmark_leaks.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def held_out(id_column: str = "doc_id") -> Column:
+    """Whether a document belongs to the fifth whose labels are kept for tests."""
+    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel | None:
+    """The classifier, trained without the fifth of documents that is held out."""
+    docs, labels = (_table(spark, folder, t).where(~held_out()) for t in ("documents", "labels"))
+    return toxicity.train(docs.select("doc_id", "text"), labels.select("doc_id", "toxic"))
+
+
+def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, folder)).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
