@@ -14,13 +14,15 @@ from pyspark.sql import types as T
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans
 
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as features, to meet inflected forms
+LEVELS = np.array([1, 2, 4])  # each has a weight of its own: the feature occurs at least so often
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in LOWER)  # lower case, marks as blanks
 FEATURES = 4096
 MIN_EXAMPLES = 5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of the hashed words and word beginnings in ``features``, which are sorted."""
+    """Weights of the hashed words and word beginnings in ``features``, which are sorted; a column per level."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -36,14 +38,17 @@ def word_features(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, data, offsets in blocks(batch.column(1)):
-            data = data.translate(LOWER)
-            starts, ends, before = find_words(data, offsets, marks_apart=True)
+            data = data.translate(PLAIN)
+            starts, ends, before = find_words(data, offsets)
             features = word_features(data, starts, ends).view(np.int64)
-            each = [np.unique(features[a:b]) for a, b in zip(before[:-1], before[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(each)), pa.array(each, pa.list_(pa.int64()))], names=["toxic", "features"])
+            each = [np.unique(features[a:b], return_counts=True) for a, b in zip(before[:-1], before[1:])]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(at, len(each)), pa.array([f for f, _ in each], pa.list_(pa.int64())),
+                pa.array([np.minimum(n, LEVELS[-1]) for _, n in each], pa.list_(pa.int8())),
+            ], names=["toxic", "features", "counts"])
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> ToxicityModel:
+def fit(features: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk for positive and unlabelled examples by gradient descent.
 
     Unlabelled text holds toxic text too, in the share ``prior``. Its risk as
@@ -62,11 +67,12 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int
     chosen = chosen[np.abs(lift[chosen]) > 4]  # standard deviations
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
-    code, used = place[code], place[code] >= 0
-    code, rows = code[used], rows[used]
+    times = np.concatenate(counts) if counts else np.zeros(0, np.int8)
+    at, level = np.nonzero((place[code] >= 0)[:, None] & (times[:, None] >= LEVELS))
+    code, rows, size = place[code[at]] * len(LEVELS) + level, rows[at], len(chosen) * len(LEVELS)
 
-    weights, bias = np.zeros(len(chosen)), np.log(prior / (1 - prior))
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    weights, bias = np.zeros(size), np.log(prior / (1 - prior))
+    mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         score = 1 / (1 + np.exp(-(np.bincount(rows, weights[code], len(features)) + bias)))
         loss = -np.log(np.clip(1 - score, 1e-12, 1))  # of calling a text harmless wrongly
@@ -74,11 +80,11 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int
         as_toxic = np.where(toxic, prior * (score - 1) / n_toxic, 0)
         as_harmless = np.where(toxic, -prior * score / n_toxic, score / n_rest)
         slope = as_toxic + as_harmless if harmless >= 0 else -as_harmless
-        gradient = np.append(np.bincount(code, slope[rows], len(chosen)) + decay * weights, slope.sum())
+        gradient = np.append(np.bincount(code, slope[rows], size) + decay * weights, slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
-    return ToxicityModel(names[chosen], weights, float(bias))
+    return ToxicityModel(names[chosen], weights.reshape(-1, len(LEVELS)), float(bias))
 
 
 def train(
@@ -98,9 +104,9 @@ def train(
     some = drawn(marked.where("toxic = 1").select("id"), max_toxic).withColumn("toxic", F.lit(True)).union(
         drawn(ids, max_unlabelled).withColumn("toxic", F.lit(False)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(some), "id")  # bounded by both limits
-    sample = texts.select("toxic", "text").mapInArrow(_distinct_features, "toxic boolean, features array<long>").toArrow()
-    features = [np.asarray(x.values) for x in sample["features"]]
-    return fit(features, sample["toxic"].to_numpy().astype(bool), min(float(prior), 0.5))
+    sample = texts.select("toxic", "text").mapInArrow(_distinct_features, "toxic boolean, features array<long>, counts array<byte>").toArrow()
+    features, counts = ([np.asarray(x.values) for x in sample[c]] for c in ("features", "counts"))
+    return fit(features, counts, sample["toxic"].to_numpy().astype(bool), min(float(prior), 0.5))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
@@ -118,14 +124,15 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text")
         for batch in batches:
             scores = [np.zeros(0)]
             for _, data, offsets in blocks(batch.column(place)):
-                data = data.translate(LOWER)
-                starts, ends, before = find_words(data, offsets, marks_apart=True)
+                data = data.translate(PLAIN)
+                starts, ends, before = find_words(data, offsets)
                 features = word_features(data, starts, ends).view(np.int64)
                 at = np.minimum(np.searchsorted(model.features, features), max(len(model.features) - 1, 0))
                 word, kind = np.nonzero(model.features[at] == features) if len(model.features) else (np.zeros(0, int),) * 2
                 row = np.searchsorted(before, word, side="right") - 1
-                found = np.unique(np.column_stack([row, at[word, kind]]), axis=0).reshape(-1, 2)
-                total = np.bincount(found[:, 0], model.weights[found[:, 1]], len(offsets) - 1)
+                found, times = np.unique(row * len(model.features) + at[word, kind], return_counts=True)
+                row, feature = np.divmod(found, max(len(model.features), 1))
+                total = np.bincount(row, (model.weights[feature] * (times[:, None] >= LEVELS)).sum(axis=1), len(offsets) - 1)
                 scores.append(1 / (1 + np.exp(-(total + model.bias))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))], names=[*batch.schema.names, "score"])
 
