@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import benchmark_leaks, near_duplicates, packing, repeated_lines, sharding, token_files, toxicity, web_archive
+from dropwise.llm import benchmark_leaks, near_duplicates, packing, personal_data, repeated_lines, sharding, token_files, toxicity, web_archive
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -85,3 +85,8 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score(docs, toxicity_model(spark, folder)).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    return personal_data.span_digests(personal_data.find_personal_data(_table(spark, folder, "documents")))
