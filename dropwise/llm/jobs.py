@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import benchmark_leaks, near_duplicates, packing, personal_data, repeated_lines, sharding, token_files, toxicity, web_archive
+from dropwise.llm import benchmark_leaks, near_duplicates, near_vectors, packing, personal_data, repeated_lines
+from dropwise.llm import sharding, token_files, toxicity, web_archive
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 ARCHIVE_DATE = "2024-01-01T00:00:00Z"
@@ -90,3 +91,8 @@ def toxicity_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where personal data stands in every document."""
     return personal_data.span_digests(personal_data.find_personal_data(_table(spark, folder, "documents")))
+
+
+def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly parallel vectors that each embedding belongs to."""
+    return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
