@@ -38,10 +38,10 @@ def shingle_sets(data: bytes, offsets: np.ndarray, size: int) -> Iterator[np.nda
         if b - a >= size:
             yield np.unique(runs[a : b - size + 1])
         elif b > a:
-            short = np.uint64(b - a)
+            short = np.array([b - a], dtype=np.uint64)
             for word in words[a:b]:
-                short = mix(np.atleast_1d(short * np.uint64(0x100000001B3) + word))[0]
-            yield np.array([short])
+                short = mix(short * np.uint64(0x100000001B3) + word)
+            yield short
         else:
             yield np.zeros(0, np.uint64)
 
