@@ -104,10 +104,10 @@ def pack_documents(
             for batch in batches:
                 for k in range(0, len(batch), 500):
                     some = batch.slice(k, 500)
-                    ids, counts = encode.encode(some.column(1))
+                    ids, counts = encode.encode(some.column(1), end_id)
                     ends = np.cumsum(counts)
                     for doc_id, a, b in zip(some.column(0).to_pylist(), (ends - counts).tolist(), ends.tolist()):
-                        yield doc_id, np.append(ids[a:b], np.uint32(end_id))
+                        yield doc_id, ids[a:b]
 
         rows, sequence = [], TaskContext.get().partitionId() << 33
         for window in pack(documents(), size):

@@ -64,6 +64,7 @@ class FrameReader:
 
     def __init__(self, source) -> None:
         self._source, size = source, source.size()
+        self._decompress = zstandard.ZstdDecompressor().decompress
         frames, flags, magic = struct.unpack("<IBI", self._at(size - 9, 9))
         if magic != _FOOTER_MAGIC or flags != _WITH_CHECKSUMS:
             raise ValueError("the file has no seek table with checksums")
@@ -89,7 +90,7 @@ class FrameReader:
         """The ids of one document, after a check against its frame's checksum."""
         _, size, checksum = self.frames[place].tolist()
         frame = self._at(int(self.offsets[place]), int(self.frames[place, 0]))
-        raw = zstandard.decompress(frame, max_output_size=size) if size else b""
+        raw = self._decompress(frame, max_output_size=size) if size else b""
         if len(raw) != size or xxhash.xxh64_intdigest(raw) & 0xFFFFFFFF != checksum:
             raise ValueError(f"document {place} of the file is damaged")
         return np.frombuffer(raw, dtype=f"<u{self.width}")
@@ -109,7 +110,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, out, sink = encoder(tokenizer), None, None
         for batch in batches:
-            ids, counts = encode.encode(batch.column(1))
+            ids, counts = encode.encode(batch.column(1), end_id)
             if out is None:
                 store, base = fs.FileSystem.from_uri(folder)
                 store.create_dir(base)
@@ -118,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
                 out = FrameWriter(sink, 2 if max(encode.vocabulary, end_id + 1) <= 1 << 16 else 4)
             ends = np.cumsum(counts)
             for doc_id, a, b in zip(batch.column(0).to_pylist(), (ends - counts).tolist(), ends.tolist()):
-                out.add(doc_id, np.append(ids[a:b], np.uint32(end_id)))
+                out.add(doc_id, ids[a:b])
         if out is not None:
             out.finish()
             sink.close()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,8 +40,21 @@ class TextEncoder:
     def _by_word(self, text: bytes) -> list[int]:
         return self._encode_words(text, np.array([0, len(text)]))[0].tolist()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids one after another, and the number of ids of each text; a null counts as empty."""
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of single words, many to a call."""
+        for k in range(0, len(words), 2000):
+            some = self._tokenizer.encode(words[k : k + 2000], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(some.ids, dtype=np.uint32).tobytes()
+            start, word = 0, np.array(some.word_ids, dtype=np.int64)
+            for end in (4 * np.cumsum(np.bincount(word, minlength=len(words[k : k + 2000])))).tolist():
+                yield ids[start:end]
+                start = end
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids one after another, each text's followed by ``end_id``, and their number for each text.
+
+        A null counts as empty.
+        """
         ids, counts = [], []
         for _, data, offsets in blocks(texts):
             if self.by_word:
@@ -49,8 +63,8 @@ class TextEncoder:
                 each = self._ids([data[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
                 n = np.fromiter(map(len, each), np.int64, len(each))
                 part = np.array([i for one in each for i in one], dtype=np.uint32)
-            ids.append(part)
-            counts.append(n)
+            ids.append(np.insert(part, np.cumsum(n), end_id))
+            counts.append(n + 1)
         return (np.concatenate(ids), np.concatenate(counts)) if ids else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
     def _encode_words(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +80,8 @@ class TextEncoder:
         known, keys = self._words, distinct.tolist()
         new = [k for k, key in enumerate(keys) if key not in known]
         words = [data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-        for k, ids in zip(new, self._ids(words)):
-            known[keys[k]] = np.array(ids, dtype=np.uint32).tobytes()
+        for k, ids in zip(new, self._word_ids(words)):
+            known[keys[k]] = ids
         each = [known[key] for key in keys]
         size = np.fromiter(map(len, each), np.int64, len(each)) // 4
         pool, at = np.frombuffer(b"".join(each), dtype=np.uint32), np.cumsum(size) - size
