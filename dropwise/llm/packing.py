@@ -116,7 +116,7 @@ def pack_documents(
                 rows.append((doc_id, start, total, sequence, offset, ids.astype("<u4").tobytes()))
                 offset += len(ids)
             sequence += 1
-            if len(rows) >= 1000:
+            if len(rows) >= 200:
                 yield _batch(rows)
                 rows = []
         yield _batch(rows)

@@ -78,11 +78,11 @@ class TextEncoder:
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
         known, keys = self._words, distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in known]
+        each = list(map(known.get, keys))
+        new = [k for k, ids in enumerate(each) if ids is None]
         words = [data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
         for k, ids in zip(new, self._word_ids(words)):
-            known[keys[k]] = ids
-        each = [known[key] for key in keys]
+            each[k] = known[keys[k]] = ids
         size = np.fromiter(map(len, each), np.int64, len(each)) // 4
         pool, at = np.frombuffer(b"".join(each), dtype=np.uint32), np.cumsum(size) - size
         size, at = size[code], at[code]
