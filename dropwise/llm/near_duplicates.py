@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.components import components
-from dropwise.llm.store import keep
+from dropwise.llm.store import BATCH_ROWS, expect_texts, keep
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans, mix
+from dropwise.session import conf
 
 TREES, DEPTH = 16, 8
 MIN_SHARED = 3  # hashes that neighbours in a sorted order must share at least
@@ -142,6 +143,8 @@ def near_duplicates(
     are returned as groups of their own, with a null group and kept. Rows that
     repeat an id are returned as often. Other columns are ignored.
     """
+    spark = docs.sparkSession
+    expect_texts(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     signed = keep(rows.mapInArrow(_signatures(shingle), _SIGNATURE), "signatures")
     named = signed.where("id is not null and n_shingles > 0")
@@ -152,10 +155,11 @@ def near_duplicates(
         F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")).alias("key"),
         "id", "sketch")
     order = ["key", "id"]
-    pairs = keep(
-        trees.repartitionByRange(*order).sortWithinPartitions(*order)
-        .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long").distinct(),
-        "candidates")
+    with conf(spark, BATCH_ROWS, "20000"):  # short rows, best seen many at a time
+        pairs = keep(
+            trees.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long").distinct(),
+            "candidates")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = keep(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.components import components
-from dropwise.llm.store import keep
+from dropwise.llm.store import BATCH_ROWS, keep
 from dropwise.session import conf
 
 SAMPLE = 4096  # vectors that the tree is built from
@@ -226,7 +226,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[some]), pa.array(n[some].astype(np.int64)), pa.array(keys[label[some]])], names=["key", "n", "to"])
 
-    with conf(vectors.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):  # rows hold whole blocks
+    with conf(vectors.sparkSession, BATCH_ROWS, "4"):  # rows hold whole blocks
         found = keep(
             filled.select((F.col("a") == F.col("b")).alias("same"), "rows_a", "rows_b").mapInArrow(link, "key long, n long, to long"), "vector-links")
     groups = components(found, "key", "to").select(F.col("id").alias("key"), F.col("component_id").alias("root"))

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.llm.store import expect_texts
 from dropwise.llm.tokens import encoder
 
 _PIECE = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -97,6 +98,8 @@ def pack_documents(
     if size < 1 or size & (size - 1):
         raise ValueError("the sequence length must be a power of two")
 
+    expect_texts(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.llm.store import keep
+from dropwise.llm.store import expect_texts, keep
 from dropwise.llm.words import blocks, find_words, hash_spans, mix
 
 END = 5  # words at either end; one edit leaves the first or the last ones as they are
@@ -125,6 +125,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows without an id stay as they are; a text of which nothing is left is
     empty. Rows that repeat both id and text are treated alike.
     """
+    expect_texts(docs.sparkSession)
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text")
     ).where("id is not null")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dropwise.session import new_folder
 
@@ -12,3 +12,11 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def expect_texts(spark: SparkSession) -> None:
+    """Hand rows to Python a thousand at a time, since each may hold a long text."""
+    spark.conf.set(BATCH_ROWS, "1000")

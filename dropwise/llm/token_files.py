@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropwise.llm.store import keep
+from dropwise.llm.store import expect_texts, keep
 from dropwise.llm.tokens import encoder
 from dropwise.session import new_folder
 
@@ -106,6 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "tokens")
+    expect_texts(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, out, sink = encoder(tokenizer), None, None

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 _PROBES = ("Ab CD's 12\tab\n\x0b x.Y\x0c\r  Ünder!!  the-sea, 'll;re 've? ", " a  b:C ", "the\nThe the...THE,")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dropwise.llm.store import expect_texts
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans
 
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as features, to meet inflected forms
@@ -95,6 +96,7 @@ def train(
     The share of toxic text is that among the given labels. Unlabelled text is
     drawn from all of ``docs``. Without a toxic example there is no model.
     """
+    expect_texts(docs.sparkSession)
     marked = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
     prior = marked.agg(F.avg("toxic")).first()[0]
     if not prior:
@@ -116,6 +118,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text")
     any telling word. Without a model every score is 0.
     """
     docs = docs.drop("score")
+    expect_texts(docs.sparkSession)
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
     place = docs.columns.index(text_col)
