@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.components import components
-from dropwise.llm.store import BATCH_ROWS, expect_texts, keep
+from dropwise.llm.store import BATCH_ROWS, expect_texts, keep, sent_if_small
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans, mix
 from dropwise.session import conf
 
@@ -161,8 +161,8 @@ def near_duplicates(
             .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long").distinct(),
             "candidates")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = keep(rows.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
+    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    texts = keep(rows.join(sent_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
     side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
     links = keep(
         pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")

@@ -9,15 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropwise.llm.store import expect_texts, keep
+from dropwise.llm.store import expect_texts, keep, sent_if_small
 from dropwise.llm.words import blocks, find_words, hash_spans, mix
 
-END = 5  # words at either end; one edit leaves the first or the last ones as they are
-MIN_WORDS = 2 * END
+MIN_WORDS = 10
 WHOLE = -1
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
-_LINE = "id long, text_hash long, line int, hash long, words int, head long, tail long"
+_HALVES = ["head", "tail", "shorter_head", "shorter_tail"]
+_LINE = "id long, text_hash long, line int, hash long, words int, head long, tail long, shorter_head long, shorter_tail long"
 
 
 def _powers(n: int) -> np.ndarray:
@@ -52,6 +52,12 @@ def _back(at: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every long line with a hash of its words and hashes of its halves.
+
+    One edit leaves one half of the shorter line as it is. The hashes are taken
+    for the line's own number of words and for one less, so that two lines an
+    edit apart always share one.
+    """
     for batch in batches:
         for at, data, offsets in blocks(batch.column(2)):
             row, number, first, last, words = _lines(data, offsets)
@@ -59,21 +65,26 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row, number, first, last = row[long], number[long], first[long], last[long]
             sums, back = _sums(words), _back(first)
             run = lambda a, b, shift: mix((sums[b] - sums[a]) * shift).view(np.int64)
+            halves = []
+            for words_then in (last - first, last - first - 1):
+                half = words_then // 2
+                for side, a, b in ((0, first, first + half), (1, last - half, last)):
+                    halves.append(mix((sums[b] - sums[a]) * _back(a) + (2 * words_then + side).astype(np.uint64)).view(np.int64))
             ids = pa.array(row + at)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(ids), batch.column(1).take(ids), pa.array(number.astype(np.int32)),
                 pa.array(run(first, last, back)), pa.array((last - first).astype(np.int32)),
-                pa.array(run(first, first + END, back)), pa.array(run(last - END, last, _back(last - END))),
-            ], names=["id", "text_hash", "line", "hash", "words", "head", "tail"])
+                *map(pa.array, halves),
+            ], names=["id", "text_hash", "line", "hash", "words", *_HALVES])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All forms of the wanted lines with one word left out, and the lines themselves."""
     for batch in batches:
-        for at, data, offsets in blocks(batch.column(2)):
+        for at, data, offsets in blocks(batch.column(3)):
             row, number, first, last, words = _lines(data, offsets)
             sums = _sums(words)
-            wanted = batch.column(1).slice(at, len(offsets) - 1)
+            wanted = batch.column(2).slice(at, len(offsets) - 1)
             rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
             pick = np.searchsorted(row, rows) + wanted.flatten().to_numpy()
             first, last, row, number = first[pick], last[pick], row[pick], number[pick]
@@ -87,28 +98,29 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             line = np.concatenate([line, np.arange(len(pick))])
             yield pa.RecordBatch.from_arrays([
                 pa.array(hashes), pa.array(places), batch.column(0).take(pa.array(row[line] + at)), pa.array(number[line].astype(np.int32)),
-            ], names=["variant", "place", "id", "line"])
+                batch.column(1).take(pa.array(row[line] + at)),
+            ], names=["variant", "place", "id", "line", "text_hash"])
 
 
 def _near_repeats(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     """First places of the distinct lines that are one word apart from an earlier line."""
-    ends = firsts.select("first", F.explode(F.array(F.struct(F.lit("head").alias("end"), F.col("head").alias("run")),
-                                                    F.struct(F.lit("tail").alias("end"), F.col("tail").alias("run")))).alias("key")).select("first", "key.*")
-    shared = ends.groupBy("end", "run").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    suspects = ends.join(shared, ["end", "run"], "left_semi").select("first.*").distinct()
-    wanted = keep(suspects.groupBy("id").agg(F.sort_array(F.collect_list("line")).alias("lines")), "suspect-lines")
-    texts = rows.join(wanted, "id").dropDuplicates(["id"]).select("id", "lines", "text")
-    variants = keep(texts.mapInArrow(_variants, "variant long, place int, id long, line int"), "line-variants")
-
-    at = F.struct("id", "line")
+    halves = firsts.select("first", F.explode(F.array(*_HALVES)).alias("half"))
+    shared = keep(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared-halves")
+    suspects = halves.join(sent_if_small(shared), "half", "left_semi").select("first.*").distinct()
+    wanted = keep(suspects.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list("line")).alias("lines")), "suspect-lines")
+    texts = rows.join(sent_if_small(wanted), ["id", "text_hash"]).select("id", "text_hash", "lines", "text")
+    every = keep(texts.mapInArrow(_variants, "variant long, place int, id long, line int, text_hash long"), "line-variants")
+    met = keep(every.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1").select("variant"), "shared-variants")
+    variants = every.join(sent_if_small(met), "variant", "left_semi")
+
+    at = F.struct("id", "line", "text_hash")
     same_place = variants.groupBy("variant", "place").agg(F.min(at).alias("same"), F.count("*").alias("n"))
     groups = keep(
         same_place.groupBy("variant").agg(
             F.min(F.when(F.col("place") == WHOLE, F.col("same"))).alias("whole"),
             F.min(F.when(F.col("place") != WHOLE, F.col("same"))).alias("longer"),
-            F.map_from_entries(F.collect_list(F.when(F.col("n") > 1, F.struct("place", "same")))).alias("same"),
-            F.sum("n").alias("n"),
-        ).where("n > 1").drop("n"), "variant-groups")
+            F.map_from_entries(F.collect_list(F.when(F.col("n") > 1, F.struct("place", "same")))).alias("same")),
+        "variant-groups")
     # Equal variants are one replaced word apart if the same place was left out,
     # one added word apart if one of them is a whole line, and farther apart else.
     other = F.when(F.col("place") == WHOLE, F.col("longer")).otherwise(F.col("whole"))
@@ -131,17 +143,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ).where("id is not null")
     lines = keep(rows.mapInArrow(_describe, _LINE), "lines")
     firsts = keep(
-        lines.groupBy("hash", "words").agg(F.min(F.struct("id", "line")).alias("first"), F.min("head").alias("head"), F.min("tail").alias("tail")),
+        lines.groupBy("hash", "words").agg(F.min(F.struct("id", "line", "text_hash")).alias("first"), *[F.min(h).alias(h) for h in _HALVES]),
         "distinct-lines")
-    near = _near_repeats(firsts, rows.select("id", "text")).withColumn("near", F.lit(True))
+    near = _near_repeats(firsts, rows).withColumn("near", F.lit(True))
     classes = firsts.join(near, "first", "left").select("hash", "words", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keep(
-        lines.join(classes, ["hash", "words"]).where(F.col("near") | (F.struct("id", "line") != F.col("first")))
+        lines.join(classes, ["hash", "words"]).where(F.col("near") | (F.struct("id", "line", "text_hash") != F.col("first")))
         .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_gone")),
         "repeated-lines")
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_gone", k)), "\n")
     return (
-        docs.join(gone, (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
+        docs.join(sent_if_small(gone), (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
         .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
         .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left))
         .drop("_id", "_hash", "_gone")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dropwise.session import new_folder
 
+SMALL_ROWS = 250_000
+
 
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write a table once and read it back, so that a lost executor costs no recomputation."""
@@ -14,6 +17,11 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(kept: DataFrame) -> DataFrame:
+    """Mark a written table of short rows for broadcast if it has at most SMALL_ROWS; others are joined by shuffle."""
+    return F.broadcast(kept) if kept.count() <= SMALL_ROWS else kept
+
+
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
