@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.operators import changes
-from dropwise.session import conf, new_folder
+from dropwise.session import as_utc, conf, new_folder
 
 LOADS_SCHEMA = "version int, loaded_at timestamp, operation string, readable boolean"
 VALIDITY = ("valid_from", "valid_to")
@@ -90,11 +90,11 @@ class RowHistory:
         return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
 
     def _versions(self) -> list[tuple]:
-        # one small row per version
-        return sorted(tuple(r) for r in self.loads().collect())
+        # one small row per version; collected times are in the machine's own zone
+        return sorted((v, t.astimezone(_dt.timezone.utc), op, ok) for v, t, op, ok in self.loads().collect())
 
     def _add_load(self, version: int, loaded_at: _dt.datetime, operation: str) -> None:
-        row = self.spark.createDataFrame([(version, loaded_at, operation, True)], LOADS_SCHEMA)
+        row = self.spark.createDataFrame([(version, as_utc(loaded_at), operation, True)], LOADS_SCHEMA)
         row.write.mode("append").parquet(self.loads_path)
 
     def _write_state(self, df: DataFrame, state: str, mode: str) -> None:
@@ -102,6 +102,13 @@ class RowHistory:
         with conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             out.write.mode(mode).partitionBy("state").parquet(self.history_path)
 
+    def _keep_only(self, state: str) -> None:
+        """Clear the other state's rows, which a dynamic overwrite without rows would leave."""
+        path = new_folder(self.spark, "staging/history")
+        self.history().filter(F.col("state") == state).drop("state").write.parquet(path)
+        self.spark.read.parquet(path).withColumn("state", F.lit(state)).write.mode(
+            "overwrite").partitionBy("state").parquet(self.history_path)
+
     def bootstrap(self, df: DataFrame, loaded_at: _dt.datetime, operation: str = "WRITE") -> None:
         """Adopt an existing table as version 0."""
         self._write_state(history_bootstrap(df), "open", "errorifexists")
@@ -122,12 +129,7 @@ class RowHistory:
         if staged.limit(1).count() > 0:
             self._write_state(staged, "open", "overwrite")
         else:
-            # nothing stays open: dynamic overwrite would keep the old open
-            # rows, so the history is rewritten from its closed rows alone
-            closed_path = new_folder(self.spark, "staging/history")
-            self.history().filter(F.col("state") == "closed").drop("state").write.parquet(closed_path)
-            self.spark.read.parquet(closed_path).withColumn("state", F.lit("closed")).write.mode(
-                "overwrite").partitionBy("state").parquet(self.history_path)
+            self._keep_only("closed")
         self._add_load(version, loaded_at, operation)
         return version
 
@@ -144,7 +146,7 @@ class RowHistory:
 
     def version_at(self, ts: _dt.datetime) -> int:
         """The last version loaded at or before ``ts``."""
-        earlier = [v[0] for v in self._versions() if v[1] <= ts]
+        earlier = [v[0] for v in self._versions() if v[1] <= as_utc(ts)]
         if not earlier:
             raise ValueError(f"no version was loaded at or before {ts}")
         return max(earlier)
@@ -178,14 +180,18 @@ class RowHistory:
         Versions that relied on a discarded row are marked unreadable in the
         loads table, so reading them fails instead of returning partial rows.
         """
-        horizon = now - _dt.timedelta(hours=retention_hours)
+        horizon = as_utc(now) - _dt.timedelta(hours=retention_hours)
         versions = self._versions()
         expired_closers = [v[0] for v in versions if v[1] < horizon]
         closed = self.history().filter(F.col("state") == "closed").drop("state")
         keep = closed.filter(~F.col("valid_to").isin(expired_closers)) if expired_closers else closed
         staged_path = new_folder(self.spark, "staging/history")
         keep.write.parquet(staged_path)
-        self._write_state(self.spark.read.parquet(staged_path), "closed", "overwrite")
+        staged = self.spark.read.parquet(staged_path)
+        if staged.isEmpty():
+            self._keep_only("open")
+        else:
+            self._write_state(staged, "closed", "overwrite")
         unreadable_below = max(expired_closers) if expired_closers else None
         rows = [(v, t, op, ok and (unreadable_below is None or v >= unreadable_below)) for v, t, op, ok in versions]
         self.spark.createDataFrame(rows, LOADS_SCHEMA).write.mode("overwrite").parquet(self.loads_path)

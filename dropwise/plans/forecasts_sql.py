@@ -1,10 +1,21 @@
 """Expected-result SQL for the forecast jobs, written for DuckDB.
 
-The same local-name regular expressions as the Spark jobs, over the raw
-``forecast_docs`` table.
+Regular expressions that hold for documents without comments, nested fields or
+quotes inside attributes, over the raw ``forecast_docs`` table.
 """
 
-from dropwise.plans.forecasts import DATA_RECORD, FIELD_ATTRS, HREF_ATTR, NAME_ATTR, NUMBER, TUPLE_LIST, XML_ENTITIES
+from dropwise.plans.forecasts import NUMBER
+
+# The first DataRecord element and its content, any namespace prefix.
+DATA_RECORD = r"(?s)<(?:[\w.-]+:)?DataRecord\b[^>]*>(.*?)</(?:[\w.-]+:)?DataRecord\s*>"
+# The attribute text of each field element.
+FIELD_ATTRS = r"<(?:[\w.-]+:)?field\b([^>]*?)/?>"
+NAME_ATTR = r"""(?:^|\s)name\s*=\s*["']([^"']*)["']"""
+HREF_ATTR = r"""(?:^|\s)(?:[\w.-]+:)?href\s*=\s*["']([^"']*)["']"""
+# The text of the first doubleOrNilReasonTupleList element.
+TUPLE_LIST = r"(?s)<(?:[\w.-]+:)?doubleOrNilReasonTupleList\b[^>]*>(.*?)</(?:[\w.-]+:)?doubleOrNilReasonTupleList\s*>"
+# The five predefined XML entities, as written and as meant.
+XML_ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&"))
 
 
 def _q(pattern: str) -> str:

@@ -43,9 +43,6 @@ DURATION_COLUMNS = ("dur_approach", "dur_service")
 COUNT_COLUMNS = ("queue_length", "count_desks", "priority")
 DESK_KEYS = ("area_code", "group_name", "desk_number")
 
-# Largest weather table that is broadcast to the ticket join (rows).
-MAX_BROADCAST_WEATHER_ROWS = 2_000_000
-
 
 # -- reading and typing ----------------------------------------------------------
 
@@ -121,7 +118,8 @@ def waiting_hundredths(waiting_seconds: Column) -> Column:
 
 def service_units(dur_service: Column, places: int) -> Column:
     """Service minutes rounded half up to ``places``, in units of ``10**-places`` (a long)."""
-    return micro_to_places(to_micro(dur_service), places, 60)
+    minutes = F.round(dur_service.cast("decimal(24,12)") / F.lit(60).cast("decimal(2,0)"), places)
+    return (minutes * F.lit(10 ** places)).cast("long")
 
 
 def ticket_waiting_time_job(spark, sf_dir):
@@ -244,25 +242,14 @@ def one_row_per_day(days: DataFrame) -> DataFrame:
     return days.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides are shuffled."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def tickets_with_weather(tickets: DataFrame, days: DataFrame, zone: str = "UTC") -> DataFrame:
     """Attach the weather of the day each ticket was issued, shown in ``zone``.
 
-    Weather is reduced to one row per day first, and that is checked; tickets
+    Weather is reduced to one row per day first; tickets
     without an issue time or without weather drop out.
     """
     daily = one_row_per_day(days)
-    dup = daily.groupBy("datetime").count().filter("count > 1").limit(1).collect()
-    if dup:
-        raise ValueError(f"weather holds more than one row for day {dup[0][0]}")
-    weather = broadcast_if_small(
-        daily.select("datetime", "temperature", "snow", "feelslike", "pressure", "windspeed", "visibility"),
-        MAX_BROADCAST_WEATHER_ROWS,
-    )
+    weather = daily.select("datetime", "temperature", "snow", "feelslike", "pressure", "windspeed", "visibility")
     day = F.date_format(F.from_utc_timestamp(F.col("time_generated"), zone), "yyyy-MM-dd")
     t = tickets.select("id", "area_code", "group_name", "desk_number", "time_generated", "time_called",
                        "dur_service", "status").withColumn("_day", day).filter(F.col("_day").isNotNull())
@@ -284,12 +271,11 @@ def tickets_with_weather_job(spark, sf_dir, zone: str = "UTC"):
 def area_weather(joined: DataFrame, hundredths: Column, name: str) -> DataFrame:
     """Per area: the rounded mean of a measure given in hundredths, rounded means of
     snow and temperature, and the latest weather day."""
-    snow = micro_to_places(to_micro(F.col("snow")), 2)
-    temp = micro_to_places(to_micro(F.col("temperature")), 2)
+    mean = lambda c: F.round(F.avg(F.col(c).cast("decimal(20,12)")), 2).cast("double")
     return joined.groupBy("area_code").agg(
         mean_to_places(F.sum(hundredths), F.count(hundredths), 2).alias(name),
-        mean_to_places(F.sum(snow), F.count(snow), 2).alias("avg_snow"),
-        mean_to_places(F.sum(temp), F.count(temp), 2).alias("avg_temperature"),
+        mean("snow").alias("avg_snow"),
+        mean("temperature").alias("avg_temperature"),
         # the joined day text is always yyyy-MM-dd, so the latest date orders like
         # the text; a date keeps the aggregate in the hash-based (not sort-based) path
         F.date_format(F.max(F.to_date("datetime")), "yyyy-MM-dd").alias("latest_weather_date"),

@@ -137,24 +137,12 @@ def full_reload_job(spark: SparkSession, sf_dir: str, data_source: str = DATA_SO
     return full_reload(wh, source, data_source, source.drop_dates())
 
 
-_BUILT: dict[tuple[str, str], RacingWarehouse] = {}
-
-
 def built_warehouse(spark: SparkSession, sf_dir: str) -> RacingWarehouse:
-    """A warehouse with every drop and presentation refresh applied.
-
-    Built once per session and input folder, then reused by the jobs that
-    read stored presentation tables.
-    """
+    """A new warehouse with every drop and presentation refresh applied."""
     prepare_session(spark)
-    key = (spark.sparkContext.applicationId, sf_dir)
-    wh = _BUILT.get(key)
-    if wh is not None and tables.table_exists(spark, wh.view("race_results")):
-        return wh
     source = StackedTables(spark, sf_dir)
     wh = new_warehouse(spark, "presentation")
     full_reload(wh, source, DATA_SOURCE, source.drop_dates())
-    _BUILT[key] = wh
     return wh
 
 

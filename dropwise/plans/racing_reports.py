@@ -106,8 +106,12 @@ def race_results_rebuild(source: StackedTables, now=None) -> DataFrame:
 
 
 def calculated_rebuild(source: StackedTables, now=None) -> DataFrame:
+    """Calculated results after every drop's merge: per driver and race, the top-ten finish of the latest drop."""
     d = dimensions(source)
-    return calculated_rows(rebuild_processed(source, "results"), d["drivers"], d["constructors"], d["races"],
+    latest = Window.partitionBy(*CALCULATED_KEYS).orderBy(F.col("file_date").desc(), F.col("result_id").desc())
+    results = rebuild_processed(source, "results").filter(F.col("position").between(1, 10))
+    results = results.withColumn("_place", F.row_number().over(latest)).filter("_place = 1").drop("_place")
+    return calculated_rows(results, d["drivers"], d["constructors"], d["races"],
                            now if now is not None else F.current_timestamp())
 
 

@@ -19,7 +19,7 @@ from dropwise.operators.history import RowHistory
 from dropwise.plans.racing_ingest import PROCESSING, prepare, rebuild_processed
 from dropwise.plans.racing_jobs import DATA_SOURCE, load_feed, new_warehouse
 from dropwise.plans.racing_reports import race_results_rebuild
-from dropwise.session import new_folder, utc_now
+from dropwise.session import as_utc, new_folder, utc_now
 from dropwise.session import prepare as prepare_session
 from dropwise.sources import tables
 from dropwise.sources.feeds import StackedTables
@@ -143,7 +143,7 @@ def results_2020_copy_job(spark, sf_dir, season: int = 2020):
 # -- row history -----------------------------------------------------------------------
 
 def _midnight(day: str) -> _dt.datetime:
-    return _dt.datetime.strptime(day, "%Y-%m-%d")
+    return as_utc(_dt.datetime.strptime(day, "%Y-%m-%d"))
 
 
 def results_history(spark: SparkSession, sf_dir: str) -> RowHistory:
@@ -162,41 +162,21 @@ def results_history(spark: SparkSession, sf_dir: str) -> RowHistory:
 
 HISTORY_COLUMNS = (*SHORT_COLUMNS, "valid_from", "valid_to")
 
-_RECORDED: dict[tuple[str, str], RowHistory] = {}
-
-
-def recorded_history(spark: SparkSession, sf_dir: str) -> RowHistory:
-    """The results history for reading only, recorded once per session and input folder.
-
-    Jobs that change the history (restore, expire) record their own copy.
-    """
-    key = (spark.sparkContext.applicationId, sf_dir)
-    hist = _RECORDED.get(key)
-    if hist is not None:
-        try:
-            hist.last_version()
-            return hist
-        except Exception:
-            _RECORDED.pop(key, None)
-    hist = results_history(spark, sf_dir)
-    _RECORDED[key] = hist
-    return hist
-
 
 def results_history_job(spark, sf_dir):
-    return recorded_history(spark, sf_dir).history().select(*HISTORY_COLUMNS)
+    return results_history(spark, sf_dir).history().select(*HISTORY_COLUMNS)
 
 
 def results_as_of_version_job(spark, sf_dir, version: int = 1):
-    return recorded_history(spark, sf_dir).as_of_version(version).select(*SHORT_COLUMNS)
+    return results_history(spark, sf_dir).as_of_version(version).select(*SHORT_COLUMNS)
 
 
 def results_as_of_timestamp_job(spark, sf_dir, ts: _dt.datetime = _dt.datetime(2021, 4, 1)):
-    return recorded_history(spark, sf_dir).as_of_timestamp(ts).select(*SHORT_COLUMNS)
+    return results_history(spark, sf_dir).as_of_timestamp(ts).select(*SHORT_COLUMNS)
 
 
 def results_history_summary_job(spark, sf_dir):
-    return recorded_history(spark, sf_dir).summary()
+    return results_history(spark, sf_dir).summary()
 
 
 def results_restore_job(spark, sf_dir):

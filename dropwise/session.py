@@ -48,8 +48,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def utc_now() -> _dt.datetime:
-    """The run's start time as a naive UTC datetime (the session zone is UTC)."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    """The run's start time, with its zone, so that Spark reads it alike on any machine."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
+
+
+def as_utc(time: _dt.datetime) -> _dt.datetime:
+    """A time with its zone; one without a zone is taken as UTC."""
+    return time if time.tzinfo else time.replace(tzinfo=_dt.timezone.utc)
 
 
 @contextlib.contextmanager

@@ -133,7 +133,7 @@ def drop_partitions(spark: SparkSession, name: str, column: str, values: Sequenc
 
 def _partition_literal(value: object) -> str:
     if value is None:
-        raise ValueError("a NULL partition cannot be named in a partition spec")
+        return "NULL"
     if isinstance(value, bool) or not isinstance(value, int):
         raise TypeError(f"only integer partition values are supported, got {value!r}")
     return str(int(value))
@@ -208,7 +208,7 @@ def rewrite_partitions(
     staged = stage(change(touched).select(*target.columns), name.replace(".", "_"))
     before = set(partition_values(touched_rows, partition_col))
     after = set(partition_values(staged, partition_col))
-    emptied = sorted(v for v in before - after if v is not None)
+    emptied = sorted(before - after, key=lambda v: (v is None, v or 0))
     drop_partitions(spark, name, partition_col, emptied)
     overwrite_partitions(staged, name, [partition_col])
 
