@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import lap_time_ms
-
 from dropwise.plans.racing_ingest import rebuild_processed
 from dropwise.plans.racing_reports import race_results_rebuild
 from dropwise.session import prepare as prepare_session
 from dropwise.sources.feeds import StackedTables
 
-# Largest dimension that is spread over every row of another dimension.
-MAX_GRID_SIDE = 1_000_000
-
 
 def _source(spark: SparkSession, sf_dir: str) -> StackedTables:
     prepare_session(spark)
@@ -100,14 +96,10 @@ def circuit_team_matrix_job(spark, sf_dir):
     """Every circuit and team pair with its number of results, zero included.
 
     Circuits and constructors are fixed-size dimensions; the constructor ids
-    travel as one array through a scalar subquery, checked against
-    :data:`MAX_GRID_SIDE`, and are exploded per circuit.
+    travel as one array through a scalar subquery and are exploded per circuit.
     """
     circuits, constructors, races, results = _processed(
         spark, sf_dir, "circuits", "constructors", "races", "results")
-    n = constructors.count()
-    if n > MAX_GRID_SIDE:
-        raise ValueError(f"{n} constructors exceed the grid bound {MAX_GRID_SIDE}")
     ids = constructors.select(F.collect_list("constructor_id")).scalar()
     grid = circuits.select("circuit_id", F.explode(ids).alias("constructor_id"))
     counts = (

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from dropwise.plans.racing_ingest import PROCESSING, RacingWarehouse, prepare
-from dropwise.plans.racing_reports import refresh_presentation
+from dropwise.plans import racing_reports
+from dropwise.plans.racing_reports import RACE_RESULTS_KEYS, dimensions, race_results_rows, refresh_presentation
 from dropwise.session import new_folder, utc_now
 from dropwise.session import prepare as prepare_session
 from dropwise.sources import tables
@@ -64,7 +65,7 @@ def ingest_feed_job(spark: SparkSession, sf_dir: str, feed: str, file_date: str
     source = StackedTables(spark, sf_dir)
     wh = new_warehouse(spark, f"ingest_{feed}")
     if PROCESSING[feed].is_fact:
-        drops = [d for d in source.drop_dates() if d <= file_date]
+        drops = [d for d in source.drop_dates(feed) if d <= file_date]
     else:
         drops = [file_date]
     return load_feed(wh, source, feed, data_source, drops)
@@ -165,9 +166,34 @@ def refresh_calculated_results_job(spark: SparkSession, sf_dir: str) -> DataFram
         "calculated_points", "created_date", "updated_date")
 
 
-def stored_race_results_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    wh = built_warehouse(spark, sf_dir)
-    return spark.table(wh.view("race_results"))
+def race_results_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the wide race results, one upsert per drop, and read the table back."""
+    prepare_session(spark)
+    source = StackedTables(spark, sf_dir)
+    name = new_warehouse(spark, "race_results").view("race_results")
+    now, d = utc_now(), dimensions(source)
+    for drop in source.drop_dates("results"):
+        batch = race_results_rows(prepared_results(source, drop), d["races"], d["circuits"], d["drivers"], d["constructors"], now)
+        tables.upsert_table(batch, name, RACE_RESULTS_KEYS, ("race_id",))
+    return spark.table(name).select(
+        "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number", "driver_nationality",
+        "team", "grid", "fastest_lap", "race_time", "points", "position", "file_date", "created_date")
+
+
+def _stored_by_season(standings: DataFrame, label: str) -> DataFrame:
+    name = new_warehouse(standings.sparkSession, label).view(label)
+    tables.save_table(standings, name, ("race_year",))
+    return standings.sparkSession.table(name).select(*standings.columns)
+
+
+def driver_standings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the drivers' season standings by season and read the table back."""
+    return _stored_by_season(racing_reports.driver_standings_job(spark, sf_dir), "driver_standings")
+
+
+def constructor_standings_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the teams' season standings by season and read the table back."""
+    return _stored_by_season(racing_reports.constructor_standings_job(spark, sf_dir), "constructor_standings")
 
 
 def prepared_results(source: StackedTables, file_date: str, data_source: str = DATA_SOURCE) -> DataFrame:

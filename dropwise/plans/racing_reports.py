@@ -27,7 +27,8 @@ from dropwise.sources.feeds import StackedTables
 DRIVER_KEYS = ("driver_name", "driver_nationality")
 DRIVER_TEAM_KEYS = ("driver_name", "driver_nationality", "team")
 TEAM_KEYS = ("team",)
-RACE_RESULTS_KEYS = ("race_id", "driver_name")
+# Drivers without a name are told apart by their id.
+RACE_RESULTS_KEYS = ("race_id", "driver_name", "unnamed_driver_id")
 CALCULATED_KEYS = ("driver_id", "race_id")
 
 # Periods of the dominance reports: (label, first year, last year), bounds inclusive.
@@ -41,7 +42,8 @@ def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
     Orphan results drop out. Results come first and each dimension is
     projected to the columns used, so Spark can broadcast whichever sides
-    its size statistics show to be small, and shuffle otherwise.
+    its size statistics show to be small, and shuffle otherwise. The last
+    column holds the id of a driver without a name, as a part of the key.
     """
     created = now if not isinstance(now, _dt.datetime) else F.lit(now)
     race = races.select("race_id", "race_year", F.col("name").alias("race_name"),
@@ -62,9 +64,16 @@ def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
         "driver_number", "driver_nationality", "team", "grid", "fastest_lap",
         F.col("time").alias("race_time"), "points", "position", "file_date",
         created.cast("timestamp").alias("created_date"),
+        F.when(F.col("driver_name").isNull(), F.col("driver_id")).alias("unnamed_driver_id"),
     )
 
 
+def latest_race_results(rows: DataFrame) -> DataFrame:
+    """Per race and driver, the rows of the latest drop, as upserts drop by drop leave them."""
+    latest = F.max("file_date").over(Window.partitionBy(*RACE_RESULTS_KEYS))
+    return rows.withColumn("_latest", latest).filter(F.col("file_date") == F.col("_latest")).drop("_latest", "unnamed_driver_id")
+
+
 def calculated_rows(results: DataFrame, drivers: DataFrame, constructors: DataFrame, races: DataFrame,
                     now) -> DataFrame:
     """Top-ten finishes (position 1 to 10) scored ``11 - position``."""
@@ -101,8 +110,7 @@ def race_results_rebuild(source: StackedTables, now=None) -> DataFrame:
     batches = prepare(raw, "results", "", F.col("file_date"), F.lit(None).cast("timestamp"))
     rows = race_results_rows(batches, d["races"], d["circuits"], d["drivers"], d["constructors"],
                              now if now is not None else F.current_timestamp())
-    latest = F.max("file_date").over(Window.partitionBy(*RACE_RESULTS_KEYS))
-    return rows.withColumn("_latest", latest).filter(F.col("file_date") == F.col("_latest")).drop("_latest")
+    return latest_race_results(rows)
 
 
 def calculated_rebuild(source: StackedTables, now=None) -> DataFrame:

@@ -14,11 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.operators import changes
+from dropwise.operators import changes, rankings
 from dropwise.operators.history import RowHistory
 from dropwise.plans.racing_ingest import PROCESSING, prepare, rebuild_processed
 from dropwise.plans.racing_jobs import DATA_SOURCE, load_feed, new_warehouse
-from dropwise.plans.racing_reports import race_results_rebuild
+from dropwise.plans.racing_reports import DRIVER_KEYS, dimensions, latest_race_results, race_results_rebuild, race_results_rows
 from dropwise.session import as_utc, new_folder, utc_now
 from dropwise.session import prepare as prepare_session
 from dropwise.sources import tables
@@ -171,6 +171,14 @@ def results_as_of_version_job(spark, sf_dir, version: int = 1):
     return results_history(spark, sf_dir).as_of_version(version).select(*SHORT_COLUMNS)
 
 
+def standings_as_of_version_job(spark, sf_dir, version: int = 1):
+    """Drivers' season standings as the results recorded at ``version`` gave them."""
+    results = results_history(spark, sf_dir).as_of_version(version)
+    d = dimensions(StackedTables(spark, sf_dir))
+    rows = race_results_rows(results, d["races"], d["circuits"], d["drivers"], d["constructors"], F.lit(None))
+    return rankings.standings(latest_race_results(rows), DRIVER_KEYS)
+
+
 def results_as_of_timestamp_job(spark, sf_dir, ts: _dt.datetime = _dt.datetime(2021, 4, 1)):
     return results_history(spark, sf_dir).as_of_timestamp(ts).select(*SHORT_COLUMNS)
 

@@ -173,14 +173,14 @@ class StackedTables:
             df = df.filter(F.col("file_date") == F.lit(file_date)).drop("file_date")
         return df
 
-    def drop_dates(self) -> list[str]:
-        """Drop dates present in the fact tables, oldest first.
+    def drop_dates(self, only: str | None = None) -> list[str]:
+        """Drop dates present in the fact tables, or in ``only`` one of them, oldest first.
 
         Only the distinct dates travel to the driver: one string per drop.
         """
         dates = None
         for name, feed in FEEDS.items():
-            if feed.is_fact:
+            if feed.is_fact and only in (None, name):
                 d = self.spark.read.parquet(self.path(name)).select("file_date").distinct()
                 dates = d if dates is None else dates.union(d)
         rows = dates.distinct().filter(F.col("file_date").isNotNull()).collect()
