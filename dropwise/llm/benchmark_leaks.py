@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +19,38 @@ def words_of(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?:[^\p{L}\p{N}.,]|[.,](?!\p{N}))+", " "))
 
 
+def _numbers(words: Column) -> Column:
+    return F.regexp_replace(words, r"[.,]?\p{N}[\p{N}.,]*", "0")
+
+
+def _units(words: Column) -> Column:
+    return F.when(F.contains(words, F.lit("0 ")), F.regexp_replace(words, rf"0 (?<=(?:^| )0 )(?:{'|'.join(UNITS)})(?= |$)", "0 U")).otherwise(words)
+
+
 def template_of(words: Column) -> Column:
     """The same words with placeholders: 0 for a number, N for a capitalised word, U for a unit behind a number."""
-    numbers = F.regexp_replace(words, r"[.,]?\p{N}[\p{N}.,]*", "0")
-    names = F.regexp_replace(numbers, r"\p{Lu}\p{L}*", "N")
-    return F.when(F.contains(names, F.lit("0 ")), F.regexp_replace(names, rf"(?<=(?:^| )0 )(?:{'|'.join(UNITS)})(?= |$)", "U")).otherwise(names)
+    return _units(F.regexp_replace(_numbers(words), r"\p{Lu}\p{L}*", "N"))
+
+
+def caseless(words: Column) -> Column:
+    """The same words in one letter case, so that ``ß`` and ``SS`` agree, too."""
+    return F.lower(F.upper(words))
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """Every run of WINDOW template words, hashed, with its place."""
-    template = texts.select(key, F.split(template_of(F.col("words")), " ").alias("template")).where(F.size("template") >= WINDOW)
-    run = lambda at: F.xxhash64(*[F.get("template", at + k) for k in range(WINDOW)])
-    hashes = F.transform(F.sequence(F.lit(0), F.size("template") - WINDOW), run)
-    return template.select(key, F.posexplode(hashes).alias(f"{key}_at", "window"))
+    """Every run of WINDOW words with its place, hashed once as a template and once without letter case."""
+    forms = texts.select(
+        key, F.split(template_of(F.col("words")), " ").alias("template"), F.split(_units(caseless(_numbers(F.col("words")))), " ").alias("plain")
+    ).where(F.size("template") >= WINDOW)
+    run = lambda form, at: F.xxhash64(*[F.get(form, at + k) for k in range(WINDOW)])
+    both = F.transform(F.sequence(F.lit(0), F.size("template") - WINDOW), lambda at: F.struct(run("template", at).alias("window"), run("plain", at).alias("plain")))
+    return forms.select(key, F.posexplode(both).alias(f"{key}_at", "run")).select(key, f"{key}_at", "run.*")
+
+
+def _either(windows: DataFrame) -> DataFrame:
+    """One row for each form of a window; lower-case words have the same in both."""
+    forms = F.when(F.col("window") == F.col("plain"), F.array("window")).otherwise(F.array("window", "plain"))
+    return windows.withColumn("form", F.explode(forms)).drop("plain")
 
 
 def benchmark_leaks(
@@ -41,8 +58,9 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Documents that hold MIN_SHARE or more of a benchmark item's template windows.
 
-    Returns doc_id, item_id, the ``share`` of windows found and ``changed``,
-    whether numbers, names or units differ. Placeholders must be filled
+    A window also counts as found if its words stand there in another letter
+    case. Returns doc_id, item_id, the ``share`` of windows found and
+    ``changed``, whether numbers, names or units differ. Placeholders must be filled
     consistently: equal values of the item by equal ones, different by different
     ones, along each passage. Items of fewer than WINDOW words and null texts
     match nothing, rows without an id are left out, and repeated rows count
@@ -50,10 +68,10 @@ def benchmark_leaks(
     """
     read = lambda df, key, text, name: df.select(F.col(key).alias(name), words_of(F.col(text)).alias("words")).where(F.col(name).isNotNull())
     documents, items = read(docs, id_col, text_col, "doc"), read(benchmark, item_col, item_text_col, "item")
-    wanted = keep(_windows(items, "item").distinct(), "benchmark-windows")
+    wanted = keep(_either(_windows(items, "item")).distinct(), "benchmark-windows")
     sizes = wanted.groupBy("item").agg(F.countDistinct("window").alias("of"))
     few = wanted.count() <= MAX_BROADCAST_WINDOWS
-    found = keep(_windows(documents, "doc").join(F.broadcast(wanted) if few else wanted, "window"), "benchmark-matches")
+    found = keep(_either(_windows(documents, "doc")).drop("window").join(F.broadcast(wanted) if few else wanted, "form"), "benchmark-matches")
     share = F.col("n") / F.col("of")
     enough = lambda df: df.groupBy("doc", "item").agg(F.countDistinct("window").alias("n")).join(sizes, "item").where(share >= MIN_SHARE)
     likely = keep(enough(found), "likely-leaks")
@@ -65,7 +83,8 @@ def benchmark_leaks(
     words = (
         places.join(values(items, "item"), "item").withColumn("item_word", F.get("item_words", F.col("at"))).drop("item_words")
         .join(values(documents, "doc"), "doc").withColumn("doc_word", F.get("doc_words", F.col("at") + F.col("shift"))).drop("doc_words"))
-    slots = words.where(reduce(Column.__or__, [F.col("item_word").rlike(r"[\p{N}\p{Lu}]"), F.col("item_word") != F.col("doc_word")]))
+    compared = words.withColumns({"named": F.col("item_word").rlike(r"[\p{N}\p{Lu}]"), **{w: caseless(F.col(w)) for w in ("item_word", "doc_word")}})
+    slots = compared.where(F.col("named") | (F.col("item_word") != F.col("doc_word")))
     fillings = slots.groupBy("doc", "item", "shift").agg(
         F.countDistinct("item_word", "doc_word").alias("pairs"), F.countDistinct("item_word").alias("own"), F.countDistinct("doc_word").alias("filled"),
         F.max(F.col("item_word") != F.col("doc_word")).alias("changed"))

@@ -118,6 +118,13 @@ def test_benchmark_items_are_found_with_other_numbers(spark):
     assert found == {(1, 1, False), (2, 1, True)}
 
 
+def test_benchmark_items_are_found_in_another_letter_case(spark):
+    item = "The train leaves Bern at 9 and runs 120 km before the guard stops it near an old Bridge"
+    docs = [(1, "SO " + item.upper()), (2, item.lower()), (3, item.title()), (4, item.upper().replace("TRAIN", "SHIP").replace("GUARD", "MATE").replace("STOPS", "HALTS"))]
+    found = benchmark_leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.share, r.changed) for r in found.collect()} == {(1, 1.0, False), (2, 1.0, False), (3, 1.0, False)}
+
+
 def test_personal_data_places(docs, spark):
     texts = spark.createDataFrame([(1, "é a@b.cd, 10.0.0.256 x 4111 1111 1111 1111"), (2, None), (3, "+1 (200) 555-0100 from 10.0.0.1")], "doc_id long, text string")
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.exact] for r in personal_data.find_personal_data(texts).collect()}
