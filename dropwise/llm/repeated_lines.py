@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line of the corpus, up to one changed word."""
+"""Removal of lines that repeat an earlier line of the corpus, long ones up to one changed word."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def _back(at: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every long line with a hash of its words and hashes of its halves.
+    """Every line that has words, with a hash of its words and hashes of its halves.
 
     One edit leaves one half of the shorter line as it is. The hashes are taken
     for the line's own number of words and for one less, so that two lines an
@@ -61,8 +61,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, data, offsets in blocks(batch.column(2)):
             row, number, first, last, words = _lines(data, offsets)
-            long = last - first >= MIN_WORDS
-            row, number, first, last = row[long], number[long], first[long], last[long]
+            filled = last > first
+            row, number, first, last = row[filled], number[filled], first[filled], last[filled]
             sums, back = _sums(words), _back(first)
             run = lambda a, b, shift: mix((sums[b] - sums[a]) * shift).view(np.int64)
             halves = []
@@ -103,8 +103,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _near_repeats(firsts: DataFrame, rows: DataFrame) -> DataFrame:
-    """First places of the distinct lines that are one word apart from an earlier line."""
-    halves = firsts.select("first", F.explode(F.array(*_HALVES)).alias("half"))
+    """First places of the distinct long lines that are one word apart from an earlier one."""
+    halves = firsts.where(F.col("words") >= MIN_WORDS).select("first", F.explode(F.array(*_HALVES)).alias("half"))
     shared = keep(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared-halves")
     suspects = halves.join(sent_if_small(shared), "half", "left_semi").select("first.*").distinct()
     wanted = keep(suspects.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list("line")).alias("lines")), "suspect-lines")
@@ -131,8 +131,9 @@ def _near_repeats(firsts: DataFrame, rows: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one with at most one word added, left out or replaced.
 
-    Lines are ordered by document id and place. Only lines of at least
-    MIN_WORDS words count; shorter ones stay. All columns are returned, the text
+    Lines are ordered by document id and place. Lines of fewer than MIN_WORDS
+    words go only if they repeat all words of an earlier one, since one word may
+    change what they say; lines without words stay. All columns are returned, the text
     without its repeated lines, and ``lines_removed``. Null and empty texts and
     rows without an id stay as they are; a text of which nothing is left is
     empty. Rows that repeat both id and text are treated alike.

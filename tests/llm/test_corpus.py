@@ -103,10 +103,16 @@ def test_lines_one_word_apart_go_and_others_stay(spark, none):
     texts = [" ".join(line), put(4, "more"), change(9), "short", change(2) + " twice changed", "short"]
     out = repeated_lines.drop_repeated_lines(spark.createDataFrame(
         [(1, "\n".join(texts)), (2, " ".join(line) + "\nshort"), (3, None), (4, "")], "doc_id long, text string"))
-    assert {r.doc_id: r.text for r in out.collect()} == {1: "\n".join([texts[0], "short", texts[4], "short"]), 2: "short", 3: None, 4: ""}
+    assert {r.doc_id: r.text for r in out.collect()} == {1: "\n".join([texts[0], "short", texts[4]]), 2: "", 3: None, 4: ""}
     assert repeated_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_short_lines_go_only_as_exact_repeats(spark):
+    docs = spark.createDataFrame([(1, "all rights reserved\n\nsee page 4"), (2, "see page 5\n\nall rights reserved\nnew")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert found == {1: ("all rights reserved\n\nsee page 4", 0), 2: ("see page 5\n\nnew", 1)}
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark):
     item = "a train leaves Bern at 9 and runs 120 km before it stops for 20 minutes near the old bridge"
     other = item.replace("Bern", "Rome").replace("120 km", "75 miles")
