@@ -1,4 +1,4 @@
-"""Removal of lines that repeat an earlier line of the corpus, long ones up to one changed word."""
+"""Removal of lines and sentences that repeat earlier ones of the corpus, long ones up to one changed word."""
 
 from __future__ import annotations
 
@@ -14,10 +14,11 @@ from dropwise.llm.words import blocks, find_words, hash_spans, mix
 
 MIN_WORDS = 10
 WHOLE = -1
+SENTENCE_END = r"(?<=[.!?] )"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _HALVES = ["head", "tail", "shorter_head", "shorter_tail"]
-_LINE = "id long, text_hash long, line int, hash long, words int, head long, tail long, shorter_head long, shorter_tail long"
+_LINE = "id long, text_hash long, line int, place long, hash long, words int, head long, tail long, shorter_head long, shorter_tail long"
 
 
 def _powers(n: int) -> np.ndarray:
@@ -27,16 +28,33 @@ def _powers(n: int) -> np.ndarray:
 
 
 def _lines(data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, number in its row, first word and word behind the last, of every line; and all words' hashes."""
-    breaks = np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1
+    """Every line, each followed by its long sentences, and all words' hashes.
+
+    Per piece: its row, number in the row, place, first word and word behind the
+    last. A place is the line's number times 2**32, plus the sentence's number
+    from 1. A sentence that is its line up to one word is no piece of its own.
+    """
+    raw = np.frombuffer(data, np.uint8)
+    breaks = np.flatnonzero(raw == 10) + 1
     begins = np.union1d(breaks, offsets[:-1][np.diff(offsets) > 0])
     begins = begins[begins < len(data)]
+    ends = np.flatnonzero((raw[1:] == 32) & np.isin(raw[:-1], list(b".!?"))) + 2
+    parts = np.union1d(begins, ends[ends < len(data)])
+    line = np.searchsorted(begins, parts, side="right") - 1
+    starts, word_ends, _ = find_words(data, offsets)
+    reach = lambda at: (first := np.searchsorted(starts, at), np.append(first[1:], len(starts)))
+    (first, last), (part_first, part_last) = reach(begins), reach(parts)
+    size = part_last - part_first
+    own = (size >= MIN_WORDS) & ((last - first)[line] - size > 1)
+    part = np.arange(len(parts)) - np.searchsorted(line, line) + 1
+
+    order = np.argsort(np.concatenate([np.arange(len(begins)), line[own]]), kind="stable")
+    both = lambda lines, sentences: np.concatenate([lines, sentences[own]])[order]
     row = np.searchsorted(offsets, begins, side="right") - 1
-    first_of_row = np.searchsorted(begins, offsets[row])
-    starts, ends, _ = find_words(data, offsets)
-    first = np.searchsorted(starts, begins)
-    last = np.append(first[1:], len(starts))
-    return row, np.arange(len(begins)) - first_of_row, first, last, hash_spans(data, starts, ends)
+    line_number = np.arange(len(begins)) - np.searchsorted(row, row)
+    place = both(line_number << 32, (line_number[line] << 32) + part)
+    row = both(row, row[line])
+    return row, np.arange(len(row)) - np.searchsorted(row, row), place, both(first, part_first), both(last, part_last), hash_spans(data, starts, word_ends)
 
 
 def _sums(words: np.ndarray) -> np.ndarray:
@@ -52,7 +70,7 @@ def _back(at: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line that has words, with a hash of its words and hashes of its halves.
+    """Every line that has words and every long sentence, with a hash of its words and hashes of its halves.
 
     One edit leaves one half of the shorter line as it is. The hashes are taken
     for the line's own number of words and for one less, so that two lines an
@@ -60,9 +78,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for at, data, offsets in blocks(batch.column(2)):
-            row, number, first, last, words = _lines(data, offsets)
+            row, number, place, first, last, words = _lines(data, offsets)
             filled = last > first
-            row, number, first, last = row[filled], number[filled], first[filled], last[filled]
+            row, number, place, first, last = row[filled], number[filled], place[filled], first[filled], last[filled]
             sums, back = _sums(words), _back(first)
             run = lambda a, b, shift: mix((sums[b] - sums[a]) * shift).view(np.int64)
             halves = []
@@ -72,17 +90,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     halves.append(mix((sums[b] - sums[a]) * _back(a) + (2 * words_then + side).astype(np.uint64)).view(np.int64))
             ids = pa.array(row + at)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(ids), batch.column(1).take(ids), pa.array(number.astype(np.int32)),
+                batch.column(0).take(ids), batch.column(1).take(ids), pa.array(number.astype(np.int32)), pa.array(place),
                 pa.array(run(first, last, back)), pa.array((last - first).astype(np.int32)),
                 *map(pa.array, halves),
-            ], names=["id", "text_hash", "line", "hash", "words", *_HALVES])
+            ], names=["id", "text_hash", "line", "place", "hash", "words", *_HALVES])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All forms of the wanted lines with one word left out, and the lines themselves."""
     for batch in batches:
         for at, data, offsets in blocks(batch.column(3)):
-            row, number, first, last, words = _lines(data, offsets)
+            row, number, place, first, last, words = _lines(data, offsets)
             sums = _sums(words)
             wanted = batch.column(2).slice(at, len(offsets) - 1)
             rows = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
@@ -133,8 +151,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Lines are ordered by document id and place. Lines of fewer than MIN_WORDS
     words go only if they repeat all words of an earlier one, since one word may
-    change what they say; lines without words stay. All columns are returned, the text
-    without its repeated lines, and ``lines_removed``. Null and empty texts and
+    change what they say; lines without words stay. Sentences of at least
+    MIN_WORDS words are compared like lines, also where the text around them
+    differs; shorter ones inside a line stay. All columns are returned, the text
+    without what repeats, and ``lines_removed``, the lines and sentences removed. Null and empty texts and
     rows without an id stay as they are; a text of which nothing is left is
     empty. Rows that repeat both id and text are treated alike.
     """
@@ -150,9 +170,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = firsts.join(near, "first", "left").select("hash", "words", "first", F.coalesce("near", F.lit(False)).alias("near"))
     gone = keep(
         lines.join(classes, ["hash", "words"]).where(F.col("near") | (F.struct("id", "line", "text_hash") != F.col("first")))
-        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_gone")),
+        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("place").alias("_gone")),
         "repeated-lines")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, k: ~F.array_contains("_gone", k)), "\n")
+    gone_at = lambda line, part: F.array_contains("_gone", F.shiftleft(line.cast("long"), 32) + part)
+    cut = lambda text, line: F.array_join(F.filter(F.split(text, SENTENCE_END), lambda _, part: ~gone_at(line, part + 1)), "")
+    # A line of which all sentences go is marked by a null.
+    shorter = lambda text, line: F.when(~gone_at(line, F.lit(0)), F.when((F.trim(text) == "") | (F.trim(cut(text, line)) != ""), cut(text, line)))
+    left = F.array_join(F.filter(F.transform(F.split(text_col, "\n"), shorter), F.isnotnull), "\n")
     return (
         docs.join(sent_if_small(gone), (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
         .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))

@@ -107,6 +107,14 @@ def test_lines_one_word_apart_go_and_others_stay(spark, none):
     assert repeated_lines.drop_repeated_lines(none).count() == 0
 
 
+def test_repeated_sentences_go_from_different_lines(spark):
+    said = [" ".join(WORDS[k : k + 11]) + "." for k in (0, 11, 22)]
+    near = said[1].replace("w15", "other")
+    rows = [(1, f"First. {said[0]} {said[1]} é one two."), (2, f"Zwei é! {said[0]} {near} {said[2]} End.\nnext"), (3, f"{said[1]} {said[0]} \nnew"), (4, said[2] + " End")]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"Zwei é! {said[2]} End.\nnext", 2), 3: ("new", 2), 4: ("", 1)}
+
+
 def test_short_lines_go_only_as_exact_repeats(spark):
     docs = spark.createDataFrame([(1, "all rights reserved\n\nsee page 4"), (2, "see page 5\n\nall rights reserved\nnew")], "doc_id long, text string")
     found = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.drop_repeated_lines(docs).collect()}
