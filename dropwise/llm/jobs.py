@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dropwise.llm import benchmark_leaks, near_duplicates, near_vectors, packing, personal_data, repeated_lines
+from dropwise.llm import benchmark_leaks, exact_duplicates, lexical_search, near_duplicates, near_vectors, packing, personal_data, repeated_lines
 from dropwise.llm import sharding, token_files, toxicity, web_archive
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
@@ -96,3 +96,13 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly parallel vectors that each embedding belongs to."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def exact_duplicate_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that every document belongs to; the latest id stays."""
+    return exact_duplicates.exact_duplicates(_table(spark, folder, "documents"), largest=True)
+
+
+def benchmark_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents nearest to each benchmark item by its words."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -52,15 +52,18 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, byte
         first = last
 
 
-def find_words(data: bytes, offsets: np.ndarray, marks_apart: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_words(
+    data: bytes, offsets: np.ndarray, marks_apart: bool = False, between: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the number of words before each row's end (first entry 0).
 
     ``marks_apart`` also cuts between an ASCII letter and a ``.,;:!?`` next to it.
+    ``between`` tells for each of the 256 bytes whether it stands between words.
     """
     raw = np.frombuffer(data, dtype=np.uint8)
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = SPACE[raw]
+    space = between[raw]
     cut = np.ones(len(raw) + 1, dtype=bool)
     np.logical_or(space[:-1], space[1:], out=cut[1:-1])
     if marks_apart:
