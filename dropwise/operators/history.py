@@ -5,8 +5,11 @@ The history keeps every state of every key as a row with ``valid_from`` and
 slowly changing dimension does. A loads table lists each version with its
 load time and operation, and whether the version can still be read.
 
-Open rows and closed rows live in separate partitions (``state``), so
-recording a version rewrites only the open rows and appends what it closes.
+Open rows lie in a table partitioned like the one they describe, closed rows in
+one partitioned by the version that closed them. Recording a version rewrites
+only the partitions it changes and adds one of closed rows; expiry drops
+partitions. A version counts once its load is listed: what a run that stopped
+early wrote is taken back by the next one.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.operators import changes
-from dropwise.session import as_utc, conf, new_folder
+from dropwise.session import as_utc
+from dropwise.sources import tables
 
 LOADS_SCHEMA = "version int, loaded_at timestamp, operation string, readable boolean"
 VALIDITY = ("valid_from", "valid_to")
@@ -31,108 +35,117 @@ def history_bootstrap(df: DataFrame, version: int = 0) -> DataFrame:
         "valid_to", F.lit(None).cast("int"))
 
 
-def history_changes(open_rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int,
-                    compare: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Compare the open rows with a new snapshot.
+def history_changes(open_rows: DataFrame, snapshot: DataFrame, keys: Sequence[str], version: int) -> DataFrame:
+    """The history rows that a new snapshot leaves of the open rows.
 
-    Returns ``(still_open, closed)``: the open rows after the version (kept
-    unchanged rows plus new states) and the rows this version closes.
-    Columns compare NULL-safely; a key whose row is unchanged keeps its row.
+    A key whose row is unchanged keeps it. A row that changed or is gone is
+    closed by ``version``, and new states open with it. Columns compare NULL-safely.
     """
-    data_cols = [c for c in snapshot.columns]
-    compare = list(compare) if compare is not None else [c for c in data_cols if c not in keys]
-    o = open_rows.select(*data_cols, "valid_from", F.lit(True).alias("_o")).alias("o")
-    s = snapshot.select(*data_cols, F.lit(True).alias("_s")).alias("s")
-    on = reduce(lambda a, b: a & b, [F.col(f"o.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
-    j = o.join(s, on, "full_outer")
-    same = reduce(lambda a, b: a & b, [F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}")) for c in compare], F.lit(True))
-    in_o, in_s = F.col("o._o").isNotNull(), F.col("s._s").isNotNull()
-    j = j.withColumn("_kind", F.when(in_o & in_s & same, "keep").when(in_o & in_s, "change")
-                     .when(in_o, "gone").otherwise("new"))
-    old = [F.col(f"o.{c}").alias(c) for c in data_cols]
-    new = [F.col(f"s.{c}").alias(c) for c in data_cols]
-    kept = j.filter(F.col("_kind") == "keep").select(*old, F.col("o.valid_from").alias("valid_from"),
-                                                     F.lit(None).cast("int").alias("valid_to"))
-    opened = j.filter(F.col("_kind").isin("change", "new")).select(
-        *new, F.lit(version).cast("int").alias("valid_from"), F.lit(None).cast("int").alias("valid_to"))
-    closed = j.filter(F.col("_kind").isin("change", "gone")).select(
-        *old, F.col("o.valid_from").alias("valid_from"), F.lit(version).cast("int").alias("valid_to"))
-    return kept.unionByName(opened), closed
+    columns = snapshot.columns
+    o = open_rows.select(*columns, "valid_from", F.lit(True).alias("_o")).alias("o")
+    s = snapshot.select(*columns, F.lit(True).alias("_s")).alias("s")
+    equal = lambda names: reduce(lambda a, b: a & b, [F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}")) for c in names], F.lit(True))
+    old, new = F.col("_o").isNotNull(), F.col("_s").isNotNull()
+    same = old & new & equal([c for c in columns if c not in keys])
+    state = lambda side, valid_from, valid_to: F.struct(
+        *[F.col(f"{side}.{c}").alias(c) for c in columns], valid_from.cast("int").alias("valid_from"), valid_to.cast("int").alias("valid_to"))
+    this, none, since = F.lit(version), F.lit(None), F.col("o.valid_from")
+    states = F.array(
+        F.when(old, state("o", since, F.when(~same, this))),
+        F.when(new & ~same, state("s", this, none)))
+    return o.join(s, equal(keys), "full_outer").select(F.explode(F.array_compact(states)).alias("_row")).select("_row.*")
 
 
 def as_of_version(history: DataFrame, version: int) -> DataFrame:
     """The rows valid at ``version``, without the validity columns."""
     v = F.lit(version)
     rows = history.filter((F.col("valid_from") <= v) & (F.col("valid_to").isNull() | (F.col("valid_to") > v)))
-    return rows.drop(*VALIDITY, "state")
+    return rows.drop(*VALIDITY)
 
 
 class RowHistory:
-    """A history table and its loads table stored under one folder."""
+    """The history of one table, stored in three tables whose names begin with ``name``."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, name: str, keys: Sequence[str], partition_by: str):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.keys = list(keys)
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.root}/history"
-
-    @property
-    def loads_path(self) -> str:
-        return f"{self.root}/loads"
-
-    def history(self) -> DataFrame:
-        return self.spark.read.parquet(self.history_path)
+        self.partition_by = partition_by
+        self.open_table, self.closed_table, self.loads_table = (f"{name}_{part}" for part in ("open", "closed", "loads"))
 
     def loads(self) -> DataFrame:
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
+        return self.spark.table(self.loads_table)
 
     def _versions(self) -> list[tuple]:
         # one small row per version; collected times are in the machine's own zone
         return sorted((v, t.astimezone(_dt.timezone.utc), op, ok) for v, t, op, ok in self.loads().collect())
 
-    def _add_load(self, version: int, loaded_at: _dt.datetime, operation: str) -> None:
-        row = self.spark.createDataFrame([(version, as_utc(loaded_at), operation, True)], LOADS_SCHEMA)
-        row.write.mode("append").parquet(self.loads_path)
-
-    def _write_state(self, df: DataFrame, state: str, mode: str) -> None:
-        out = df.withColumn("state", F.lit(state))
-        with conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            out.write.mode(mode).partitionBy("state").parquet(self.history_path)
+    def last_version(self) -> int:
+        return max(v[0] for v in self._versions())
 
-    def _keep_only(self, state: str) -> None:
-        """Clear the other state's rows, which a dynamic overwrite without rows would leave."""
-        path = new_folder(self.spark, "staging/history")
-        self.history().filter(F.col("state") == state).drop("state").write.parquet(path)
-        self.spark.read.parquet(path).withColumn("state", F.lit(state)).write.mode(
-            "overwrite").partitionBy("state").parquet(self.history_path)
+    def history(self) -> DataFrame:
+        """All states up to the last listed version."""
+        last = self.last_version()
+        rows, closed = self.spark.table(self.open_table), self.spark.table(self.closed_table)
+        current = rows.filter(F.col("valid_from") <= last).withColumn("valid_to", F.lit(None).cast("int"))
+        early = closed.filter(F.col("valid_to") > last)
+        if not early.isEmpty():  # closed by a run that stopped early, which may have left the open row, too
+            reopened = early.filter(F.col("valid_from") <= last).withColumn("valid_to", F.lit(None).cast("int"))
+            current = current.unionByName(reopened).dropDuplicates(self.keys)
+        return current.unionByName(closed.filter(F.col("valid_to") <= last))
 
     def bootstrap(self, df: DataFrame, loaded_at: _dt.datetime, operation: str = "WRITE") -> None:
         """Adopt an existing table as version 0."""
-        self._write_state(history_bootstrap(df), "open", "errorifexists")
-        self._add_load(0, loaded_at, operation)
-
-    def last_version(self) -> int:
-        return max(v[0] for v in self._versions())
-
-    def record(self, snapshot: DataFrame, loaded_at: _dt.datetime, operation: str) -> int:
-        """Record a new snapshot of the table as the next version."""
+        first = history_bootstrap(df)
+        tables.save_table(first.drop("valid_to"), self.open_table, [self.partition_by])
+        tables.save_table(first.limit(0), self.closed_table, ["valid_to"])
+        tables.save_table(self._load_rows([(0, as_utc(loaded_at), operation, True)]), self.loads_table)
+
+    def _load_rows(self, rows: list[tuple]) -> DataFrame:
+        return self.spark.createDataFrame(rows, LOADS_SCHEMA)
+
+    def _replace_open(self, staged: DataFrame, partitions: DataFrame) -> None:
+        """Give these partitions of the open table the staged open rows that lie in them."""
+        rows = tables.touched_partitions(staged.filter("valid_to is null").drop("valid_to"), partitions, [self.partition_by])
+        emptied = set(tables.partition_values(partitions, self.partition_by)) - set(tables.partition_values(rows, self.partition_by))
+        tables.overwrite_partitions(rows, self.open_table, [self.partition_by])
+        tables.drop_partitions(self.spark, self.open_table, self.partition_by, sorted(emptied, key=lambda v: (v is None, v or 0)))
+
+    def _take_back(self) -> None:
+        """Undo what a run wrote that stopped before its version was listed."""
+        last = self.last_version()
+        early = [self.spark.table(t).filter(F.col(c) > last) for t, c in ((self.open_table, "valid_from"), (self.closed_table, "valid_to"))]
+        partitions = tables.stage(early[0].select(self.partition_by).union(early[1].select(self.partition_by)).distinct(), "history")
+        if partitions.isEmpty():
+            return
+        closers = tables.partition_values(early[1], "valid_to")
+        self._replace_open(tables.stage(tables.touched_partitions(self.history(), partitions, [self.partition_by]), "history"), partitions)
+        tables.drop_partitions(self.spark, self.closed_table, "valid_to", closers)
+
+    def record(self, snapshot: DataFrame, loaded_at: _dt.datetime, operation: str, partitions: DataFrame | None = None) -> int:
+        """Record a new snapshot of the table as the next version.
+
+        With ``partitions`` the snapshot covers only those, and only they are read.
+        """
+        self._take_back()
         version = self.last_version() + 1
-        current = self.history().filter(F.col("state") == "open").drop("state")
-        still_open, closed = history_changes(current, snapshot, self.keys, version)
-        staged_path = new_folder(self.spark, "staging/history")
-        still_open.write.parquet(staged_path)
-        self._write_state(closed, "closed", "append")
-        staged = self.spark.read.parquet(staged_path)
-        if staged.limit(1).count() > 0:
-            self._write_state(staged, "open", "overwrite")
-        else:
-            self._keep_only("closed")
-        self._add_load(version, loaded_at, operation)
+        current = self.spark.table(self.open_table)
+        if partitions is not None:
+            current = tables.touched_partitions(current, partitions, [self.partition_by])
+        staged = tables.stage(history_changes(current, snapshot, self.keys, version), "history")
+        changed = staged.filter((F.col("valid_from") == version) | F.col("valid_to").isNotNull()).select(self.partition_by).distinct()
+        tables.overwrite_partitions(staged.filter("valid_to is not null"), self.closed_table, ["valid_to"])
+        self._replace_open(staged, changed)
+        tables.append_rows(self._load_rows([(version, as_utc(loaded_at), operation, True)]), self.loads_table)
         return version
 
+    def upsert(self, batch: DataFrame, loaded_at: _dt.datetime, operation: str = "MERGE") -> int:
+        """Record rows that replace those with their keys and leave all others, as the next version."""
+        self._take_back()
+        batch = tables.stage(batch, "history")
+        partitions = batch.select(self.partition_by).distinct()
+        current = tables.touched_partitions(self.spark.table(self.open_table).drop("valid_from"), partitions, [self.partition_by])
+        return self.record(changes.merge_upsert(current, batch, self.keys), loaded_at, operation, partitions)
+
     def _check_readable(self, version: int) -> None:
         versions = {v[0]: v for v in self._versions()}
         if version not in versions:
@@ -182,17 +195,9 @@ class RowHistory:
         """
         horizon = as_utc(now) - _dt.timedelta(hours=retention_hours)
         versions = self._versions()
-        expired_closers = [v[0] for v in versions if v[1] < horizon]
-        closed = self.history().filter(F.col("state") == "closed").drop("state")
-        keep = closed.filter(~F.col("valid_to").isin(expired_closers)) if expired_closers else closed
-        staged_path = new_folder(self.spark, "staging/history")
-        keep.write.parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        if staged.isEmpty():
-            self._keep_only("open")
-        else:
-            self._write_state(staged, "closed", "overwrite")
-        unreadable_below = max(expired_closers) if expired_closers else None
-        rows = [(v, t, op, ok and (unreadable_below is None or v >= unreadable_below)) for v, t, op, ok in versions]
-        self.spark.createDataFrame(rows, LOADS_SCHEMA).write.mode("overwrite").parquet(self.loads_path)
-        return self.history().drop("state")
+        expired = [v[0] for v in versions if v[1] < horizon]
+        if expired:
+            rows = [(v, t, op, ok and v >= max(expired)) for v, t, op, ok in versions]
+            tables.save_table(self._load_rows(rows), self.loads_table)
+            tables.drop_partitions(self.spark, self.closed_table, "valid_to", expired)
+        return self.history()

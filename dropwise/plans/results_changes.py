@@ -150,13 +150,10 @@ def results_history(spark: SparkSession, sf_dir: str) -> RowHistory:
     """The history of processed results: one version per drop, oldest first."""
     prepare_session(spark)
     source = StackedTables(spark, sf_dir)
-    hist = RowHistory(spark, new_folder(spark, "history/results"), RESULT_KEYS)
+    hist = RowHistory(spark, new_warehouse(spark, "history").table("results"), RESULT_KEYS, "race_id")
     for i, d in enumerate(source.drop_dates()):
-        snapshot = rebuild_processed(source, "results", DATA_SOURCE, upto=d).drop("ingestion_date")
-        if i == 0:
-            hist.bootstrap(snapshot, _midnight(d), "WRITE")
-        else:
-            hist.record(snapshot, _midnight(d), "MERGE")
+        batch = prepare(source.read("results", d), "results", DATA_SOURCE, d, utc_now()).drop("ingestion_date")
+        (hist.upsert if i else hist.bootstrap)(batch, _midnight(d))
     return hist
 
 

@@ -148,14 +148,17 @@ def touched_partitions(target: DataFrame, batch: DataFrame, partition_by: Sequen
     """The target rows in the partitions that ``batch`` holds rows for.
 
     A plain equi semi join on the partition columns lets dynamic partition
-    pruning restrict the target scan to those folders; rows of the NULL
-    partition are always included, since NULL never equals NULL in a join.
+    pruning restrict the target scan to those folders. NULL never equals NULL
+    in a join, so rows of NULL partitions are matched apart, and only if the
+    batch has such rows. The batch is read for that: stage a costly one first.
     """
     cols = list(partition_by)
-    values = batch.select(*cols).distinct()
-    hit = target.join(values, cols, "left_semi")
+    hit = target.join(batch.select(*cols).distinct(), cols, "left_semi")
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return hit.unionByName(target.filter(any_null))
+    unknown = batch.filter(any_null).select(*cols)
+    if unknown.isEmpty():
+        return hit
+    return hit.unionByName(changes.semi_join_keys(target.filter(any_null), unknown, cols))
 
 
 def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by: Sequence[str],
@@ -174,8 +177,8 @@ def upsert_table(batch: DataFrame, name: str, keys: Sequence[str], partition_by:
         save_table(batch, name, partition_by, cluster=cluster)
         return
     target = spark.table(name)
-    touched = touched_partitions(target, batch, partition_by)
-    merged = changes.merge_upsert(touched, batch.select(*target.columns), keys)
+    batch = stage(batch.select(*target.columns), name.replace(".", "_"))
+    merged = changes.merge_upsert(touched_partitions(target, batch, partition_by), batch, keys)
     overwrite_partitions(stage(merged, name.replace(".", "_")), name, partition_by)
 
 

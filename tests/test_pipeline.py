@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from dropwise.operators.history import RowHistory
 from dropwise.plans import racing_jobs
 from dropwise.plans.racing_ingest import rebuild_processed
 from dropwise.plans.results_changes import results_history
+from dropwise.sources import tables
 from dropwise.sources.feeds import StackedTables
 from conftest import rows
 
@@ -69,22 +72,64 @@ def test_standings_refresh_matches_full_recompute_for_touched_seasons(spark, sma
     assert stored.filter(F.col("rank") < 1).count() == 0
 
 
-def test_history_records_a_table_emptied_by_a_delete(spark):
-    import tempfile
+def _small_history(spark, first):
+    hist = RowHistory(spark, racing_jobs.new_warehouse(spark, "history-test").table("t"), ["k", "p"], "p")
+    hist.bootstrap(first, dt.datetime(2021, 1, 1))
+    return hist
 
-    from dropwise.operators.history import RowHistory
 
-    hist = RowHistory(spark, tempfile.mkdtemp(prefix="hist-"), ["k"])
-    v0 = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    hist.bootstrap(v0, dt.datetime(2021, 1, 1))
+def test_history_records_a_table_emptied_by_a_delete(spark):
+    v0 = spark.createDataFrame([(1, 7, "a"), (2, None, "b")], "k int, p int, v string")
+    hist = _small_history(spark, v0)
     hist.record(v0.filter("k = 1"), dt.datetime(2021, 1, 2), "DELETE")
     hist.record(v0.limit(0), dt.datetime(2021, 1, 3), "DELETE")
     assert hist.as_of_version(2).count() == 0
-    assert rows(hist.as_of_version(1)) == [(1, "a")]
-    assert rows(hist.as_of_version(0)) == [(1, "a"), (2, "b")]
+    columns = ["k", "p", "v"]
+    assert rows(hist.as_of_version(1).select(columns)) == [(1, 7, "a")]
+    assert rows(hist.as_of_version(0).select(columns)) == [(1, 7, "a"), (2, None, "b")]
     assert {r["version"]: r["rows_removed"] for r in hist.summary().collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def _files(spark, table):
+    """The data files of each partition of a table."""
+    found = {}
+    for r in spark.table(table).select("p", F.input_file_name().alias("file")).distinct().collect():
+        found.setdefault(r.p, set()).add(r.file)
+    return found
+
+
+def test_history_rewrites_only_partitions_that_change(spark):
+    hist = _small_history(spark, spark.createDataFrame([(k, k % 5 or None, "a") for k in range(20)], "k int, p int, v string"))
+    before = _files(spark, hist.open_table)
+    batch = spark.createDataFrame([(1, 1, "b"), (2, 2, "a"), (40, 4, "a")], "k int, p int, v string")
+    hist.upsert(batch, dt.datetime(2021, 1, 2))
+    after = _files(spark, hist.open_table)
+    assert {p for p in before if before[p] != after[p]} == {1, 4}
+    assert rows(hist.history().filter("valid_to = 1 or valid_from = 1").select("k", "p", "v", "valid_from", "valid_to")) == [
+        (1, 1, "a", 0, 1), (1, 1, "b", 1, None), (40, 4, "a", 1, None)]
+
+
+def test_history_takes_back_a_version_that_stopped_early(spark, monkeypatch):
+    hist = _small_history(spark, spark.createDataFrame([(1, 1, "a"), (2, 2, "a"), (3, None, "a")], "k int, p int, v string"))
+    change = lambda *r: spark.createDataFrame(r, "k int, p int, v string")
+    for stop_at in ("overwrite_partitions", "drop_partitions", "append_rows"):
+        before = rows(hist.history().select("k", "p", "v", "valid_from", "valid_to"))
+
+        def stops(df, name, *args, step=getattr(tables, stop_at)):
+            if "closed" in str(name):
+                return step(df, name, *args)
+            raise OSError("connection lost")
+
+        with monkeypatch.context() as m:
+            m.setattr(tables, stop_at, stops)
+            with pytest.raises(OSError):
+                hist.upsert(change((1, 1, "lost"), (3, None, "lost"), (9, 9, "lost")), dt.datetime(2021, 1, 2))
+        assert rows(hist.history().select("k", "p", "v", "valid_from", "valid_to")) == before
+    hist.upsert(change((2, 2, "b")), dt.datetime(2021, 1, 2))
+    assert rows(hist.history().select("k", "p", "v", "valid_from", "valid_to")) == [
+        (1, 1, "a", 0, None), (2, 2, "a", 0, 1), (2, 2, "b", 1, None), (3, None, "a", 0, None)]
+
+
 def test_replay_resumes_after_a_drop_stopped_part_way(spark, small):
     source = StackedTables(spark, small)
     drops = source.drop_dates()
