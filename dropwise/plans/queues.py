@@ -46,10 +46,12 @@ DESK_KEYS = ("area_code", "group_name", "desk_number")
 
 # -- reading and typing ----------------------------------------------------------
 
-def read_ticket_exports(spark: SparkSession, paths: Sequence[str], sep: str = ";") -> DataFrame:
+def read_ticket_exports(spark: SparkSession, paths: Sequence[str], sep: str = ";", multi_line: bool = False) -> DataFrame:
     """Stack semicolon-separated exports with headers, every column as text.
 
-    One multi-path read; repeated rows stay. Blanks are kept as exported.
+    One multi-path read; repeated rows stay. Blanks are kept as exported. With
+    ``multi_line`` a quoted text may hold line breaks; each file is then read by
+    one task, so it is off by default.
     """
     return (
         spark.read.schema(TICKET_TEXT_SCHEMA)
@@ -58,6 +60,7 @@ def read_ticket_exports(spark: SparkSession, paths: Sequence[str], sep: str = ";
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
+        .option("multiLine", multi_line)
         .csv(list(paths))
     )
 
@@ -92,10 +95,10 @@ def typed_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return type_tickets(raw_tickets(spark, sf_dir))
 
 
-def load_tickets_from_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def load_tickets_from_exports(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read the stacked exports as text, then type them."""
     prepare_session(spark)
-    return type_tickets(read_ticket_exports(spark, paths))
+    return type_tickets(read_ticket_exports(spark, paths, multi_line=multi_line))
 
 
 def distinct_tickets_job(spark, sf_dir):

@@ -9,6 +9,8 @@ a few long-career drivers hold a large share of all results.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ def _source(spark: SparkSession, sf_dir: str) -> StackedTables:
     return StackedTables(spark, sf_dir)
 
 
-def _processed(spark: SparkSession, sf_dir: str, *names: str) -> list[DataFrame]:
+def _processed(spark: SparkSession, sf_dir: str, *names: str, columns: Sequence[str] | None = None) -> list[DataFrame]:
+    """Processed tables; ``columns`` names those that are used of the facts, besides their keys."""
     src = _source(spark, sf_dir)
-    return [rebuild_processed(src, n) for n in names]
+    return [rebuild_processed(src, n, columns=columns) for n in names]
 
 
 def orphan_results(results: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -49,11 +52,11 @@ def orphan_results(results: DataFrame, races: DataFrame, drivers: DataFrame, con
 
 
 def orphan_results_job(spark, sf_dir):
-    return orphan_results(*_processed(spark, sf_dir, "results", "races", "drivers", "constructors"))
+    return orphan_results(*_processed(spark, sf_dir, "results", "races", "drivers", "constructors", columns=("driver_id", "constructor_id")))
 
 
 def driver_result_counts_job(spark, sf_dir):
-    drivers, results = _processed(spark, sf_dir, "drivers", "results")
+    drivers, results = _processed(spark, sf_dir, "drivers", "results", columns=("driver_id", "points"))
     per_driver = results.groupBy("driver_id").agg(
         F.count(F.lit(1)).alias("result_count"),
         F.sum(F.col("points").cast("double")).alias("total_points"),
@@ -65,7 +68,7 @@ def driver_result_counts_job(spark, sf_dir):
 
 
 def races_with_winners_job(spark, sf_dir):
-    races, results = _processed(spark, sf_dir, "races", "results")
+    races, results = _processed(spark, sf_dir, "races", "results", columns=("driver_id", "position", "points"))
     winners = results.filter(F.col("position") == 1).select(
         "race_id", F.col("driver_id").alias("winner_driver_id"), F.col("points").alias("winner_points"))
     # every race is kept: the winners are right-joined to the races
@@ -74,7 +77,7 @@ def races_with_winners_job(spark, sf_dir):
 
 
 def grid_vs_qualifying_job(spark, sf_dir):
-    qualifying, results = _processed(spark, sf_dir, "qualifying", "results")
+    qualifying, results = _processed(spark, sf_dir, "qualifying", "results", columns=("driver_id", "grid", "position"))
     q = qualifying.select("race_id", "driver_id", F.col("position").alias("qualifying_position"))
     r = results.select("race_id", "driver_id", "grid", "position")
     both = q.join(r, ["race_id", "driver_id"], "full_outer")
@@ -87,31 +90,11 @@ def grid_vs_qualifying_job(spark, sf_dir):
 
 
 def scoring_drivers_job(spark, sf_dir):
-    drivers, results = _processed(spark, sf_dir, "drivers", "results")
+    drivers, results = _processed(spark, sf_dir, "drivers", "results", columns=("driver_id", "points"))
     scored = results.filter(F.col("points") > 0).select("driver_id")
     return drivers.join(scored, "driver_id", "left_semi").select("driver_id", "name", "nationality")
 
 
-def circuit_team_matrix_job(spark, sf_dir):
-    """Every circuit and team pair with its number of results, zero included.
-
-    Circuits and constructors are fixed-size dimensions; the constructor ids
-    travel as one array through a scalar subquery and are exploded per circuit.
-    """
-    circuits, constructors, races, results = _processed(
-        spark, sf_dir, "circuits", "constructors", "races", "results")
-    ids = constructors.select(F.collect_list("constructor_id")).scalar()
-    grid = circuits.select("circuit_id", F.explode(ids).alias("constructor_id"))
-    counts = (
-        results.select("race_id", "constructor_id")
-        .join(races.select("race_id", "circuit_id"), "race_id")
-        .groupBy("circuit_id", "constructor_id")
-        .agg(F.count(F.lit(1)).alias("result_count"))
-    )
-    return grid.join(counts, ["circuit_id", "constructor_id"], "left").select(
-        "circuit_id", "constructor_id", F.coalesce("result_count", F.lit(0)).cast("long").alias("result_count"))
-
-
 def driver_season_comparison(race_results: DataFrame, year_a: int, year_b: int) -> DataFrame:
     """Points and race counts of each driver in two seasons, side by side."""
     year = F.col("race_year")
@@ -166,7 +149,7 @@ def lap_time_consistency_job(spark, sf_dir):
 
 
 def podium_or_fastest_finishes_job(spark, sf_dir):
-    (results,) = _processed(spark, sf_dir, "results")
+    (results,) = _processed(spark, sf_dir, "results", columns=("driver_id", "position", "rank", "points"))
     pos = F.col("position")
     cond = pos.between(1, 3) | ((F.col("rank") == 1) & (pos <= 10))
     return results.filter(cond).select("result_id", "race_id", "driver_id", "position", "rank", "points")
@@ -193,7 +176,7 @@ def race_calendar_job(spark, sf_dir):
 
 
 def results_totals_job(spark, sf_dir):
-    (results,) = _processed(spark, sf_dir, "results")
+    (results,) = _processed(spark, sf_dir, "results", columns=("driver_id", "points", "position"))
     pts = F.col("points").cast("double")
     return results.agg(
         F.count(F.lit(1)).alias("result_rows"),
@@ -258,7 +241,7 @@ def driver_debuts_job(spark, sf_dir):
     A minimum over a struct is a partial aggregate, so a driver with a very
     long career does not land in a single task as a window would.
     """
-    results, races = _processed(spark, sf_dir, "results", "races")
+    results, races = _processed(spark, sf_dir, "results", "races", columns=("driver_id", "constructor_id"))
     joined = results.select("driver_id", "race_id", "constructor_id").join(
         races.select("race_id", "race_year", "round"), "race_id")
     first = joined.groupBy("driver_id").agg(
@@ -338,23 +321,18 @@ def season_distinct_counts(rows: DataFrame, rsd: float = 0.01, exact_below: int
         F.approx_count_distinct("driver_id", rsd).alias("_drivers"),
         F.approx_count_distinct("constructor_id", rsd).alias("_teams"),
     )
-    margin = int(exact_below * 1.5)
-    small_years = approx.filter((F.col("_drivers") < margin) | (F.col("_teams") < margin)).select("race_year")
-    exact = rows.join(small_years, "race_year", "left_semi").groupBy("race_year").agg(
-        F.count_distinct("driver_id").alias("_d_exact"), F.count_distinct("constructor_id").alias("_t_exact"))
-    out = approx.join(exact, "race_year", "left")
-    return out.select(
-        "race_year", "results_exact",
-        F.when(F.col("_d_exact").isNotNull() & (F.col("_d_exact") < margin), F.col("_d_exact"))
-        .otherwise(F.col("_drivers")).alias("drivers"),
-        F.when(F.col("_t_exact").isNotNull() & (F.col("_t_exact") < margin), F.col("_t_exact"))
-        .otherwise(F.col("_teams")).alias("teams"),
-    )
+    out = approx
+    for estimate, column in (("_drivers", "driver_id"), ("_teams", "constructor_id")):
+        few = approx.filter(F.col(estimate) < int(exact_below * 1.5)).select("race_year")
+        exact = rows.select("race_year", column).join(few, "race_year", "left_semi").groupBy("race_year").agg(
+            F.count_distinct(column).alias(f"{estimate}_exact"))
+        out = out.join(exact, "race_year", "left").withColumn(estimate, F.coalesce(f"{estimate}_exact", estimate))
+    return out.select("race_year", "results_exact", F.col("_drivers").alias("drivers"), F.col("_teams").alias("teams"))
 
 
 def approx_season_drivers_job(spark, sf_dir, rsd: float = 0.01, exact_below: int = 100):
     """Approximate distinct drivers and teams per season of races that have results."""
-    results, races = _processed(spark, sf_dir, "results", "races")
+    results, races = _processed(spark, sf_dir, "results", "races", columns=("driver_id", "constructor_id"))
     rows = results.select("driver_id", "constructor_id", "race_id").join(
         races.select("race_id", "race_year"), "race_id")
     return season_distinct_counts(rows, rsd, exact_below)
@@ -369,7 +347,7 @@ def audit_duplicate_results_job(spark, sf_dir):
         .filter(F.col("row_count") > 1)
         .select(F.lit("raw").alias("scope"), "file_date", "race_id", "driver_id", "row_count")
     )
-    processed = rebuild_processed(src, "results")
+    processed = rebuild_processed(src, "results", columns=("driver_id",))
     proc_dups = (
         processed.groupBy("race_id", "driver_id").agg(F.count(F.lit(1)).alias("row_count"))
         .filter(F.col("row_count") > 1)
@@ -380,13 +358,10 @@ def audit_duplicate_results_job(spark, sf_dir):
 
 
 def audit_partition_counts_job(spark, sf_dir):
-    (results,) = _processed(spark, sf_dir, "results")
+    (results,) = _processed(spark, sf_dir, "results", columns=())
     return results.groupBy("race_id", "file_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-
-
-
 def race_name_variants_job(spark, sf_dir):
     """Race names written in more than one way that agree once upper-cased.
 

@@ -14,9 +14,12 @@ tests check it against the stored, incremental load.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.functions.timefmt import timestamp_from_date_and_time
@@ -115,12 +118,14 @@ def _derived(kind: str) -> Column:
 
 
 def prepare(raw: DataFrame, feed: str, data_source: str, file_date: str | Column, now: _dt.datetime | Column,
-            unique_keys: bool = True) -> DataFrame:
+            unique_keys: bool = True, latest: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
     """Rename, stamp lineage and dedupe one drop of one feed.
 
     ``file_date`` and ``now`` may be columns, so that many drops are prepared
     in one pass (see :func:`rebuild_processed`). With ``unique_keys`` each
-    drop keeps one row per table key, as an upsert needs.
+    drop keeps one row per table key, as an upsert needs; with ``latest`` only
+    the row of the last drop stays. ``columns`` names the fact columns wanted:
+    only these and the keys are read and compared.
     """
     spec = PROCESSING[feed]
     stamp = {
@@ -141,38 +146,47 @@ def prepare(raw: DataFrame, feed: str, data_source: str, file_date: str | Column
         df = raw.select(*cols[:-1], *lineage, cols[-1])
     else:
         df = raw.select(*cols, *lineage)
-    if spec.is_fact:
-        # Every dedupe key holds the partition column, so one shuffle on it
-        # serves all the windows below and the latest-drop window after them.
-        df = df.repartition(*spec.partition_by)
-        if spec.dedupe_first:
-            group, order = spec.dedupe_first
-            rest = [c for c in df.columns if c not in (*group, *order, "file_date")]
-            df = changes.keep_first(df, [*group, "file_date"], [F.col(c).asc_nulls_first() for c in (*order, *rest)])
-        if unique_keys:
-            df = changes.keep_one_per_key(df, [*spec.keys, "file_date"])
-    return df
-
-
-def rebuild_processed(source: StackedTables, feed: str, data_source: str = "", upto: str | None = None) -> DataFrame:
+    if not spec.is_fact:
+        return df
+    if columns is not None:
+        needed = {*columns, *spec.keys, "file_date", *(c for part in spec.dedupe_first or () for c in part)}
+        df = df.select(*[c for c in df.columns if c in needed])
+    # Every dedupe key holds the partition column, so one shuffle on it serves
+    # all the windows. Rows without it may be many: they are dealt by whole keys.
+    known = reduce(and_, [F.col(c).isNotNull() for c in spec.partition_by])
+    return _unique(df.filter(known).repartition(*spec.partition_by), spec, unique_keys, latest).unionByName(
+        _unique(df.filter(~known), spec, unique_keys, latest))
+
+
+def _unique(df: DataFrame, spec: Processing, unique_keys: bool, latest: bool) -> DataFrame:
+    """One row per dedupe group and key of each drop, or of the last drop."""
+    if spec.dedupe_first:
+        group, order = spec.dedupe_first
+        rest = [c for c in df.columns if c not in (*group, *order, "file_date")]
+        df = changes.keep_first(df, [*group, "file_date"], [F.col(c).asc_nulls_first() for c in (*order, *rest)])
+    if latest:
+        rest = [c for c in df.columns if c not in (*spec.keys, "file_date")]
+        return changes.keep_first(df, list(spec.keys), [F.col("file_date").desc(), *[F.col(c).asc_nulls_first() for c in rest]])
+    return changes.keep_one_per_key(df, [*spec.keys, "file_date"]) if unique_keys else df
+
+
+def rebuild_processed(source: StackedTables, feed: str, data_source: str = "", upto: str | None = None,
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """The processed table after every drop up to ``upto``, computed in one plan.
 
     Dimensions are the latest snapshot. For facts, each drop is prepared as
     its load would, and per key the row of the latest drop survives, which
     is what loading the drops one by one with upserts leaves behind.
-    ``ingestion_date`` is NULL: no load ran.
+    ``ingestion_date`` is NULL: no load ran. Reports name the fact ``columns``
+    they use, so that the scan and the dedupe leave out all others.
     """
-    spec = PROCESSING[feed]
     none = F.lit(None).cast("timestamp")
-    if not spec.is_fact:
-        return prepare(source.read_all(feed), feed, data_source, upto or "", none)
     raw = source.read_all(feed)
+    if not PROCESSING[feed].is_fact:
+        return prepare(raw, feed, data_source, upto or "", none)
     if upto is not None:
         raw = raw.filter(F.col("file_date") <= F.lit(upto))
-    df = prepare(raw, feed, data_source, F.col("file_date"), none, unique_keys=False)
-    order = [F.col("file_date").desc()] + [F.col(c).asc_nulls_first() for c in df.columns
-                                           if c not in (*spec.keys, "file_date")]
-    return changes.keep_first(df, list(spec.keys), order)
+    return prepare(raw, feed, data_source, F.col("file_date"), none, latest=True, columns=columns)
 
 
 class RacingWarehouse:

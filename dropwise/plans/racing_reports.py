@@ -30,6 +30,8 @@ TEAM_KEYS = ("team",)
 # Drivers without a name are told apart by their id.
 RACE_RESULTS_KEYS = ("race_id", "driver_name", "unnamed_driver_id")
 CALCULATED_KEYS = ("driver_id", "race_id")
+# The columns of results that race results show or join on.
+RACE_RESULTS_SOURCE = ("race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points", "position")
 
 # Periods of the dominance reports: (label, first year, last year), bounds inclusive.
 DRIVER_PERIODS = (("all", None, None), ("2011-2020", 2011, 2020), ("2001-2010", 2001, 2010))
@@ -107,7 +109,7 @@ def race_results_rebuild(source: StackedTables, now=None) -> DataFrame:
     """
     d = dimensions(source)
     raw = source.read_all("results")
-    batches = prepare(raw, "results", "", F.col("file_date"), F.lit(None).cast("timestamp"))
+    batches = prepare(raw, "results", "", F.col("file_date"), F.lit(None).cast("timestamp"), columns=RACE_RESULTS_SOURCE)
     rows = race_results_rows(batches, d["races"], d["circuits"], d["drivers"], d["constructors"],
                              now if now is not None else F.current_timestamp())
     return latest_race_results(rows)
@@ -117,7 +119,7 @@ def calculated_rebuild(source: StackedTables, now=None) -> DataFrame:
     """Calculated results after every drop's merge: per driver and race, the top-ten finish of the latest drop."""
     d = dimensions(source)
     latest = Window.partitionBy(*CALCULATED_KEYS).orderBy(F.col("file_date").desc(), F.col("result_id").desc())
-    results = rebuild_processed(source, "results").filter(F.col("position").between(1, 10))
+    results = rebuild_processed(source, "results", columns=("constructor_id", "position", "points")).filter(F.col("position").between(1, 10))
     results = results.withColumn("_place", F.row_number().over(latest)).filter("_place = 1").drop("_place")
     return calculated_rows(results, d["drivers"], d["constructors"], d["races"],
                            now if now is not None else F.current_timestamp())
@@ -160,7 +162,7 @@ def merge_calculated(spark: SparkSession, name: str, batch: DataFrame, now: _dt.
     if not tables.table_exists(spark, name):
         tables.save_table(batch, name, ("race_year",))
         return
-    target = spark.table(name)
+    target, batch = spark.table(name), tables.stage(batch, "calculated_batch")
     touched = tables.touched_partitions(target, batch, ["race_year"])
     stamp = F.lit(now).cast("timestamp")
     merged = changes.merge_columns(

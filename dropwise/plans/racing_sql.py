@@ -187,16 +187,6 @@ SELECT driver_id, name, nationality FROM p_drivers d
 WHERE EXISTS (SELECT 1 FROM processed p WHERE p.driverId = d.driver_id AND p.points > 0)
 """
 
-CIRCUIT_TEAM_MATRIX_SQL = "WITH " + PROCESSED_RESULTS_CTES + """,
-counts AS (
-  SELECT ra.circuitId, p.constructorId, count(*) AS n
-  FROM processed p JOIN races ra ON p.raceId = ra.raceId GROUP BY ALL
-)
-SELECT c.circuitId AS circuit_id, k.constructorId AS constructor_id, CAST(coalesce(n.n, 0) AS BIGINT) AS result_count
-FROM circuits c CROSS JOIN constructors k
-LEFT JOIN counts n ON n.circuitId = c.circuitId AND n.constructorId = k.constructorId
-"""
-
 DRIVER_SEASON_COMPARISON_SQL = "WITH " + RACE_RESULTS_CTES + """
 SELECT driver_name,
        CAST(sum(points) FILTER (WHERE race_year = 2019) AS DOUBLE) AS points_a,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from dropwise.operators import changes, rankings
 from dropwise.operators.history import RowHistory
-from dropwise.plans.racing_ingest import PROCESSING, prepare, rebuild_processed
+from dropwise.plans.racing_ingest import PROCESSING, RacingWarehouse, prepare, rebuild_processed
 from dropwise.plans.racing_jobs import DATA_SOURCE, load_feed, new_warehouse
 from dropwise.plans.racing_reports import DRIVER_KEYS, dimensions, latest_race_results, race_results_rebuild, race_results_rows
 from dropwise.session import as_utc, new_folder, utc_now
@@ -91,28 +91,33 @@ def reload_race_partitions_job(spark, sf_dir, races_of: str = "2021-03-28", relo
 
 # -- catalog objects over results ----------------------------------------------------
 
+SEASON_COLUMNS = ("race_id", "driver_name", "team", "points", "position")
+
+
+def publish_views(race_results: DataFrame, wh: RacingWarehouse) -> list[str]:
+    """Store race results and publish them through a session, a global and a stored view of the warehouse.
+
+    Returns the names of the views, which differ from those of other warehouses.
+    """
+    spark, stored = race_results.sparkSession, wh.view("race_results")
+    tables.save_table(race_results, stored, ["race_id"])
+    local, everywhere, kept = f"{wh.presentation}_v", f"{wh.presentation}_gv", wh.view("pv_race_results")
+    spark.table(stored).createOrReplaceTempView(local)
+    spark.table(stored).createOrReplaceGlobalTempView(everywhere)
+    spark.sql(f"CREATE OR REPLACE VIEW {tables.quote(kept)} AS SELECT * FROM {tables.quote(stored)}")
+    return [local, f"global_temp.{everywhere}", kept]
+
+
+def season_from(spark: SparkSession, view: str, season: int) -> DataFrame:
+    """One season's results, read through a view."""
+    return spark.sql(f"SELECT {', '.join(SEASON_COLUMNS)} FROM {tables.quote(view)} WHERE race_year = :season", args={"season": season})
+
+
 def season_results_views_job(spark, sf_dir, season: int = 2020):
-    """Publish race results through a session, a global and a stored view; query one season."""
+    """Publish race results through three views; query one season."""
     prepare_session(spark)
-    wh = new_warehouse(spark, "views")
-    stored = wh.view("race_results")
-    tables.save_table(race_results_rebuild(StackedTables(spark, sf_dir)), stored, ["race_id"])
-    rr = spark.table(stored)
-    rr.createOrReplaceTempView("v_race_results")
-    rr.createOrReplaceGlobalTempView("gv_race_results")
-    spark.sql(f"CREATE OR REPLACE VIEW {tables.quote(wh.view('pv_race_results'))} AS "
-              f"SELECT * FROM {tables.quote(stored)}")
-    cols = "race_id, driver_name, team, points, position"
-    return spark.sql(f"SELECT {cols} FROM v_race_results WHERE race_year = :season", args={"season": season})
-
-
-def season_from_views(spark: SparkSession, wh, season: int) -> list[DataFrame]:
-    """The season read through each of the three views (for checks)."""
-    cols = "race_id, driver_name, team, points, position"
-    return [
-        spark.sql(f"SELECT {cols} FROM {v} WHERE race_year = :season", args={"season": season})
-        for v in ("v_race_results", "global_temp.gv_race_results", tables.quote(wh.view("pv_race_results")))
-    ]
+    views = publish_views(race_results_rebuild(StackedTables(spark, sf_dir)), new_warehouse(spark, "views"))
+    return season_from(spark, views[0], season)
 
 
 def external_results_table_job(spark, sf_dir):
@@ -129,15 +134,19 @@ def external_results_table_job(spark, sf_dir):
     return reg.select("result_id", "race_id", "driver_id", "points", "file_date")
 
 
+def copy_season_twice(race_results: DataFrame, name: str, season: int) -> DataFrame:
+    """A new table made from one season of race results, with the same rows appended by position."""
+    one = race_results.filter(F.col("race_year") == season).select(*SEASON_COLUMNS)
+    tables.create_table_as(race_results.sparkSession, name, one)
+    one.write.insertInto(name)
+    return race_results.sparkSession.table(name)
+
+
 def results_2020_copy_job(spark, sf_dir, season: int = 2020):
-    """A table created from one season of race results, then appended again by position."""
+    """A table created from one season of race results, then appended again."""
     prepare_session(spark)
-    rr = race_results_rebuild(StackedTables(spark, sf_dir))
-    one = rr.filter(F.col("race_year") == season).select("race_id", "driver_name", "team", "points", "position")
-    name = "results_copy_" + new_folder(spark, "copy").rsplit("-", 1)[-1]
-    tables.create_table_as(spark, name, one)
-    one.write.insertInto(name)
-    return spark.table(name)
+    name = new_warehouse(spark, "copy").view("results_copy")
+    return copy_season_twice(race_results_rebuild(StackedTables(spark, sf_dir)), name, season)
 
 
 # -- row history -----------------------------------------------------------------------

@@ -207,9 +207,10 @@ def rewrite_partitions(
     Untouched partitions are neither read nor written.
     """
     target = spark.table(name)
-    touched = touched_partitions(target, touched_rows, [partition_col])
+    partitions = stage(touched_rows.select(partition_col).distinct(), name.replace(".", "_"))
+    touched = touched_partitions(target, partitions, [partition_col])
     staged = stage(change(touched).select(*target.columns), name.replace(".", "_"))
-    before = set(partition_values(touched_rows, partition_col))
+    before = set(partition_values(partitions, partition_col))
     after = set(partition_values(staged, partition_col))
     emptied = sorted(before - after, key=lambda v: (v is None, v or 0))
     drop_partitions(spark, name, partition_col, emptied)

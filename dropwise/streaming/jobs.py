@@ -28,28 +28,23 @@ from dropwise.sources import tables
 from dropwise.sources.feeds import FEEDS
 
 
-def _versioned_sink(path: str):
-    """A batch sink that writes each complete result under ``<path>/batch=<id>``.
+def _kept_up(agg: DataFrame, table: str, keys: tuple[str, ...], checkpoint: str) -> DataFrame:
+    """Upsert the groups that each batch changes into a table partitioned by the last key.
 
-    A batch that is run again after a failure overwrites its own folder, so
-    a restart never applies a batch twice; readers take the newest folder.
+    A batch that is run again after a failure writes the same rows again. Batches
+    run in sessions of their own, which list the table's files anew.
     """
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-    return write
+    spark = agg.sparkSession
 
+    def write(df: DataFrame, _: int) -> None:
+        df.sparkSession.catalog.refreshTable(table)
+        tables.upsert_table(df, table, keys, keys[-1:])
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete batch written by :func:`_versioned_sink`."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = [
-        st.getPath().getName() for st in fs.listStatus(jvm_path)
-        if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    if not done:
-        raise ValueError(f"no finished batch under {path}")
-    return spark.read.parquet(f"{path}/{max(done)}")
+    if not tables.table_exists(spark, table):
+        tables.save_table(spark.createDataFrame([], agg.schema), table, keys[-1:])
+    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*agg.columns)
 
 
 def _run(query_builder, checkpoint: str):
@@ -61,7 +56,7 @@ def _run(query_builder, checkpoint: str):
 TICKET_TEXT = StructType([StructField(c, StringType(), True) for c in TICKET_COLUMNS])
 
 
-def area_waiting_stream(spark: SparkSession, source_glob: str, out: str, checkpoint: str) -> DataFrame:
+def area_waiting_stream(spark: SparkSession, source_glob: str, table: str, checkpoint: str) -> DataFrame:
     """Running per-area, per-day counts and mean waits over arriving ticket files."""
     raw = spark.readStream.schema(TICKET_TEXT).parquet(source_glob)
     w = waiting_time(type_tickets(raw)).filter(F.col("time_generated").isNotNull())
@@ -70,11 +65,10 @@ def area_waiting_stream(spark: SparkSession, source_glob: str, out: str, checkpo
         F.count("waiting_minutes").alias("called_count"),
         F.avg("waiting_minutes").alias("avg_waiting_minutes"),
     )
-    _run(agg.writeStream.outputMode("complete").foreachBatch(_versioned_sink(out)), checkpoint)
-    return read_latest(spark, out)
+    return _kept_up(agg, table, ("area_code", "day"), checkpoint)
 
 
-def live_race_order_stream(spark: SparkSession, source_glob: str, out: str, checkpoint: str) -> DataFrame:
+def live_race_order_stream(spark: SparkSession, source_glob: str, table: str, checkpoint: str) -> DataFrame:
     """Each driver's latest lap, the position on it, and the distinct laps seen."""
     schema = StructType([*FEEDS["lap_times"].schema.fields, StructField("file_date", StringType())])
     laps = spark.readStream.schema(schema).parquet(source_glob)
@@ -85,8 +79,7 @@ def live_race_order_stream(spark: SparkSession, source_glob: str, out: str, chec
     shaped = agg.select("race_id", "driver_id", F.col("_last.lap").alias("last_lap"),
                         F.col("_last.position").alias("position"),
                         F.size("_laps").cast("long").alias("laps_seen"))
-    _run(shaped.writeStream.outputMode("complete").foreachBatch(_versioned_sink(out)), checkpoint)
-    return read_latest(spark, out)
+    return _kept_up(shaped, table, ("driver_id", "race_id"), checkpoint)
 
 
 RESULTS_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position", "position_text",
@@ -112,8 +105,8 @@ class ResultsIngest:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        prepared = prepare(batch, "results", self.data_source, F.col("file_date"), F.current_timestamp(),
-                           unique_keys=False)
+        prepared = tables.stage(
+            prepare(batch, "results", self.data_source, F.col("file_date"), F.current_timestamp(), unique_keys=False), f"arrived_{batch_id}")
         group = ["file_date", "race_id", "driver_id"]
         order = [F.col("result_id").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in prepared.columns
                                                          if c not in (*group, "result_id", "ingestion_date")]
@@ -138,6 +131,7 @@ def results_ingest_stream(spark: SparkSession, source_glob: str, database: str,
     raw = spark.readStream.schema(schema).parquet(source_glob)
     ingest = ResultsIngest(spark, database, data_source)
     _run(raw.writeStream.foreachBatch(ingest.apply), checkpoint)
+    spark.catalog.refreshTable(ingest.processed)
     return spark.table(ingest.processed)
 
 
@@ -148,22 +142,25 @@ def _glob(sf_dir: str, table: str) -> str:
     return f"{sf_dir.rstrip('/')}/{table}*.parquet"
 
 
-def stream_area_waiting_job(spark, sf_dir):
+def _new_stream(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new database for a stream's tables, and a folder for its progress."""
     prepare_session(spark)
-    root = new_folder(spark, "streams/area_waiting")
-    return area_waiting_stream(spark, _glob(sf_dir, "tickets"), f"{root}/out", f"{root}/checkpoint")
+    root = new_folder(spark, f"streams/{label}")
+    database = "stream_" + root.rsplit("-", 1)[-1]
+    tables.create_database(spark, database, f"{root}/tables")
+    return database, f"{root}/checkpoint"
+
+
+def stream_area_waiting_job(spark, sf_dir):
+    database, checkpoint = _new_stream(spark, "area_waiting")
+    return area_waiting_stream(spark, _glob(sf_dir, "tickets"), f"{database}.area_waiting", checkpoint)
 
 
 def live_race_order_job(spark, sf_dir):
-    prepare_session(spark)
-    root = new_folder(spark, "streams/race_order")
-    return live_race_order_stream(spark, _glob(sf_dir, "lap_times"), f"{root}/out", f"{root}/checkpoint")
+    database, checkpoint = _new_stream(spark, "race_order")
+    return live_race_order_stream(spark, _glob(sf_dir, "lap_times"), f"{database}.race_order", checkpoint)
 
 
 def stream_ingest_results_job(spark, sf_dir):
-    prepare_session(spark)
-    root = new_folder(spark, "streams/results")
-    database = "stream_" + root.rsplit("-", 1)[-1]
-    tables.create_database(spark, database, f"{root}/tables")
-    out = results_ingest_stream(spark, _glob(sf_dir, "results"), database, f"{root}/checkpoint", "testing")
-    return out.select(*RESULTS_STREAM_COLUMNS)
+    database, checkpoint = _new_stream(spark, "results")
+    return results_ingest_stream(spark, _glob(sf_dir, "results"), database, checkpoint, "testing").select(*RESULTS_STREAM_COLUMNS)

@@ -38,7 +38,6 @@ CASES = {
     "races_with_winners": (A.races_with_winners_job, S.RACES_WITH_WINNERS_SQL),
     "grid_vs_qualifying": (A.grid_vs_qualifying_job, S.GRID_VS_QUALIFYING_SQL),
     "scoring_drivers": (A.scoring_drivers_job, S.SCORING_DRIVERS_SQL),
-    "circuit_team_matrix": (A.circuit_team_matrix_job, S.CIRCUIT_TEAM_MATRIX_SQL),
     "driver_season_comparison": (A.driver_season_comparison_job, S.DRIVER_SEASON_COMPARISON_SQL),
     "race_entries_union": (A.race_entries_union_job, S.RACE_ENTRIES_UNION_SQL),
     "session_classifications": (A.session_classifications_job, S.SESSION_CLASSIFICATIONS_SQL),

@@ -29,6 +29,10 @@ def test_results_stream_applies_drops_in_date_order_whatever_the_arrival(spark,
     assert rows(again.select(*RESULTS_STREAM_COLUMNS)) == rows(expected.select(*RESULTS_STREAM_COLUMNS))
 
 
+def _table(landing):
+    return "stream_" + landing.rsplit("-", 1)[-1]
+
+
 # a made-up forecast document: one field lacks its link, one line is short,
 # one value is NaN, and one time has no quantity beside it
 ODD_XML = """<?xml version="1.0"?>
@@ -82,10 +86,10 @@ def test_area_waiting_stream_resumes_without_counting_twice(spark, small):
     landing = new_folder(spark, "landing")
     half = F.pmod(F.xxhash64("id"), F.lit(2))
     raw.filter(half == 0).write.parquet(f"{landing}/part0")
-    first = area_waiting_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    first = area_waiting_stream(spark, f"{landing}/part*/*.parquet", _table(landing), f"{landing}_ck")
     assert first.count() > 0
     raw.filter((half == 1) | half.isNull()).write.parquet(f"{landing}/part1")
-    again = area_waiting_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    again = area_waiting_stream(spark, f"{landing}/part*/*.parquet", _table(landing), f"{landing}_ck")
     w = waiting_time(type_tickets(raw)).filter(F.col("time_generated").isNotNull())
     expected = w.groupBy("area_code", F.to_date("time_generated").alias("day")).agg(
         F.count(F.lit(1)).alias("ticket_count"), F.count("waiting_minutes").alias("called_count"),
@@ -102,12 +106,12 @@ def test_live_race_order_over_two_arrivals(spark):
     landing = new_folder(spark, "landing")
     spark.createDataFrame([(1, 7, 1, 5, "1:30.000", 90000, "2021-03-21"), (1, 7, 2, 4, "1:29.000", 89000, "2021-03-21"),
                            (1, 8, 1, 1, "1:28.000", 88000, "2021-03-21")], schema).write.parquet(f"{landing}/part0")
-    first = live_race_order_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    first = live_race_order_stream(spark, f"{landing}/part*/*.parquet", _table(landing), f"{landing}_ck")
     assert sorted(tuple(r) for r in first.collect()) == [(1, 7, 2, 4, 2), (1, 8, 1, 1, 1)]
     # a later drop repeats lap 2 with a corrected position and adds lap 3 for driver 8
     spark.createDataFrame([(1, 7, 2, 3, "1:29.000", 89000, "2021-03-28"), (1, 7, 1, 5, "1:30.000", 90000, "2021-03-21"),
                            (1, 8, 3, 2, "1:31.000", 91000, "2021-03-28")], schema).write.parquet(f"{landing}/part1")
-    again = live_race_order_stream(spark, f"{landing}/part*/*.parquet", f"{landing}_out", f"{landing}_ck")
+    again = live_race_order_stream(spark, f"{landing}/part*/*.parquet", _table(landing), f"{landing}_ck")
     assert sorted(tuple(r) for r in again.collect()) == [(1, 7, 2, 3, 2), (1, 8, 3, 2, 2)]
 
 
@@ -125,7 +129,7 @@ def test_drop_filters_and_column_pruning_reach_the_scan(spark, small):
 def test_report_plans_hold_no_cartesian_product(spark, small):
     from dropwise.plans import racing_analysis, racing_reports
 
-    jobs = [racing_analysis.circuit_team_matrix_job, racing_analysis.grid_vs_qualifying_job,
+    jobs = [racing_analysis.grid_vs_qualifying_job,
             racing_analysis.race_entries_union_job, racing_reports.dominant_driver_trend_job,
             racing_reports.race_results_job]
     for job in jobs:
