@@ -22,16 +22,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that stand in earlier ones; those with nothing new in them go."""
-    left = repeated_lines.drop_repeated_lines(docs)
-    return left.where("lines_removed = 0 or trim(text) <> ''").withColumn(
-        "n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    ).select(docs.columns)
+    left = repeated_lines.drop_repeated_lines(docs).where("lines_removed = 0 or trim(text) <> ''")
+    if "n_chars" in docs.columns:
+        shorter = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        left = left.withColumn("n_chars", shorter.cast(docs.schema["n_chars"].dataType))
+    return left.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates.near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
+    return docs.join(copies, (F.col("doc_id").cast("long") == F.col("copy_id")) & (F.xxhash64("text") == F.col("copy_hash")), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropwise.llm.components import components
-from dropwise.llm.store import BATCH_ROWS, expect_texts, keep, sent_if_small
+from dropwise.llm.store import BATCH_ROWS, keep, sent_if_small
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans, mix
 from dropwise.session import conf
 
@@ -18,10 +18,11 @@ TREES, DEPTH = 16, 8
 MIN_SHARED = 3  # hashes that neighbours in a sorted order must share at least
 NEXT = 2  # similar neighbours that each document names in each order
 SKETCH_MARGIN = 0.2  # about four standard deviations of the similarity read from 128 bits
+RARE = 16  # documents that may share a MinHash value for it to be telling among look-alikes
 
 _draw = np.random.default_rng(20_011)
 _FACTORS = _draw.integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SIGNATURE = "id long, n_shingles long, set_hash binary, signature binary, sketch binary"
+_SIGNATURE = "id long, text_hash long, n_shingles long, set_hash binary, signature binary, sketch binary"
 
 
 def shingle_sets(data: bytes, offsets: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -47,27 +48,44 @@ def shingle_sets(data: bytes, offsets: np.ndarray, size: int) -> Iterator[np.nda
             yield np.zeros(0, np.uint64)
 
 
+def _lows(sets: list[np.ndarray]) -> np.ndarray:
+    """The MinHash values of each set, mixed so that all their bits can be used."""
+    lows = np.zeros((len(sets), TREES * DEPTH), dtype=np.uint64)
+    for k, one in enumerate(sets):
+        for at in range(0, len(one), 4096):
+            low = (one[at : at + 4096, None] * _FACTORS).min(axis=0)
+            lows[k] = low if not at else np.minimum(lows[k], low)
+    return mix(lows)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in blocks(batch.column(1)):
+            for first, data, offsets in blocks(batch.column(2)):
                 sets = list(shingle_sets(data, offsets, size))
-                lows = np.zeros((len(sets), TREES * DEPTH), dtype=np.uint64)
-                for k, one in enumerate(sets):
-                    for at in range(0, len(one), 4096):
-                        low = (one[at : at + 4096, None] * _FACTORS).min(axis=0)
-                        lows[k] = low if not at else np.minimum(lows[k], low)
-                mixed = mix(lows)
+                mixed = _lows(sets)
                 hashes = (mixed & np.uint64(0xFFFF)).astype(">u2")
                 bits = np.packbits((mixed >> np.uint64(40) & np.uint64(1)).astype(np.uint8), axis=1)
                 whole = [np.array([mix(s).sum(), mix(s ^ np.uint64(0x5555)).sum(), len(s)], np.uint64).tobytes() for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(sets)),
+                    batch.column(0).slice(first, len(sets)), batch.column(1).slice(first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(whole, pa.binary()),
                     pa.array([h.tobytes() for h in hashes], pa.binary()),
                     pa.array([b.tobytes() for b in bits], pa.binary()),
-                ], names=["id", "n_shingles", "set_hash", "signature", "sketch"])
+                ], names=["id", "text_hash", "n_shingles", "set_hash", "signature", "sketch"])
+
+    return run
+
+
+def _values(size: int):
+    """All MinHash values of each text, one to a row, told apart by their function's number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in blocks(batch.column(1)):
+                values = mix(_lows(list(shingle_sets(data, offsets, size))) + np.arange(TREES * DEPTH, dtype=np.uint64))
+                nodes = batch.column(0).to_numpy()[first : first + len(values)]
+                yield pa.RecordBatch.from_arrays([pa.array(values.ravel().view(np.int64)), pa.array(np.repeat(nodes, TREES * DEPTH))], names=["value", "node"])
 
     return run
 
@@ -130,49 +148,78 @@ def _verified(size: int, percent: int):
     return run
 
 
+def _telling_pairs(texts: DataFrame, shingle: int) -> DataFrame:
+    """Pairs that share a MinHash value which few of these texts have."""
+    values = keep(texts.select("node", "text").mapInArrow(_values(shingle), "value long, node long"), "minhash-values")
+    rare = keep(values.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n").between(2, RARE)).select("value"), "rare-values")
+    shared = keep(values.join(sent_if_small(rare), "value", "left_semi"), "shared-values")
+    group = shared.groupBy("value").agg(F.sort_array(F.collect_set("node")).alias("nodes"))  # at most RARE
+    later = lambda a, at: F.transform(F.slice("nodes", at + 2, F.lit(RARE)), lambda b: F.struct(a.alias("a"), b.alias("b")))
+    return group.select(F.explode(F.flatten(F.transform("nodes", later))).alias("pair")).select("pair.*").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Group documents whose sets of word shingles overlap by ``percent`` or more of their union.
 
     Returns per document: doc_id, n_shingles, component_id (the smallest id
-    reachable through links) and kept (whether it is that document). Equal sets
+    reachable through links), kept (whether it is that document) and text_hash. Equal sets
     are grouped first and take part once. Neighbours in several sorted orders of
     MinHash values are candidates; each candidate is confirmed on the full sets.
+    Where candidates failed, look-alikes such as pages of one template may hide
+    the true neighbours. Such documents are then compared with all that share
+    one of the values that set them apart from the rest.
+
     Texts without words and nulls are linked with nothing; rows without an id
     are returned as groups of their own, with a null group and kept. Rows that
-    repeat an id are returned as often. Other columns are ignored.
+    repeat an id are returned as often, each in the group of its text. Other columns are ignored.
     """
     spark = docs.sparkSession
-    expect_texts(spark)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    signed = keep(rows.mapInArrow(_signatures(shingle), _SIGNATURE), "signatures")
-    named = signed.where("id is not null and n_shingles > 0")
-    classes = named.groupBy("set_hash").agg(F.min("id").alias("class_id"))
-    members = keep(named.groupBy("set_hash").agg(F.min_by(F.struct("id", "signature", "sketch"), "id").alias("one")).select("one.*"), "classes")
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    with conf(spark, BATCH_ROWS, "1000"):  # each row may hold a long text
+        signed = keep(rows.mapInArrow(_signatures(shingle), _SIGNATURE), "signatures")
+    one = F.min_by(F.struct("id", "text_hash", "signature", "sketch"), F.struct("id", "text_hash"))
+    members = keep(  # one row for each set of shingles, numbered as the nodes of the graph of links
+        signed.where("id is not null and n_shingles > 0").groupBy("set_hash").agg(one.alias("one"))
+        .select(F.monotonically_increasing_id().alias("node"), "set_hash", "one.*"),
+        "classes")
 
     trees = members.select("*", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")).alias("key"),
-        "id", "sketch")
-    order = ["key", "id"]
+        "node", "sketch")
+    order = ["key", "node"]
     with conf(spark, BATCH_ROWS, "20000"):  # short rows, best seen many at a time
         pairs = keep(
             trees.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long").distinct(),
             "candidates")
 
-    wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    texts = keep(rows.join(sent_if_small(wanted), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
-    side = lambda c: texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = keep(
-        pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-        .mapInArrow(_verified(shingle, percent), "a long, b long"),
-        "links")
-
-    groups = components(links).withColumnRenamed("id", "class_id")
-    found = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "class_id")).otherwise(F.col("id"))
+    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = keep(members.join(sent_if_small(keep(ends(pairs), "candidate-nodes")), "node", "left_semi").select("node", "id", "text_hash"), "candidate-ids")
+    texts = keep(rows.join(sent_if_small(wanted), ["id", "text_hash"]).dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
+    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        with conf(spark, BATCH_ROWS, "1000"):
+            return keep(both.mapInArrow(_verified(shingle, percent), "a long, b long"), "links")
+
+    links = confirmed(pairs)
+    misled = keep(ends(pairs.join(links, ["a", "b"], "left_anti")), "misled-nodes")
+    if not misled.isEmpty():
+        with conf(spark, BATCH_ROWS, "1000"):
+            hidden = keep(_telling_pairs(texts.join(sent_if_small(misled), "node", "left_semi"), shingle).join(pairs, ["a", "b"], "left_anti"), "hidden-candidates")
+        links = links.unionByName(confirmed(hidden))
+
+    groups = components(links).withColumnRenamed("id", "node").join(members.select("node", "id"), "node")
+    smallest = groups.groupBy("component_id").agg(F.min("id").alias("least"))
+    linked = groups.join(smallest, "component_id").select("node", "least")
+    classes = keep(members.join(linked, "node", "left").select("set_hash", F.coalesce("least", "id").alias("component_id")), "named-classes")
     return (
-        signed.select("id", "n_shingles", "set_hash").join(classes, "set_hash", "left").join(groups, "class_id", "left")
-        .select(F.col("id").alias("doc_id"), "n_shingles", found.alias("component_id"))
+        signed.select("id", "text_hash", "n_shingles", "set_hash").join(classes, "set_hash", "left")
+        .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "text_hash")
+        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
