@@ -9,6 +9,8 @@ from dropwise.llm.store import keep
 
 WINDOW = 5
 MIN_SHARE = 0.8
+LITERALS = 2  # words besides placeholders that tell a template window from others
+SHORTEST = 3  # any text may hold an item of fewer words
 MAX_BROADCAST_WINDOWS = 1_000_000
 UNITS = ["mm", "cm", "m", "km", "mg", "g", "kg", "t", "ml", "l", "s", "sec", "min", "h", "hours", "minutes", "seconds",
          "days", "weeks", "years", "miles", "feet", "inches", "pounds", "dollars", "euros", "usd", "eur", "percent", "degrees"]
@@ -50,7 +52,34 @@ def _windows(texts: DataFrame, key: str) -> DataFrame:
 def _either(windows: DataFrame) -> DataFrame:
     """One row for each form of a window; lower-case words have the same in both."""
     forms = F.when(F.col("window") == F.col("plain"), F.array("window")).otherwise(F.array("window", "plain"))
-    return windows.withColumn("form", F.explode(forms)).drop("plain")
+    return windows.withColumn("form", F.explode(forms))
+
+
+def _wanted(items: DataFrame) -> DataFrame:
+    """The items' windows in the forms that count, and whether the window is ``firm``, with enough words of its own.
+
+    A template window of placeholders would stand for any names or numbers, so
+    it counts only with the words that it has.
+    """
+    words = lambda form: F.split(form, " ")
+    own = lambda form, at: F.size(F.filter(F.slice(words(form), at + 1, WINDOW), lambda w: ~w.isin("N", "0", "U"))) >= LITERALS
+    windows = _windows(items, "item").join(items.dropDuplicates(["item"]), "item")
+    plain = _units(caseless(_numbers(F.col("words"))))
+    named = _either(windows).where((F.col("form") == F.col("plain")) | own(template_of(F.col("words")), F.col("item_at")))
+    return named.select("item", "item_at", F.col("plain").alias("window"), "form", own(plain, F.col("item_at")).alias("firm")).distinct()
+
+
+def _short_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold items of SHORTEST words or more, but fewer than WINDOW, word for word."""
+    words = lambda df: df.withColumn("words", F.split(caseless(F.col("words")), " "))
+    short = keep(words(items).where(F.size("words").between(SHORTEST, WINDOW - 1)).select("item", F.size("words").alias("size"), F.xxhash64("words").alias("run")).distinct(), "short-items")
+    found = documents.sparkSession.createDataFrame([], "doc long, item long").select(F.col("doc").cast(documents.schema["doc"].dataType), F.col("item").cast(items.schema["item"].dataType))
+    for size in range(SHORTEST, WINDOW):
+        these = short.where(F.col("size") == size)
+        if not these.isEmpty():
+            runs = F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda at: F.xxhash64(F.slice("words", at + 1, size)))
+            found = found.union(words(documents).where(F.size("words") >= size).select("doc", F.explode(runs).alias("run")).join(these, "run").select("doc", "item"))
+    return found.distinct()
 
 
 def benchmark_leaks(
@@ -62,16 +91,17 @@ def benchmark_leaks(
     case. Returns doc_id, item_id, the ``share`` of windows found and
     ``changed``, whether numbers, names or units differ. Placeholders must be filled
     consistently: equal values of the item by equal ones, different by different
-    ones, along each passage. Items of fewer than WINDOW words and null texts
-    match nothing, rows without an id are left out, and repeated rows count
-    once. Other columns are ignored.
+    ones, along each passage. An item of which most windows are numbers is found
+    only with its own. Items of fewer than WINDOW words are found word for word;
+    those of fewer than SHORTEST words and null texts match nothing. Rows without
+    an id are left out, and repeated rows count once. Other columns are ignored.
     """
     read = lambda df, key, text, name: df.select(F.col(key).alias(name), words_of(F.col(text)).alias("words")).where(F.col(name).isNotNull())
     documents, items = read(docs, id_col, text_col, "doc"), read(benchmark, item_col, item_text_col, "item")
-    wanted = keep(_either(_windows(items, "item")).distinct(), "benchmark-windows")
-    sizes = wanted.groupBy("item").agg(F.countDistinct("window").alias("of"))
+    wanted = keep(_wanted(items), "benchmark-windows")
+    sizes = wanted.groupBy("item").agg(F.countDistinct("window").alias("of"), F.avg(F.col("firm").cast("double")).alias("firm"))
     few = wanted.count() <= MAX_BROADCAST_WINDOWS
-    found = keep(_either(_windows(documents, "doc")).drop("window").join(F.broadcast(wanted) if few else wanted, "form"), "benchmark-matches")
+    found = keep(_either(_windows(documents, "doc")).select("doc", "doc_at", "form").join(F.broadcast(wanted) if few else wanted, "form"), "benchmark-matches")
     share = F.col("n") / F.col("of")
     enough = lambda df: df.groupBy("doc", "item").agg(F.countDistinct("window").alias("n")).join(sizes, "item").where(share >= MIN_SHARE)
     likely = keep(enough(found), "likely-leaks")
@@ -88,7 +118,9 @@ def benchmark_leaks(
     fillings = slots.groupBy("doc", "item", "shift").agg(
         F.countDistinct("item_word", "doc_word").alias("pairs"), F.countDistinct("item_word").alias("own"), F.countDistinct("doc_word").alias("filled"),
         F.max(F.col("item_word") != F.col("doc_word")).alias("changed"))
-    mixed = fillings.where("pairs <> own or pairs <> filled").select("doc", "item", "shift")
-    changed = fillings.groupBy("doc", "item").agg(F.max("changed").alias("changed"))
-    return enough(passages.join(mixed, ["doc", "item", "shift"], "left_anti")).join(changed, ["doc", "item"], "left").select(
-        F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), share.alias("share"), F.coalesce("changed", F.lit(False)).alias("changed"))
+    mixed = fillings.join(sizes, "item").where("pairs <> own or pairs <> filled or (changed and firm < 0.5)").select("doc", "item", "shift")
+    changed = fillings.join(mixed, ["doc", "item", "shift"], "left_anti").groupBy("doc", "item").agg(F.max("changed").alias("changed"))
+    long = enough(passages.join(mixed, ["doc", "item", "shift"], "left_anti")).join(changed, ["doc", "item"], "left").select(
+        "doc", "item", share.alias("share"), F.coalesce("changed", F.lit(False)).alias("changed"))
+    short = _short_items(documents, items).select("doc", "item", F.lit(1.0).alias("share"), F.lit(False).alias("changed"))
+    return long.union(short).withColumnsRenamed({"doc": "doc_id", "item": "item_id"})

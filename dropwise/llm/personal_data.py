@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropwise.llm.store import keep
@@ -28,10 +28,15 @@ LOOSE = {
     "card": r"\b[0-9](?:[\x20./-]?+[0-9]){11,18}+\b",
     "phone": r"(?:\+|\b|\()[0-9](?:[\x20()./-]{0,3}+[0-9]){7,15}+\b",
 }
+BLOCK = 100
 HINTS = r"(?i)(?:mail|phone|tel|fax|call|mobile|card|visa|account|address|server|host|\bip\b)[^\n]{0,12}$"
 FEATURES = ["kind_number", "size", "digits", "groups", "longest_group", "luhn", "bytes_only", "at", "plus", "brackets", "own_word", "hint"]
 
 
+def _no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>)")
+
+
 def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {
@@ -47,20 +52,35 @@ def _valid_spans(kind: str) -> Column:
 
 
 def find_spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern, leftmost first and without overlap, as start, kind number, end and value.
+    """All matches of a pattern, leftmost first and without overlap: start, kind number, end, value and the text around.
 
     The text between the matches gives their places, counted in code points.
+    Places are summed up within blocks and from block to block, since a list
+    that grows by one entry is copied each time.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    step = lambda done, part: F.struct(
-        (done["at"] + F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
-        F.when(part["value"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], F.struct(
-            (done["at"] + F.length(part["gap"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-            (done["at"] + F.length(part["gap"]) + F.length(part["value"])).alias("end"), part["value"].alias("value")))).alias("spans"))
-    nothing = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(nothing)
+    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    bound = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # computes the value once
+    parts = bound(gaps, lambda g: F.arrays_zip(g.alias("gap"), found.alias("value"), F.slice(g, 2, F.greatest(F.size(g), F.lit(1))).alias("next")))
+    length = lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))
+
+    def span(at: Column, part: Column) -> Column:
+        start = at + F.length(part["gap"])
+        return F.struct(
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"),
+            F.right(part["gap"], F.lit(24)).alias("before"), F.left(part["next"], F.lit(3)).alias("after"))
+
+    def placed(block: Column, at: Column) -> Column:
+        step = lambda done, part: F.struct((done["at"] + length(part)).alias("at"), F.array_append(done["spans"], span(done["at"], part)).alias("spans"))
+        return F.aggregate(block, F.struct(at.alias("at"), _no_spans().alias("spans")), step)["spans"]
+
+    def all_placed(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda k: F.slice(parts, k * BLOCK + 1, BLOCK))
+        sizes = lambda blocks: F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, part: total + length(part)))
+        starts = lambda blocks: F.aggregate(
+            sizes(blocks), F.array(F.lit(0)), lambda starts, size: F.array_append(starts, F.element_at(starts, -1) + size))
+        return bound(blocks, lambda b: F.flatten(F.zip_with(b, F.slice(starts(b), 1, F.size(b)), placed)))
+
+    return F.when(text.rlike(pattern), F.filter(bound(parts, all_placed), lambda s: s["value"].isNotNull())).otherwise(_no_spans())
 
 
 def _written(spans: Column) -> Column:
@@ -77,9 +97,9 @@ class SpanModel:
 
 
 def _described(proposals: DataFrame) -> DataFrame:
-    """Format and context of each proposed span as numbers."""
-    digits = F.regexp_replace("value", "[^0-9]", "")
-    groups = F.regexp_extract_all("value", F.lit("[0-9]+"), F.lit(0))
+    """Format and context of each proposed span as numbers; the digits of an email tell nothing."""
+    digits = F.when(F.col("kind") == 0, "").otherwise(F.regexp_replace("value", "[^0-9]", ""))
+    groups = F.regexp_extract_all(F.when(F.col("kind") == 0, "").otherwise(F.col("value")), F.lit("[0-9]+"), F.lit(0))
     number = lambda c: c.cast("double")
     return proposals.withColumns({
         "kind_number": number(F.col("kind")), "size": number(F.length("value")), "digits": number(F.length(digits)),
@@ -93,27 +113,50 @@ def _described(proposals: DataFrame) -> DataFrame:
     })
 
 
-def fit(proposals: DataFrame, max_rows: int = 20_000, precision: float = 0.99) -> SpanModel | None:
-    """Train on at most ``max_rows`` proposals; those on a span of the exact patterns are the examples of personal data.
-
-    A fourth of the rows is left out of training. On it, each kind gets the
-    lowest threshold at which accepted proposals reach the wanted precision.
-    Without examples of both sorts there is no model, and a kind that never
-    reaches the precision gets no threshold.
+def _rewritten(known: DataFrame) -> DataFrame:
+    """Known spans as people also write them: no plus or country code, marks spelt out, other marks between digits."""
+    value, kind = F.col("value"), F.col("kind")
+    between = lambda marks, sign: F.regexp_replace(value, marks, sign)
+    forms = F.when(kind == 0, F.array(
+        F.replace(F.replace(value, F.lit("@"), F.lit(" (at) ")), F.lit("."), F.lit(" (dot) ")), F.replace(value, F.lit("@"), F.lit("[at]")),
+        F.replace(value, F.lit("@"), F.lit(" @ "))))
+    forms = forms.when(kind == 1, F.array(between(r"\.", " . "), between(r"\.", ". ")))
+    forms = forms.when(kind == 2, F.array(*[F.regexp_replace(F.regexp_replace(value, "[ -]", ""), "([0-9]{4})(?=[0-9])", f"$1{sign}") for sign in "./"]))
+    national = F.regexp_replace(value, r"^\+[0-9]{0,3}[ .-]*(?=[(0-9])", "")
+    forms = forms.otherwise(F.array(F.substring(value, 2, 1000), national, F.regexp_replace(national, "[() -]+(?=[0-9])", "."), F.regexp_replace(national, "[() .]+(?=[0-9])", "-")))
+    return known.withColumn("value", F.explode(forms))
+
+
+def fit(spans: DataFrame, max_rows: int = 20_000, found: float = 0.95, least: float = 0.7) -> SpanModel | None:
+    """Train on at most ``max_rows`` examples of each sort.
+
+    Examples of personal data are known spans in other notations; the others
+    are proposals that touch no known span. Some of these may be personal data, too, so
+    thresholds rest on the known ones alone: a fourth is left out of training,
+    and each kind accepts what scores like the best ``found`` share of its own, and
+    ``least`` or more. Without examples of both sorts there is no model, and a kind without
+    known spans accepts nothing.
     """
-    drawn = proposals.orderBy(F.xxhash64("id", "start", "value"), "id", "start", "kind").limit(max_rows)
-    sample = keep(
-        _described(drawn).select(*FEATURES, F.col("known").cast("double").alias("label"), "kind", (F.pmod(F.xxhash64("id", "start"), F.lit(4)) == 0).alias("left_out")),
-        "span-examples")
+    drawn = lambda rows: rows.orderBy(F.xxhash64("id", "start", "value"), "id", "start", "kind").limit(max_rows)
+    both = _rewritten(drawn(spans.where("exact"))).withColumn("label", F.lit(1.0)).unionByName(drawn(spans.where("not exact")).withColumn("label", F.lit(0.0)))
+    sample = keep(_described(both).select(*FEATURES, "label", "kind", (F.pmod(F.xxhash64("id", "start"), F.lit(4)) == 0).alias("left_out")), "span-examples")
     if sample.where("not left_out").select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=1, labelCol="label", featuresCol="features").fit(assembler.transform(sample.where("not left_out")))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, minInstancesPerNode=10, seed=1, labelCol="label", featuresCol="features").fit(assembler.transform(sample.where("not left_out")))
     model = PipelineModel([assembler, trees])
-    steps = F.explode(F.array(*[F.lit(k / 20) for k in range(10, 20)])).alias("threshold")
-    tested = model.transform(sample.where("left_out")).select("kind", "label", vector_to_array("probability")[1].alias("p"), steps)
-    good = tested.where("p >= threshold").groupBy("kind", "threshold").agg(F.avg("label").alias("precision")).where(F.col("precision") >= precision)
-    return SpanModel(model, {r["kind"]: r["least"] for r in good.groupBy("kind").agg(F.min("threshold").alias("least")).collect()})
+    scores = model.transform(sample.where("left_out and label = 1")).select("kind", vector_to_array("probability")[1].alias("p"))
+    lows = scores.groupBy("kind").agg(F.greatest(F.percentile("p", F.lit(1 - found)), F.lit(least)).alias("low"))
+    return SpanModel(model, {r["kind"]: r["low"] for r in lows.collect()})
+
+
+def _apart(spans: DataFrame) -> DataFrame:
+    """The exact spans, and the proposals that touch none of them."""
+    text, exact = Window.partitionBy("id", "text_hash"), F.col("exact")
+    reached = F.max(F.when(exact, F.col("end"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(exact, F.col("start"))).over(text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1))
+    free = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(following >= F.col("end"), F.lit(True))
+    return spans.withColumn("free", free).where("exact or free").drop("free")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,35 +165,29 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns per row: doc_id; ``exact`` and ``added``, both arrays of start,
     kind number, end and value; places count code points and ends are
     exclusive. ``exact`` holds the valid matches of PATTERNS. Proposals of the
-    loose patterns beside them are added where the boosted trees accept them.
+    loose patterns beside them are added where the boosted trees accept them,
+    overlapping ones included.
     Null and empty texts have no spans, rows that repeat id and text get the
     same ones, and rows without an id get exact spans only. Other columns are
     ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    exact = texts.select("id", "text", *[find_spans(F.col("text"), k, PATTERNS[k]).alias(k) for k in KINDS]).select(
-        "id", "text", F.concat(*[_valid_spans(k) for k in KINDS]).alias("exact"))
-    touches = lambda s, e: (s["start"] < e["end"]) & (e["start"] < s["end"])
-    proposed = exact.select("id", "text", "exact", F.explode(F.concat(*[find_spans(F.col("text"), k, LOOSE[k]) for k in KINDS])).alias("s"))
-    near = lambda start, size: F.substring(F.col("text"), start, size)
-    found = keep(exact.select("id", F.xxhash64("text").alias("text_hash"), "exact"), "exact-spans")
-    proposals = keep(
-        proposed.select(
-            "id", F.xxhash64("text").alias("text_hash"), "s.*",
-            F.exists("exact", lambda e: touches(F.col("s"), e)).alias("taken"),
-            F.exists("exact", lambda e: touches(F.col("s"), e) & (e["kind"] == F.col("s.kind"))).alias("known"),
-            near(F.greatest(F.col("s.start") - 23, F.lit(1)), F.least(F.col("s.start"), F.lit(24))).alias("before"),
-            near(F.col("s.end") + 1, F.lit(3)).alias("after")),
-        "proposed-spans")
-    model = fit(proposals)
-    nothing = found.select("*", F.slice("exact", 1, 0).alias("added"))
+    exact = texts.select("id", "text", *[find_spans(F.col("text"), k, PATTERNS[k]).alias(k) for k in KINDS])
+    loose = F.concat(*[find_spans(F.col("text"), k, LOOSE[k]) for k in KINDS])
+    found = keep(exact.select("id", F.xxhash64("text").alias("text_hash"), F.concat(*[_valid_spans(k) for k in KINDS]).alias("exact"), loose.alias("loose")), "found-spans")
+    rows = lambda spans, known: found.where("id is not null").select("id", "text_hash", F.explode(spans).alias("s")).select("id", "text_hash", "s.*", F.lit(known).alias("exact"))
+    spans = keep(_apart(rows("exact", True).unionByName(rows("loose", False))), "proposed-spans")
+    model = fit(spans)
+    plain = lambda spans: F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind", "end", "value")]))
+    nothing = found.select("id", "text_hash", plain("exact").alias("exact"))
     if model is None or not model.thresholds:
-        return nothing.select(F.col("id").alias("doc_id"), "exact", "added")
-    least = F.create_map(*[F.lit(x) for pair in model.thresholds.items() for x in pair])[F.col("kind")]
-    scored = model.trees.transform(_described(proposals.where("not taken and id is not null")))
-    accepted = scored.where(vector_to_array("probability")[1] >= least).groupBy("id", "text_hash").agg(
+        return nothing.select(F.col("id").alias("doc_id"), "exact", F.slice("exact", 1, 0).alias("added"))
+    low = F.create_map(*[F.lit(x) for pair in model.thresholds.items() for x in pair])[F.col("kind")]
+    scored = model.trees.transform(_described(spans.where("not exact")))
+    accepted = scored.where(vector_to_array("probability")[1] >= low).groupBy("id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct("start", "kind", "end", "value"))).alias("more"))
-    return nothing.join(accepted, ["id", "text_hash"], "left").select(F.col("id").alias("doc_id"), "exact", F.coalesce("more", "added").alias("added"))
+    return nothing.join(accepted, ["id", "text_hash"], "left").select(
+        F.col("id").alias("doc_id"), "exact", F.coalesce("more", F.slice("exact", 1, 0)).alias("added"))
 
 
 def span_digests(found: DataFrame) -> DataFrame:

@@ -139,12 +139,41 @@ def test_benchmark_items_are_found_in_another_letter_case(spark):
     assert {(r.doc_id, r.share, r.changed) for r in found.collect()} == {(1, 1.0, False), (2, 1.0, False), (3, 1.0, False)}
 
 
+def test_texts_of_other_names_and_numbers_are_no_leaks(spark):
+    items = ["WHAT IS THE CAPITAL CITY OF FRANCE TODAY", "Who wrote Faust", "1 2 3 4 5 6 7 8", "yes", "Ann Lee met Bo Li and Cy Wu in Ulm"]
+    docs = [
+        "BUY NEW SHOES AND HATS AT OUR STORE", "Our guests were Anna Smith Peter Jones Laura Brown Carl White and others", "So: who wrote faust?",
+        "11 12 13 14 15 16 17 18 yes", "see 1 2 3 4 5 6 7 8", "what is the capital city of france today"]
+    table = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    found = benchmark_leaks.benchmark_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 1), (4, 2), (5, 0)}
+    assert benchmark_leaks.benchmark_leaks(table(docs, "doc_id").limit(0), table(items, "item_id")).count() == 0
+    assert benchmark_leaks.benchmark_leaks(table(docs, "doc_id"), table(items, "item_id").limit(0)).count() == 0
+
+
 def test_personal_data_places(docs, spark):
     texts = spark.createDataFrame([(1, "é a@b.cd, 10.0.0.256 x 4111 1111 1111 1111"), (2, None), (3, "+1 (200) 555-0100 from 10.0.0.1")], "doc_id long, text string")
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.exact] for r in personal_data.find_personal_data(texts).collect()}
     assert found == {1: [(0, 2, 8), (2, 23, 42)], 2: [], 3: [(1, 23, 31), (3, 0, 17)]}
 
 
+def test_personal_data_in_other_notations_is_added(spark):
+    """Made-up contacts; those written in another notation are never among the exact spans."""
+    texts = [f"call me at +1 ({200 + k % 700}) 555-{1000 + k} or write to anna{k}@mail{k % 7}.org, order 2024-01-{k % 28 + 1:02d} of {k * 7919} items" for k in range(300)]
+    planted = {k: [f"({300 + k}) 555-{2000 + k}", f"bob{k} (at) site{k % 5} (dot) com"] for k in range(300, 340)}
+    texts += [f"call me at {p[0]} or write to {p[1]}, item 20240{k} of 12.5.24" for k, p in planted.items()]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    added = {(r.doc_id, s.value) for r in found for s in r.added}
+    hits = {(k, v) for k, p in planted.items() for v in p}
+    assert len(hits & added) >= 0.8 * len(hits) and len({k for k, v in added - hits if k < 300}) <= 6
+
+
+def test_many_spans_have_their_places(spark):
+    text = "é" + " ".join(f"+1 200 555 {k:04d}" for k in range(1234))
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text), (2, "")], "doc_id long, text string")).collect()
+    assert [text[s.start : s.end] for r in found if r.doc_id == 1 for s in r.exact] == [f"+1 200 555 {k:04d}" for k in range(1234)]
+
+
 def test_toxicity_is_learnt_from_unlabelled_text(spark, docs):
     draw = np.random.default_rng(1)
     text = lambda bad: " ".join([*draw.choice(WORDS, 30), *(["nastyish", "nastyly"] if bad else [])])
