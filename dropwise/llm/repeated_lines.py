@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from dropwise.llm.store import expect_texts, keep, sent_if_small
+from dropwise.llm.store import expect_texts, keep, sent_if_small, unused_name
 from dropwise.llm.words import blocks, find_words, hash_spans, mix
 
 MIN_WORDS = 10
 WHOLE = -1
-SENTENCE_END = r"(?<=[.!?] )"
+SENTENCE_END = re.compile("(?<=[.!?] )")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _HALVES = ["head", "tail", "shorter_head", "shorter_tail"]
@@ -146,6 +150,31 @@ def _near_repeats(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     return variants.join(groups, "variant").where(earlier < at).select(at.alias("first")).distinct()
 
 
+def _left(text: str, gone: np.ndarray) -> str:
+    """The text without the lines and sentences at these places; a line of which all sentences go is gone, too."""
+    lines, parts = set(), defaultdict(set)
+    for place in gone.tolist():
+        parts[place >> 32].add(place & 0xFFFFFFFF)
+        if not place & 0xFFFFFFFF:
+            lines.add(place >> 32)
+    left = []
+    for at, line in enumerate(text.split("\n")):
+        if at in lines:
+            continue
+        if at in parts:
+            said = "".join(s for k, s in enumerate(SENTENCE_END.split(line), 1) if k not in parts[at])
+            if line.strip(" ") and not said.strip(" "):
+                continue
+            line = said
+        left.append(line)
+    return "\n".join(left)
+
+
+@F.pandas_udf(StringType())
+def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    return pd.Series([None if text is None else _left(text, places) for text, places in zip(texts, gone)], dtype=object)
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one with at most one word added, left out or replaced.
 
@@ -168,18 +197,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         "distinct-lines")
     near = _near_repeats(firsts, rows).withColumn("near", F.lit(True))
     classes = firsts.join(near, "first", "left").select("hash", "words", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    gone = keep(
+    row, text_hash, gone = (unused_name(docs, name) for name in ("row_id", "row_text_hash", "gone"))
+    repeated = keep(
         lines.join(classes, ["hash", "words"]).where(F.col("near") | (F.struct("id", "line", "text_hash") != F.col("first")))
-        .groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("place").alias("_gone")),
+        .groupBy(F.col("id").alias(row), F.col("text_hash").alias(text_hash)).agg(F.collect_set("place").alias(gone)),
         "repeated-lines")
-    gone_at = lambda line, part: F.array_contains("_gone", F.shiftleft(line.cast("long"), 32) + part)
-    cut = lambda text, line: F.array_join(F.filter(F.split(text, SENTENCE_END), lambda _, part: ~gone_at(line, part + 1)), "")
-    # A line of which all sentences go is marked by a null.
-    shorter = lambda text, line: F.when(~gone_at(line, F.lit(0)), F.when((F.trim(text) == "") | (F.trim(cut(text, line)) != ""), cut(text, line)))
-    left = F.array_join(F.filter(F.transform(F.split(text_col, "\n"), shorter), F.isnotnull), "\n")
+    same = (F.col(id_col).cast("long") == F.col(row)) & (F.xxhash64(text_col) == F.col(text_hash))
+    some = F.col(gone).isNotNull()
     return (
-        docs.join(sent_if_small(gone), (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash")), "left")
-        .withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0)))
-        .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(left))
-        .drop("_id", "_hash", "_gone")
+        docs.join(sent_if_small(repeated, F.size(gone)), same, "left")
+        .withColumn("lines_removed", F.coalesce(F.size(gone), F.lit(0)))
+        .withColumn(text_col, F.when(some, _without(F.when(some, F.col(text_col)), F.col(gone))).otherwise(F.col(text_col)))
+        .drop(row, text_hash, gone)
     )

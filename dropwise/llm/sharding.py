@@ -7,6 +7,8 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropwise.llm.store import unused_name
+
 TABLE_SIZE = 65_537
 
 
@@ -41,13 +43,10 @@ def assign_shards(df: DataFrame, key: str, shards: list[str], size: int = TABLE_
     one, too. Columns of those names are replaced. Any number of rows may share
     a key, since nothing is shuffled.
     """
-    spark = df.sparkSession
+    spark, rows = df.sparkSession, df.drop("slot", "shard")
+    slot, number = unused_name(rows, "table_slot"), unused_name(rows, "number")
     numbers = F.split(F.lit(",".join(map(str, lookup_table(shards, size)))), ",")
     names = F.split(F.lit("\n".join(shards)), "\n")
-    table = (
-        spark.range(1).select(F.posexplode(numbers).alias("_slot", "_number"))
-        .select("_slot", F.get(names, F.col("_number").cast("int")).alias("_shard"))
-    )
-    rows = df.drop("slot", "shard").withColumn(
-        "slot", F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(size)).cast("int"))
-    return rows.join(F.broadcast(table), F.col("slot") == F.col("_slot"), "left").drop("_slot").withColumnRenamed("_shard", "shard")
+    table = spark.range(1).select(F.posexplode(numbers).alias(slot, number)).select(slot, F.get(names, F.col(number).cast("int")).alias("shard"))
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit(""))), F.lit(size)).cast("int"))
+    return rows.join(F.broadcast(table), F.col("slot") == F.col(slot), "left").drop(slot)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dropwise.session import new_folder
@@ -17,9 +17,21 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sent_if_small(kept: DataFrame) -> DataFrame:
-    """Mark a written table of short rows for broadcast if it has at most SMALL_ROWS; others are joined by shuffle."""
-    return F.broadcast(kept) if kept.count() <= SMALL_ROWS else kept
+def sent_if_small(kept: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark a written table of short rows for broadcast if it has at most SMALL_ROWS; others are joined by shuffle.
+
+    Where rows hold lists, ``entries`` is the length that counts for each.
+    """
+    size = kept.count() if entries is None else kept.agg(F.coalesce(F.sum(entries + 1), F.lit(0))).first()[0]
+    return F.broadcast(kept) if size <= SMALL_ROWS else kept
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """The name with as many underscores behind it as make it differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -32,13 +32,15 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._words: dict[int, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._marks = [token.content.encode().translate(LOWER) for token in added]
         self.by_word = all(self._ids([text])[0] == self._by_word(text.encode()) for text in _PROBES)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _by_word(self, text: bytes) -> list[int]:
-        return self._encode_words(text, np.array([0, len(text)]))[0].tolist()
+        return self._encode_words(text.translate(LOWER), np.array([0, len(text)]))[0].tolist()
 
     def _word_ids(self, words: list[str]) -> Iterator[bytes]:
         """The ids of single words, many to a call."""
@@ -57,8 +59,10 @@ class TextEncoder:
         """
         ids, counts = [], []
         for _, data, offsets in blocks(texts):
-            if self.by_word:
-                part, n = self._encode_words(data, offsets)
+            plain = data.translate(LOWER)
+            # An added token such as an end mark counts only in its own letter case, which words do not keep.
+            if self.by_word and not any(mark in plain for mark in self._marks):
+                part, n = self._encode_words(plain, offsets)
             else:
                 each = self._ids([data[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])])
                 n = np.fromiter(map(len, each), np.int64, len(each))
@@ -68,7 +72,6 @@ class TextEncoder:
         return (np.concatenate(ids), np.concatenate(counts)) if ids else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
 
     def _encode_words(self, data: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data = data.translate(LOWER)
         starts, ends, before = find_words(data, offsets, marks_apart=True)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)

@@ -3,9 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from dropwise.llm import benchmark_leaks, near_duplicates, near_vectors, packing, personal_data, repeated_lines
 from dropwise.llm import sharding, token_files, toxicity, web_archive
+from dropwise.llm.tokens import encoder
 
 WORDS = [f"w{k}" for k in range(60)]
 LONG = " ".join(WORDS)
@@ -50,6 +52,12 @@ def test_token_files_return_every_document(docs, none, tokenizer):
     assert token_files.read_token_files(token_files.write_token_files(none, tokenizer, end_id=1)).count() == 0
 
 
+def test_marks_in_another_letter_case_are_ordinary_text(tokenizer):
+    texts = ["a <|ENDOFTEXT|> b", "x <|endoftext|> y", "<|StartOfText|>", "a<|EndOfText|>!", "plain"]
+    ids, counts = encoder(tokenizer).encode(pa.array(texts), 1)
+    assert encoder(tokenizer).by_word and [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == [[*_encoded(tokenizer, t), 1] for t in texts]
+
+
 def test_packed_pieces_cover_every_document_without_padding(docs, none, tokenizer):
     pieces = packing.pack_documents(docs, tokenizer, end_id=2, size=64).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
@@ -121,6 +129,21 @@ def test_short_lines_go_only_as_exact_repeats(spark):
     assert found == {1: ("all rights reserved\n\nsee page 4", 0), 2: ("see page 5\n\nnew", 1)}
 
 
+def test_columns_of_any_name_are_kept(spark):
+    names = ["row_id", "gone", "_id", "_gone", "_slot", "_shard", "table_slot", "number", "line"]
+    docs = spark.createDataFrame([(k, "the same line", *names) for k in (1, 2)], ["doc_id", "text", *names])
+    lines = repeated_lines.drop_repeated_lines(docs)
+    assert lines.columns == [*docs.columns, "lines_removed"] and {r.text for r in lines.collect()} == {"the same line", ""}
+    shards = sharding.assign_shards(docs, "doc_id", ["a"])
+    assert shards.columns == [*docs.columns, "slot", "shard"] and shards.first()[2:11] == tuple(names)
+
+
+def test_long_texts_of_repeated_lines(spark):
+    text = "\n".join(f"line {k}" for k in range(200_000))
+    found = repeated_lines.drop_repeated_lines(spark.createDataFrame([(1, text), (2, text + "\nnew")], "doc_id long, text string"))
+    assert {r.doc_id: r.text == text if r.doc_id == 1 else r.text for r in found.collect()} == {1: True, 2: "new"}
+
+
 def test_benchmark_items_are_found_with_other_numbers(spark):
     item = "a train leaves Bern at 9 and runs 120 km before it stops for 20 minutes near the old bridge"
     other = item.replace("Bern", "Rome").replace("120 km", "75 miles")
