@@ -39,13 +39,17 @@ def caseless(words: Column) -> Column:
     return F.lower(F.upper(words))
 
 
+def _run(words: str, at: Column, size: int = WINDOW) -> Column:
+    """The hash of ``size`` words from a place on."""
+    return F.xxhash64(*[F.get(words, at + k) for k in range(size)])
+
+
 def _windows(texts: DataFrame, key: str) -> DataFrame:
     """Every run of WINDOW words with its place, hashed once as a template and once without letter case."""
     forms = texts.select(
         key, F.split(template_of(F.col("words")), " ").alias("template"), F.split(_units(caseless(_numbers(F.col("words")))), " ").alias("plain")
     ).where(F.size("template") >= WINDOW)
-    run = lambda form, at: F.xxhash64(*[F.get(form, at + k) for k in range(WINDOW)])
-    both = F.transform(F.sequence(F.lit(0), F.size("template") - WINDOW), lambda at: F.struct(run("template", at).alias("window"), run("plain", at).alias("plain")))
+    both = F.transform(F.sequence(F.lit(0), F.size("template") - WINDOW), lambda at: F.struct(_run("template", at).alias("window"), _run("plain", at).alias("plain")))
     return forms.select(key, F.posexplode(both).alias(f"{key}_at", "run")).select(key, f"{key}_at", "run.*")
 
 
@@ -72,12 +76,12 @@ def _wanted(items: DataFrame) -> DataFrame:
 def _short_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold items of SHORTEST words or more, but fewer than WINDOW, word for word."""
     words = lambda df: df.withColumn("words", F.split(caseless(F.col("words")), " "))
-    short = keep(words(items).where(F.size("words").between(SHORTEST, WINDOW - 1)).select("item", F.size("words").alias("size"), F.xxhash64("words").alias("run")).distinct(), "short-items")
+    short = keep(words(items).where(F.size("words").between(SHORTEST, WINDOW - 1)).distinct(), "short-items")
     found = documents.sparkSession.createDataFrame([], "doc long, item long").select(F.col("doc").cast(documents.schema["doc"].dataType), F.col("item").cast(items.schema["item"].dataType))
     for size in range(SHORTEST, WINDOW):
-        these = short.where(F.col("size") == size)
+        these = short.where(F.size("words") == size).select("item", _run("words", F.lit(0), size).alias("run"))
         if not these.isEmpty():
-            runs = F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda at: F.xxhash64(F.slice("words", at + 1, size)))
+            runs = F.transform(F.sequence(F.lit(0), F.size("words") - size), lambda at: _run("words", at, size))
             found = found.union(words(documents).where(F.size("words") >= size).select("doc", F.explode(runs).alias("run")).join(these, "run").select("doc", "item"))
     return found.distinct()
 
