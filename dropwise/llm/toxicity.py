@@ -89,12 +89,15 @@ def fit(features: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray,
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_unlabelled: int = 4000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_unlabelled: int = 4000, max_share: float = 0.5,
+    id_col: str = "doc_id", text_col: str = "text",
 ) -> ToxicityModel | None:
     """Learn from at most ``max_toxic`` toxic and ``max_unlabelled`` other texts, drawn by hash of the id.
 
-    The share of toxic text is that among the given labels. Unlabelled text is
-    drawn from all of ``docs``. Without a toxic example there is no model.
+    The share of toxic text is taken to be that among the given labels, but at
+    most ``max_share``, since labels are often sought among suspicious texts.
+    Unlabelled text is drawn from all of ``docs``. Without a toxic example there
+    is no model.
     """
     expect_texts(docs.sparkSession)
     marked = labels.where("toxic is not null").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
@@ -108,7 +111,7 @@ def train(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(some), "id")  # bounded by both limits
     sample = texts.select("toxic", "text").mapInArrow(_distinct_features, "toxic boolean, features array<long>, counts array<byte>").toArrow()
     features, counts = ([np.asarray(x.values) for x in sample[c]] for c in ("features", "counts"))
-    return fit(features, counts, sample["toxic"].to_numpy().astype(bool), min(float(prior), 0.5))
+    return fit(features, counts, sample["toxic"].to_numpy().astype(bool), min(float(prior), max_share))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:

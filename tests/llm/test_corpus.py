@@ -213,7 +213,14 @@ def test_near_vectors_match_all_pairs(spark):
     base = draw.normal(size=(40, 8))
     rows = [(k, (base[k % 40] + draw.normal(size=8) * 0.15).tolist()) for k in range(200)]
     rows += [(200, None), (201, [0.0] * 8), (202, [float("nan")] * 8), (203, rows[0][1])]
-    found = {r.vec_id: r.n_links for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    groups = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    found = {r.vec_id: r.n_links for r in groups}
     units = np.array([np.array(v) / np.linalg.norm(v) for i, v in rows if i < 200 or i == 203])
     expected = (units @ units.T >= 0.95).sum(axis=1) - 1
     assert [found[i] for i in (*range(200), 203)] == expected.tolist() and found[200] == found[201] == found[202] == 0
+    ids, linked = np.array([*range(200), 203]), units @ units.T >= 0.95
+    smallest = ids.copy()
+    for _ in ids:
+        smallest = np.where(linked, smallest, 999).min(axis=1)
+    assert {r.vec_id: (r.component_id, r.kept) for r in groups} == {
+        **{i: (c, i == c) for i, c in zip(ids.tolist(), smallest.tolist())}, **{i: (i, True) for i in (200, 201, 202)}}
