@@ -18,6 +18,7 @@ TREES, DEPTH = 16, 8
 MIN_SHARED = 3  # hashes that neighbours in a sorted order must share at least
 NEXT = 2  # similar neighbours that each document names in each order
 SKETCH_MARGIN = 0.2  # about four standard deviations of the similarity read from 128 bits
+CROWD = 4  # entries with equal hashes that neighbours cover well; larger groups are also compared with their middle
 RARE = 16  # documents that may share a MinHash value for it to be telling among look-alikes
 
 _draw = np.random.default_rng(20_011)
@@ -115,6 +116,31 @@ def neighbours(keys: np.ndarray, sketches: np.ndarray, similarity: float) -> tup
     return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, np.int64),) * 2
 
 
+def middles(keys: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of each entry with the middle of its group, as row numbers.
+
+    Entries that share their first hashes form a group. Copies that were each
+    changed in other places may all be linked to the text they stem from and
+    to no other copy. That text has the bits that most of the group have.
+    """
+    need = int(np.ceil((1 + similarity) / 2 * sketches.shape[1] * 8))
+    bits, left, right = np.unpackbits(sketches, axis=1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for depth in (MIN_SHARED, DEPTH):
+        starts = np.append(0, np.flatnonzero((keys[1:, : depth + 1] != keys[:-1, : depth + 1]).any(axis=1)) + 1)
+        sizes = np.diff(np.append(starts, len(keys)))
+        group = np.repeat(np.arange(len(starts)), sizes)
+        usual = np.packbits(2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int64) > sizes[:, None], axis=1)
+        apart = np.bitwise_count(sketches ^ usual[group]).sum(axis=1, dtype=np.int64)
+        nearest = np.lexsort((apart, group))  # groups keep their places
+        crowded = np.flatnonzero(sizes[group] > CROWD)
+        middle = nearest[starts[group[crowded]]]
+        same = sketches.shape[1] * 8 - np.bitwise_count(sketches[crowded] ^ sketches[middle]).sum(axis=1, dtype=np.int64)
+        alike = (same >= need) & (crowded != middle)
+        left.append(crowded[alike])
+        right.append(middle[alike])
+    return np.concatenate(left), np.concatenate(right)
+
+
 def _candidates(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -123,7 +149,7 @@ def _candidates(similarity: float):
             fixed = lambda c: np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(rows), -1)
             raw = fixed(0)
             keys = np.column_stack([raw[:, 0].astype(np.uint16), np.ascontiguousarray(raw[:, 1:]).view(">u2")])
-            left, right = neighbours(keys, fixed(2), similarity)
+            left, right = map(np.concatenate, zip(neighbours(keys, fixed(2), similarity), middles(keys, fixed(2), similarity)))
             ids = rows.column(1).to_numpy()
             a, b = ids[left], ids[right]
             pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
@@ -166,7 +192,8 @@ def near_duplicates(
     Returns per document: doc_id, n_shingles, component_id (the smallest id
     reachable through links), kept (whether it is that document) and text_hash. Equal sets
     are grouped first and take part once. Neighbours in several sorted orders of
-    MinHash values are candidates; each candidate is confirmed on the full sets.
+    MinHash values are candidates, and so are each document and the middle of
+    its group of look-alikes; each candidate is confirmed on the full sets.
     Where candidates failed, look-alikes such as pages of one template may hide
     the true neighbours. Such documents are then compared with all that share
     one of the values that set them apart from the rest.

@@ -47,6 +47,18 @@ def test_pairs_are_found_among_pages_of_one_template(spark):
     assert sum(r.doc_id != r.component_id for r in found) >= 0.97 * pages / 2
 
 
+def test_copies_are_found_that_only_their_source_links(spark):
+    """Any copy overlaps with the source by 82 % and with another copy by 67 %."""
+    draw = np.random.default_rng(3)
+    source, copies = [f"w{k}" for k in range(600)], 1500
+    rows = [(copies // 2, " ".join(source))]
+    for k in [n for n in range(copies) if n != copies // 2]:
+        changed = set((draw.permutation(299)[:30] * 2 + 1).tolist())
+        rows.append((k, " ".join(f"c{k}x{n}" if n in changed else w for n, w in enumerate(source))))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), shingle=2).collect()
+    assert sum(r.component_id == 0 for r in found) >= 0.99 * copies
+
+
 def test_a_repeated_id_loses_no_text(spark):
     text = " ".join(f"w{k}" for k in range(60))
     other = " ".join(f"v{k}" for k in range(60))
