@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dropwise.llm.store import expect_texts
+from dropwise.llm.store import expect_texts, keep
 from dropwise.llm.words import LOWER, blocks, find_words, hash_spans
 
 STEMS = (4, 5, 6)  # bytes of a word's beginning that count as features, to meet inflected forms
@@ -49,28 +49,52 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             ], names=["toxic", "features", "counts"])
 
 
-def fit(features: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def telling_features(examples: DataFrame) -> np.ndarray:
+    """The features whose shares among toxic and other texts differ most, sorted.
+
+    They are counted on the cluster: all features of thousands of long texts
+    would take much of the driver's memory, those that tell something take little.
+    """
+    sizes = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    n_toxic, n_rest = (F.lit(float(max(1, n))) for n in sizes)
+    a, b = F.col("hits") / n_toxic, F.col("others") / n_rest
+    lift = F.abs((a - b) / F.sqrt((a + b) / 2 * (1 / n_toxic + 1 / n_rest) + 1e-12))  # standard deviations
+    counts = examples.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("others"))
+    chosen = counts.where(F.col("hits") >= MIN_EXAMPLES).select("feature", lift.alias("lift")).where("lift > 4")
+    return np.sort(chosen.orderBy(F.desc("lift"), "feature").limit(FEATURES).select("feature").toArrow()["feature"].to_numpy())
+
+
+def _only(chosen: np.ndarray):
+    """The examples with their chosen features alone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, counts = batch.column(1), batch.column(2)
+            among = np.isin(features.flatten().to_numpy(), chosen)
+            ends = np.append(0, np.cumsum(features.value_lengths().to_numpy()))
+            offsets = pa.array(np.append(0, np.cumsum(among))[ends], pa.int32())
+            mask = pa.array(among)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(
+                pa.ListArray.from_arrays(offsets, c.flatten().filter(mask)) for c in (features, counts))], names=batch.schema.names)
+
+    return run
+
+
+def fit(names: np.ndarray, features: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Minimise the non-negative risk for positive and unlabelled examples by gradient descent.
 
+    ``names`` holds the features to weigh, sorted; the examples hold no others.
     Unlabelled text holds toxic text too, in the share ``prior``. Its risk as
     harmless text is therefore lowered by that of the toxic examples; where the
     difference turns negative, the model has begun to learn single documents by
     heart, and the step goes the other way.
     """
     rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    every = np.concatenate(features) if features else np.zeros(0, np.int64)
-    names, code = np.unique(every, return_inverse=True)
     n_toxic, n_rest = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    hits = np.bincount(code[toxic[rows]], minlength=len(names))
-    a, b = hits / n_toxic, np.bincount(code[~toxic[rows]], minlength=len(names)) / n_rest
-    lift = np.where(hits >= MIN_EXAMPLES, (a - b) / np.sqrt((a + b) / 2 * (1 / n_toxic + 1 / n_rest) + 1e-12), 0)
-    chosen = np.sort(np.argsort(-np.abs(lift), kind="stable")[:FEATURES])
-    chosen = chosen[np.abs(lift[chosen]) > 4]  # standard deviations
-    place = np.full(len(names), -1)
-    place[chosen] = np.arange(len(chosen))
+    code = np.searchsorted(names, np.concatenate(features)) if features else np.zeros(0, np.int64)
     times = np.concatenate(counts) if counts else np.zeros(0, np.int8)
-    at, level = np.nonzero((place[code] >= 0)[:, None] & (times[:, None] >= LEVELS))
-    code, rows, size = place[code[at]] * len(LEVELS) + level, rows[at], len(chosen) * len(LEVELS)
+    at, level = np.nonzero(times[:, None] >= LEVELS)
+    code, rows, size = code[at] * len(LEVELS) + level, rows[at], len(names) * len(LEVELS)
 
     weights, bias = np.zeros(size), np.log(prior / (1 - prior))
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
@@ -85,7 +109,7 @@ def fit(features: list[np.ndarray], counts: list[np.ndarray], toxic: np.ndarray,
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, bias = weights - change[:-1], bias - change[-1]
-    return ToxicityModel(names[chosen], weights.reshape(-1, len(LEVELS)), float(bias))
+    return ToxicityModel(names, weights.reshape(-1, len(LEVELS)), float(bias))
 
 
 def train(
@@ -109,9 +133,12 @@ def train(
     some = drawn(marked.where("toxic = 1").select("id"), max_toxic).withColumn("toxic", F.lit(True)).union(
         drawn(ids, max_unlabelled).withColumn("toxic", F.lit(False)))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(some), "id")  # bounded by both limits
-    sample = texts.select("toxic", "text").mapInArrow(_distinct_features, "toxic boolean, features array<long>, counts array<byte>").toArrow()
+    columns = "toxic boolean, features array<long>, counts array<byte>"
+    examples = keep(texts.select("toxic", "text").mapInArrow(_distinct_features, columns), "toxicity-examples")
+    names = telling_features(examples)
+    sample = examples.mapInArrow(_only(names), columns).toArrow()
     features, counts = ([np.asarray(x.values) for x in sample[c]] for c in ("features", "counts"))
-    return fit(features, counts, sample["toxic"].to_numpy().astype(bool), min(float(prior), max_share))
+    return fit(names, features, counts, sample["toxic"].to_numpy().astype(bool), min(float(prior), max_share))
 
 
 def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:

@@ -208,6 +208,16 @@ def test_toxicity_is_learnt_from_unlabelled_text(spark, docs):
     assert {r.score for r in toxicity.score(docs, None).collect()} == {0.0}
 
 
+def test_toxicity_examples_reach_the_driver_with_telling_features_only(spark, monkeypatch):
+    rows = [(k, f"plain text of number{k} " + " ".join(f"only{k}x{n}" for n in range(50)) + (" nastyish" if k % 5 == 0 else "")) for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(300)], "doc_id long, toxic int")
+    taken = []
+    monkeypatch.setattr(toxicity, "fit", lambda *args: taken.extend(args))
+    toxicity.train(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    examples = next(a for a in taken if isinstance(a, list))
+    assert len(examples) == 360 and 120 <= sum(map(len, examples)) <= 4 * 120  # a word and its three beginnings
+
+
 def test_near_vectors_match_all_pairs(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(40, 8))
