@@ -127,8 +127,20 @@ def _rewritten(known: DataFrame) -> DataFrame:
     return known.withColumn("value", F.explode(forms))
 
 
-def fit(spans: DataFrame, max_rows: int = 20_000, found: float = 0.95, least: float = 0.7) -> SpanModel | None:
-    """Train on at most ``max_rows`` examples of each sort.
+def examples(spans: DataFrame, full_weight: int = 20_000) -> DataFrame:
+    """Every known span in other notations (label 1) and every other proposal (label 0), with weights.
+
+    Spans of a sort weigh 1 each, or less where there are more than
+    ``full_weight`` of them, so that neither sort drowns the other.
+    """
+    sizes = {r["exact"]: r["count"] for r in spans.groupBy("exact").count().collect()}
+    weight = lambda exact: F.lit(min(1.0, full_weight / max(1, sizes.get(exact, 0)))).alias("weight")
+    return _rewritten(spans.where("exact").select("*", weight(True))).withColumn("label", F.lit(1.0)).unionByName(
+        spans.where("not exact").select("*", weight(False)).withColumn("label", F.lit(0.0)))
+
+
+def fit(spans: DataFrame, found: float = 0.95, least: float = 0.7) -> SpanModel | None:
+    """Train on all spans.
 
     Examples of personal data are known spans in other notations; the others
     are proposals that touch no known span. Some of these may be personal data, too, so
@@ -137,15 +149,13 @@ def fit(spans: DataFrame, max_rows: int = 20_000, found: float = 0.95, least: fl
     ``least`` or more. Without examples of both sorts there is no model, and a kind without
     known spans accepts nothing.
     """
-    drawn = lambda rows: rows.orderBy(F.xxhash64("id", "start", "value"), "id", "start", "kind").limit(max_rows)
-    both = _rewritten(drawn(spans.where("exact"))).withColumn("label", F.lit(1.0)).unionByName(drawn(spans.where("not exact")).withColumn("label", F.lit(0.0)))
-    sample = keep(_described(both).select(*FEATURES, "label", "kind", (F.pmod(F.xxhash64("id", "start"), F.lit(4)) == 0).alias("left_out")), "span-examples")
-    if sample.where("not left_out").select("label").distinct().count() < 2:
+    known = keep(_described(examples(spans)).select(*FEATURES, "label", "weight", "kind", (F.pmod(F.xxhash64("id", "start"), F.lit(4)) == 0).alias("left_out")), "span-examples")
+    if known.where("not left_out").select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, minInstancesPerNode=10, seed=1, labelCol="label", featuresCol="features").fit(assembler.transform(sample.where("not left_out")))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, minInstancesPerNode=10, seed=1, labelCol="label", featuresCol="features", weightCol="weight").fit(assembler.transform(known.where("not left_out")))
     model = PipelineModel([assembler, trees])
-    scores = model.transform(sample.where("left_out and label = 1")).select("kind", vector_to_array("probability")[1].alias("p"))
+    scores = model.transform(known.where("left_out and label = 1")).select("kind", vector_to_array("probability")[1].alias("p"))
     lows = scores.groupBy("kind").agg(F.greatest(F.percentile("p", F.lit(1 - found)), F.lit(least)).alias("low"))
     return SpanModel(model, {r["kind"]: r["low"] for r in lows.collect()})
 

@@ -191,6 +191,15 @@ def test_personal_data_in_other_notations_is_added(spark):
     assert len(hits & added) >= 0.8 * len(hits) and len({k for k, v in added - hits if k < 300}) <= 6
 
 
+def test_all_spans_are_examples(spark):
+    """Made-up addresses and numbers."""
+    rows = [(k, 0, 0, 9, f"a{k}@b.org", "", "", True) for k in range(30)] + [(k, 20, 3, 29, f"555 {k:05d}", "", "", False) for k in range(7)]
+    spans = spark.createDataFrame(rows, "id long, start int, kind int, end int, value string, before string, after string, exact boolean")
+    found = personal_data.examples(spans, full_weight=10).collect()
+    assert {r.id for r in found if r.label == 1} == set(range(30)) and sum(r.label == 0 for r in found) == 7
+    assert {(r.label, round(r.weight, 3)) for r in found} == {(1, 0.333), (0, 1)}
+
+
 def test_many_spans_have_their_places(spark):
     text = "é" + " ".join(f"+1 200 555 {k:04d}" for k in range(1234))
     found = personal_data.find_personal_data(spark.createDataFrame([(1, text), (2, "")], "doc_id long, text string")).collect()
