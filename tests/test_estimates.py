@@ -52,3 +52,9 @@ def test_season_distinct_counts_are_close_when_large_and_exact_when_small(spark)
     assert got[2000]["results_exact"] == 60000 and abs(got[2000]["drivers"] - 20000) <= 0.05 * 20000
     assert got[2000]["teams"] == 30
     assert (got[2001]["drivers"], got[2001]["teams"], got[2001]["results_exact"]) == (50, 9, 500)
+
+
+def test_tickets_are_dealt_to_tasks_of_bounded_size(spark):
+    tickets = spark.range(1000).selectExpr("cast(id % 900 as string) as id", "'a' as area_code")
+    assert queues.dealt(tickets, "id", rows=100).select(F.spark_partition_id()).distinct().count() > 5
+    assert queues.distinct_tickets(tickets).count() == 900
