@@ -156,12 +156,17 @@ def _midnight(day: str) -> _dt.datetime:
 
 
 def results_history(spark: SparkSession, sf_dir: str) -> RowHistory:
-    """The history of processed results: one version per drop, oldest first."""
+    """The history of processed results: one version per drop, oldest first.
+
+    Its tables are partitioned by blocks of races, since a race has few results
+    and a folder for each would cost more than its rows.
+    """
     prepare_session(spark)
     source = StackedTables(spark, sf_dir)
-    hist = RowHistory(spark, new_warehouse(spark, "history").table("results"), RESULT_KEYS, "race_id")
+    hist = RowHistory(spark, new_warehouse(spark, "history").table("results"), RESULT_KEYS, "race_block")
     for i, d in enumerate(source.drop_dates()):
         batch = prepare(source.read("results", d), "results", DATA_SOURCE, d, utc_now()).drop("ingestion_date")
+        batch = batch.withColumn("race_block", tables.block_of("race_id"))
         (hist.upsert if i else hist.bootstrap)(batch, _midnight(d))
     return hist
 
