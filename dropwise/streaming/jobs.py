@@ -78,8 +78,8 @@ def live_race_order_stream(spark: SparkSession, source_glob: str, table: str, ch
     )
     shaped = agg.select("race_id", "driver_id", F.col("_last.lap").alias("last_lap"),
                         F.col("_last.position").alias("position"),
-                        F.size("_laps").cast("long").alias("laps_seen"))
-    return _kept_up(shaped, table, ("driver_id", "race_id"), checkpoint)
+                        F.size("_laps").cast("long").alias("laps_seen"), tables.block_of("race_id").alias("race_block"))
+    return _kept_up(shaped, table, ("driver_id", "race_id", "race_block"), checkpoint).drop("race_block")
 
 
 RESULTS_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "position", "position_text",

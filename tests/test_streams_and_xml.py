@@ -135,3 +135,14 @@ def test_report_plans_hold_no_cartesian_product(spark, small):
     for job in jobs:
         plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, job.__name__
+
+
+def test_live_race_order_stores_races_in_blocks(spark):
+    from dropwise.streaming.jobs import live_race_order_stream
+
+    schema = "raceId long, driverId long, lap int, position int, time string, milliseconds int, file_date string"
+    landing = new_folder(spark, "landing")
+    spark.createDataFrame([(k, 7, 1, 5, "1:30.000", 90000, "2021-03-21") for k in range(40)], schema).write.parquet(f"{landing}/part0")
+    table = _table(landing)
+    assert live_race_order_stream(spark, f"{landing}/part*/*.parquet", table, f"{landing}_ck").count() == 40
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1
