@@ -89,11 +89,11 @@ RESULTS_STREAM_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id",
 class ResultsIngest:
     """Upserts arriving results rows into a processed results table.
 
-    Two tables, both partitioned by ``race_id``: ``survivors`` keeps, per
+    Two tables: ``survivors``, partitioned by blocks of races, keeps, per
     drop, race and driver, the row with the lowest result id seen so far
-    (the per-drop dedupe, which may span batches); ``processed`` keeps, per
-    (result_id, race_id), the survivor of the latest drop. Each batch
-    rewrites only the race partitions it touches, so drops are applied in
+    (the per-drop dedupe, which may span batches); ``processed``, partitioned
+    by ``race_id``, keeps, per (result_id, race_id), the survivor of the latest drop. Each batch
+    rewrites only the partitions it touches, so drops are applied in
     date order whatever batches their rows arrive in.
     """
 
@@ -106,19 +106,20 @@ class ResultsIngest:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         prepared = tables.stage(
-            prepare(batch, "results", self.data_source, F.col("file_date"), F.current_timestamp(), unique_keys=False), f"arrived_{batch_id}")
+            prepare(batch, "results", self.data_source, F.col("file_date"), F.current_timestamp(), unique_keys=False)
+            .withColumn("race_block", tables.block_of("race_id")), f"arrived_{batch_id}")
         group = ["file_date", "race_id", "driver_id"]
         order = [F.col("result_id").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in prepared.columns
                                                          if c not in (*group, "result_id", "ingestion_date")]
         if tables.table_exists(spark, self.survivors):
             old = spark.table(self.survivors)
-            touched_old = tables.touched_partitions(old, prepared, ["race_id"])
+            touched_old = tables.touched_partitions(old, prepared, ["race_block"])
             pool = touched_old.unionByName(prepared.select(*old.columns))
         else:
             pool = prepared
         survivors = tables.stage(changes.keep_first(pool, group, order), f"survivors_{batch_id}")
-        tables.overwrite_partitions(tables.partition_columns_last(survivors, ["race_id"]), self.survivors,
-                                    ["race_id"])
+        tables.overwrite_partitions(tables.partition_columns_last(survivors, ["race_block"]), self.survivors, ["race_block"])
+        survivors = tables.touched_partitions(survivors, prepared, ["race_id"]).drop("race_block")
         keys = list(PROCESSING["results"].keys)
         rest = [F.col(c).asc_nulls_first() for c in survivors.columns if c not in (*keys, "file_date")]
         latest = changes.keep_first(survivors, keys, [F.col("file_date").desc()] + rest)
