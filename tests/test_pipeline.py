@@ -157,3 +157,18 @@ def test_replay_resumes_after_a_drop_stopped_part_way(spark, small):
         a = _without_ingestion_date(spark.table(wh.table(feed)))
         b = _without_ingestion_date(spark.table(clean.table(feed)))
         assert rows(a) == rows(b)
+
+
+def test_history_stores_races_in_blocks(spark, small):
+    hist = results_history(spark, small)
+    races = spark.table(hist.open_table).select("race_id").distinct().count()
+    assert spark.sql(f"SHOW PARTITIONS {hist.open_table}").count() <= 1 + races // 5
+
+
+def test_presentation_is_built_from_the_feeds_it_reads(spark, small, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(racing_jobs.RacingWarehouse, "ingest_feed", lambda self, source, feed, *rest: loaded.append(feed))
+    monkeypatch.setattr(racing_jobs, "refresh_presentation", lambda *args: None)
+    monkeypatch.setattr(racing_jobs.RacingWarehouse, "row_counts", lambda self, names: None)
+    racing_jobs.built_warehouse(spark, small)
+    assert set(loaded) == {"circuits", "races", "constructors", "drivers", "results"}
