@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,8 +20,9 @@ class TextEncoder:
 
     Where a tokenizer ignores case and white space and parts letters from marks,
     a word has the same ids wherever it stands. Every distinct word is then
-    encoded once and its ids are reused. Probe texts tell such tokenizers apart;
-    others encode each text as a whole.
+    encoded once and its ids are reused; they are kept in arrays, sorted by the
+    words' hashes, which take a few bytes a word. Probe texts tell such
+    tokenizers apart; others encode each text as a whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -31,7 +31,7 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        self._words: dict[int, bytes] = {}
+        self._forget()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._marks = [token.content.encode().translate(LOWER) for token in added]
         self.by_word = all(self._ids([text])[0] == self._by_word(text.encode()) for text in _PROBES)
@@ -42,15 +42,24 @@ class TextEncoder:
     def _by_word(self, text: bytes) -> list[int]:
         return self._encode_words(text.translate(LOWER), np.array([0, len(text)]))[0].tolist()
 
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of single words, many to a call."""
+    def _forget(self) -> None:
+        self._words = np.zeros(0, np.uint64)
+        self._at, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where a word's ids stand in the pool
+        self._pool = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, many to a call, and keep their ids."""
+        ids, sizes = [self._pool], []
         for k in range(0, len(words), 2000):
             some = self._tokenizer.encode(words[k : k + 2000], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(some.ids, dtype=np.uint32).tobytes()
-            start, word = 0, np.array(some.word_ids, dtype=np.int64)
-            for end in (4 * np.cumsum(np.bincount(word, minlength=len(words[k : k + 2000])))).tolist():
-                yield ids[start:end]
-                start = end
+            ids.append(np.array(some.ids, dtype=np.uint32))
+            sizes.append(np.bincount(np.array(some.word_ids, dtype=np.int64), minlength=len(words[k : k + 2000])))
+        size = np.concatenate(sizes)
+        at, order = len(self._pool) + np.cumsum(size) - size, np.argsort(hashes)
+        place = np.searchsorted(self._words, hashes[order])
+        self._words = np.insert(self._words, place, hashes[order])
+        self._at, self._size = np.insert(self._at, place, at[order]), np.insert(self._size, place, size[order])
+        self._pool = np.concatenate(ids)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, each text's followed by ``end_id``, and their number for each text.
@@ -79,18 +88,17 @@ class TextEncoder:
         first = np.empty(len(distinct), dtype=np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
         if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        known, keys = self._words, distinct.tolist()
-        each = list(map(known.get, keys))
-        new = [k for k, ids in enumerate(each) if ids is None]
-        words = [data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-        for k, ids in zip(new, self._word_ids(words)):
-            each[k] = known[keys[k]] = ids
-        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        pool, at = np.frombuffer(b"".join(each), dtype=np.uint32), np.cumsum(size) - size
-        size, at = size[code], at[code]
+            self._forget()
+        place = np.searchsorted(self._words, distinct)
+        known = place < len(self._words)
+        known[known] = self._words[place[known]] == distinct[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        word = np.searchsorted(self._words, distinct)[code]
+        size, at = self._size[word], self._at[word]
         total = np.concatenate([[0], np.cumsum(size)])
-        ids = pool[np.arange(total[-1]) + np.repeat(at - total[:-1], size)]
+        ids = self._pool[np.arange(total[-1]) + np.repeat(at - total[:-1], size)]
         return ids, np.diff(total[before])
 
 

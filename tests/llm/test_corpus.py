@@ -1,13 +1,14 @@
 """Corpus operators on small tables with odd rows; all texts are made up for these tests."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from dropwise.llm import benchmark_leaks, near_duplicates, near_vectors, packing, personal_data, repeated_lines
 from dropwise.llm import sharding, token_files, toxicity, web_archive
-from dropwise.llm.tokens import encoder
+from dropwise.llm.tokens import TextEncoder, encoder
 
 WORDS = [f"w{k}" for k in range(60)]
 LONG = " ".join(WORDS)
@@ -58,6 +59,18 @@ def test_marks_in_another_letter_case_are_ordinary_text(tokenizer):
     assert encoder(tokenizer).by_word and [i.tolist() for i in np.split(ids, np.cumsum(counts)[:-1])] == [[*_encoded(tokenizer, t), 1] for t in texts]
 
 
+def test_known_words_take_few_bytes(tokenizer):
+    """A worker keeps the ids of all words that it has met; these words are made up."""
+    tracemalloc.start()
+    try:
+        one = TextEncoder(tokenizer)
+        before = tracemalloc.get_traced_memory()[0]
+        one.encode(pa.array([" ".join(f"word{n}" for n in range(k, k + 1000)) for k in range(0, 50_000, 1000)]), 2)
+        assert tracemalloc.get_traced_memory()[0] - before < 50_000 * 60
+    finally:
+        tracemalloc.stop()
+
+
 def test_packed_pieces_cover_every_document_without_padding(docs, none, tokenizer):
     pieces = packing.pack_documents(docs, tokenizer, end_id=2, size=64).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
