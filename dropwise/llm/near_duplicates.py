@@ -149,11 +149,12 @@ def _candidates(similarity: float):
             fixed = lambda c: np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(len(rows), -1)
             raw = fixed(0)
             keys = np.column_stack([raw[:, 0].astype(np.uint16), np.ascontiguousarray(raw[:, 1:]).view(">u2")])
-            left, right = map(np.concatenate, zip(neighbours(keys, fixed(2), similarity), middles(keys, fixed(2), similarity)))
-            ids = rows.column(1).to_numpy()
-            a, b = ids[left], ids[right]
-            pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            sketches, ids = fixed(2), rows.column(1).to_numpy()
+            (left, right), (crowded, middle) = neighbours(keys, sketches, similarity), middles(keys, sketches, similarity)
+            a, b = np.append(left, crowded), np.append(right, middle)
+            alike = sketches.shape[1] * 8 - np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+            pairs = np.unique(np.column_stack([ids[a], ids[b], alike]), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], names=["a", "b", "alike"])
             kept = rows.slice(max(0, len(rows) - 200))
 
     return run
@@ -193,7 +194,9 @@ def near_duplicates(
     reachable through links), kept (whether it is that document) and text_hash. Equal sets
     are grouped first and take part once. Neighbours in several sorted orders of
     MinHash values are candidates, and so are each document and the middle of
-    its group of look-alikes; each candidate is confirmed on the full sets.
+    its group of look-alikes; candidates are confirmed on the full sets. Each
+    document is first compared with the candidate that most others name, too;
+    two documents linked to the same one are not compared with each other.
     Where candidates failed, look-alikes such as pages of one template may hide
     the true neighbours. Such documents are then compared with all that share
     one of the values that set them apart from the rest.
@@ -220,25 +223,44 @@ def near_duplicates(
     with conf(spark, BATCH_ROWS, "20000"):  # short rows, best seen many at a time
         pairs = keep(
             trees.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long").distinct(),
+            .mapInArrow(_candidates(percent / 100 - SKETCH_MARGIN), "a long, b long, alike long")
+            .groupBy("a", "b").agg(F.max("alike").alias("alike")),
             "candidates")
 
-    ends = lambda pairs: pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = keep(members.join(sent_if_small(keep(ends(pairs), "candidate-nodes")), "node", "left_semi").select("node", "id", "text_hash"), "candidate-ids")
-    texts = keep(rows.join(sent_if_small(wanted), ["id", "text_hash"]).dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
-    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = keep(members.join(sent_if_small(nodes), "node", "left_semi").select("node", "id", "text_hash"), "candidate-ids")
+        return keep(rows.join(sent_if_small(wanted), ["id", "text_hash"]).dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    ends = lambda pairs: keep(pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct()).distinct(), "candidate-nodes")
+    ordered = lambda pairs: pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
         with conf(spark, BATCH_ROWS, "1000"):
             return keep(both.mapInArrow(_verified(shingle, percent), "a long, b long"), "links")
 
-    links = confirmed(pairs)
-    misled = keep(ends(pairs.join(links, ["a", "b"], "left_anti")), "misled-nodes")
+    named = pairs.join(pairs.groupBy("b").agg(F.count("*").alias("times")), "b")
+    best = keep(named.groupBy("a").agg(F.max_by("b", F.struct("times", "alike", "b")).alias("b")), "best-candidates")
+    links = confirmed(ordered(best), texts_of(ends(best)))
+    linked_to = sent_if_small(keep(best.join(links.union(links.select("b", "a")), ["a", "b"], "left_semi"), "best-links"))
+    onward = linked_to.select(F.col("a").alias("b"), F.col("b").alias("next"))
+    linked_to = sent_if_small(keep(linked_to.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b")), "best-links"))
+
+    def apart(pairs: DataFrame) -> DataFrame:
+        """The pairs whose ends are not known to be linked to the same document."""
+        partner = lambda c: linked_to.select(F.col("a").alias(c), F.col("b").alias(f"partner_{c}"))
+        known = pairs.join(partner("a"), "a", "left").join(partner("b"), "b", "left")
+        return known.where(F.coalesce("partner_a", "a") != F.coalesce("partner_b", "b")).select("a", "b")
+
+    others = keep(apart(ordered(pairs).join(ordered(best), ["a", "b"], "left_anti")), "other-candidates")
+    links = links.unionByName(confirmed(others, texts_of(ends(others))))
+    misled = ends(ordered(pairs).join(links, ["a", "b"], "left_anti"))
     if not misled.isEmpty():
+        texts = texts_of(misled)
         with conf(spark, BATCH_ROWS, "1000"):
-            hidden = keep(_telling_pairs(texts.join(sent_if_small(misled), "node", "left_semi"), shingle).join(pairs, ["a", "b"], "left_anti"), "hidden-candidates")
-        links = links.unionByName(confirmed(hidden))
+            hidden = keep(_telling_pairs(texts, shingle).join(ordered(pairs), ["a", "b"], "left_anti"), "hidden-candidates")
+        links = links.unionByName(confirmed(apart(hidden), texts))
 
     groups = components(links).withColumnRenamed("id", "node").join(members.select("node", "id"), "node")
     smallest = groups.groupBy("component_id").agg(F.min("id").alias("least"))

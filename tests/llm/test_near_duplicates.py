@@ -59,6 +59,25 @@ def test_copies_are_found_that_only_their_source_links(spark):
     assert sum(r.component_id == 0 for r in found) >= 0.99 * copies
 
 
+def test_copies_linked_to_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    draw, compared = np.random.default_rng(4), []
+    source, copies = [f"w{k}" for k in range(200)], 400
+    rows = [(0, " ".join(source))]
+    for k in range(1, copies):
+        rows.append((k, " ".join(f"c{k}x{n}" if n in draw.integers(0, 200, 2) else w for n, w in enumerate(source))))
+    keep = near_duplicates.keep
+
+    def counted(df, label):
+        kept = keep(df, label)
+        compared.extend([kept.count()] if label in ("best-candidates", "other-candidates") else [])
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "keep", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), shingle=2).collect()
+    assert all(r.component_id == 0 for r in found)
+    assert len(compared) == 2 and sum(compared) < 3 * copies
+
+
 def test_a_repeated_id_loses_no_text(spark):
     text = " ".join(f"w{k}" for k in range(60))
     other = " ".join(f"v{k}" for k in range(60))
