@@ -124,17 +124,21 @@ def middles(keys: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[
     to no other copy. That text has the bits that most of the group have.
     """
     need = int(np.ceil((1 + similarity) / 2 * sketches.shape[1] * 8))
-    bits, left, right = np.unpackbits(sketches, axis=1), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for depth in (MIN_SHARED, DEPTH):
         starts = np.append(0, np.flatnonzero((keys[1:, : depth + 1] != keys[:-1, : depth + 1]).any(axis=1)) + 1)
         sizes = np.diff(np.append(starts, len(keys)))
-        group = np.repeat(np.arange(len(starts)), sizes)
-        usual = np.packbits(2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int64) > sizes[:, None], axis=1)
-        apart = np.bitwise_count(sketches ^ usual[group]).sum(axis=1, dtype=np.int64)
+        crowded = np.flatnonzero(np.repeat(sizes > CROWD, sizes))  # bits are unfolded for these alone: they take much memory
+        if not len(crowded):
+            continue
+        sizes, some = sizes[sizes > CROWD], sketches[crowded]
+        starts = np.cumsum(sizes) - sizes
+        group = np.repeat(np.arange(len(sizes)), sizes)
+        usual = np.packbits(2 * np.add.reduceat(np.unpackbits(some, axis=1), starts, axis=0, dtype=np.int32) > sizes[:, None], axis=1)
+        apart = np.bitwise_count(some ^ usual[group]).sum(axis=1, dtype=np.int64)
         nearest = np.lexsort((apart, group))  # groups keep their places
-        crowded = np.flatnonzero(sizes[group] > CROWD)
-        middle = nearest[starts[group[crowded]]]
-        same = sketches.shape[1] * 8 - np.bitwise_count(sketches[crowded] ^ sketches[middle]).sum(axis=1, dtype=np.int64)
+        middle = crowded[nearest[starts[group]]]
+        same = sketches.shape[1] * 8 - np.bitwise_count(some ^ sketches[middle]).sum(axis=1, dtype=np.int64)
         alike = (same >= need) & (crowded != middle)
         left.append(crowded[alike])
         right.append(middle[alike])

@@ -35,6 +35,8 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, byte
 
     Yields the first row's number, the run's UTF-8 bytes and the rows' byte
     offsets in them. A null is an empty text; a longer text is a run of its own.
+    Arrow's memory that is free after the last run goes back to the system, as
+    Python workers live long and several share an executor's memory.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -50,6 +52,8 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, byte
         start, end = int(offsets[first]), int(offsets[last])
         yield first, data[start:end].to_pybytes() if end > start else b"", offsets[first : last + 1] - start
         first = last
+    del texts, data, offsets
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(

@@ -1,5 +1,7 @@
 """Near duplicates against a comparison of all pairs; all texts are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from dropwise.llm import near_duplicates
@@ -83,3 +85,14 @@ def test_a_repeated_id_loses_no_text(spark):
     other = " ".join(f"v{k}" for k in range(60))
     found = near_duplicates.near_duplicates(spark.createDataFrame([(1, text), (2, text + " more"), (2, other), (3, other)], DOCS)).collect()
     assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [(1, 1, True), (2, 1, False), (2, 2, True), (3, 2, False)]
+
+
+def test_middles_take_little_memory_where_no_group_is_crowded():
+    draw = np.random.default_rng(3)
+    keys = np.sort(draw.integers(0, 60_000, 20_000).astype(np.uint16))[:, None].repeat(9, axis=1)
+    sketches = draw.integers(0, 256, (20_000, 16)).astype(np.uint8)
+    tracemalloc.start()
+    near_duplicates.middles(keys, sketches, 0.6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15 << 20
