@@ -74,3 +74,20 @@ def test_ticket_texts_may_hold_line_breaks(spark, tmp_path):
     path.write_text(";".join(queues.TICKET_COLUMNS) + "\n" + ";".join(row.values()) + "\n")
     found = queues.load_tickets_from_exports(spark, [str(path)], multi_line=True)
     assert rows(found.select("id", "group_name", "queue_length")) == [("1", "two\nlines", 3)]
+
+
+def test_all_cores_share_a_small_write_into_many_folders(spark):
+    name = racing_jobs.new_warehouse(spark, "spread").table("t")
+    tables.save_table(spark.range(400).selectExpr("id", "id % 40 as p"), name, ["p"])
+    files = [r[0].rsplit("/", 1)[-1] for r in spark.table(name).select(F.input_file_name()).distinct().collect()]
+    assert len({f.split("-")[1] for f in files}) > 1
+
+
+def test_only_touched_folders_are_read(spark):
+    name = racing_jobs.new_warehouse(spark, "touched").table("t")
+    tables.save_table(spark.range(400).selectExpr("id", "nullif(id % 40, 0) as p"), name, ["p"])
+    batch = spark.createDataFrame([(1, 3), (2, None), (3, 99)], "id long, p long")
+    touched = tables.touched_partitions(spark.table(name), batch, ["p"])
+    assert {f.split("/")[-2] for f in touched.inputFiles()} == {"p=3", "p=__HIVE_DEFAULT_PARTITION__"}
+    assert touched.count() == 20
+    assert tables.touched_partitions(spark.table(name), batch.limit(0), ["p"]).count() == 0
