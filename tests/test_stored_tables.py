@@ -83,6 +83,24 @@ def test_all_cores_share_a_small_write_into_many_folders(spark):
     assert len({f.split("-")[1] for f in files}) > 1
 
 
+def _stages(spark, group, run):
+    """The names and numbers of tasks of the stages that a function runs."""
+    spark.sparkContext.setJobGroup(group, group)
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    seen = spark.sparkContext.statusTracker()
+    found = [seen.getStageInfo(s) for job in seen.getJobIdsForGroup(group) for s in seen.getJobInfo(job).stageIds]
+    return [(s.name, s.numTasks) for s in found if s]
+
+
+def test_a_new_table_knows_its_partitions_without_a_job_that_lists_them(spark):
+    name = racing_jobs.new_warehouse(spark, "known").table("t")
+    stages = _stages(spark, name, lambda: tables.save_table(spark.range(400).selectExpr("id", "nullif(id % 40, 0) as p"), name, ["p"]))
+    assert stages and all(tasks <= 1 for job, tasks in stages if job.startswith("saveAsTable")), stages
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 40
+    assert spark.table(name).filter("p = 3 or p is null").count() == 20
+
+
 def test_only_touched_folders_are_read(spark):
     name = racing_jobs.new_warehouse(spark, "touched").table("t")
     tables.save_table(spark.range(400).selectExpr("id", "nullif(id % 40, 0) as p"), name, ["p"])
