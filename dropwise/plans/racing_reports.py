@@ -127,22 +127,25 @@ def calculated_rebuild(source: StackedTables, now=None) -> DataFrame:
 
 # -- stored presentation layer, refreshed drop by drop ---------------------------
 
-def refresh_presentation(wh: RacingWarehouse, file_date: str, now: _dt.datetime) -> None:
+def refresh_presentation(wh: RacingWarehouse, file_date: str, now: _dt.datetime, races: DataFrame | None = None) -> None:
     """After a drop is loaded: upsert its race results, then recompute touched seasons.
 
     Standings are recomputed in full for every season that the drop's race
     results touch, found with a semi join (no list on the driver), and
-    upserted; calculated results merge the drop's top-ten finishes.
+    upserted; calculated results merge the drop's top-ten finishes. Where the
+    drop's ``races`` are given as a column ``race_id``, only the results of
+    these are looked through for the drop's rows.
     """
     spark = wh.spark
     p = {n: spark.table(wh.table(n)) for n in ("results", "races", "circuits", "drivers", "constructors")}
-    batch_results = p["results"].filter(F.col("file_date") == F.lit(file_date))
+    among = p["results"] if races is None else tables.touched_partitions(p["results"], races, ["race_id"])
+    batch_results = among.filter(F.col("file_date") == F.lit(file_date))
 
-    rr = race_results_rows(batch_results, p["races"], p["circuits"], p["drivers"], p["constructors"], now)
+    rr = tables.stage(race_results_rows(batch_results, p["races"], p["circuits"], p["drivers"], p["constructors"], now), "race_results")
     tables.upsert_table(rr, wh.view("race_results"), RACE_RESULTS_KEYS, ("race_id",))
 
     stored_rr = spark.table(wh.view("race_results"))
-    touched = changes.affected_groups(stored_rr, F.col("file_date") == F.lit(file_date), ["race_year"])
+    touched = changes.semi_join_keys(stored_rr, rr, ["race_year"])
     for name, keys in (("driver_standings", DRIVER_KEYS), ("constructor_standings", TEAM_KEYS)):
         fresh = rankings.standings(touched, keys)
         tables.upsert_table(fresh, wh.view(name), ("race_year", *keys), ("race_year",))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dropwise.operators.history import RowHistory
-from dropwise.plans import racing_jobs
+from dropwise.plans import racing_jobs, racing_reports
 from dropwise.plans.racing_ingest import rebuild_processed
 from dropwise.plans.results_changes import results_history
 from dropwise.sources import tables
@@ -172,3 +172,17 @@ def test_presentation_is_built_from_the_feeds_it_reads(spark, small, monkeypatch
     monkeypatch.setattr(racing_jobs.RacingWarehouse, "row_counts", lambda self, names: None)
     racing_jobs.built_warehouse(spark, small)
     assert set(loaded) == {"circuits", "races", "constructors", "drivers", "results"}
+
+
+def test_a_refresh_looks_only_through_the_races_of_its_drop(spark, small, monkeypatch):
+    seen, rows_of = [], racing_reports.race_results_rows
+
+    def spy(results, *others):
+        seen.append({f.split("/")[-2] for f in results.inputFiles()})
+        return rows_of(results, *others)
+
+    monkeypatch.setattr(racing_reports, "race_results_rows", spy)
+    racing_jobs.refresh_driver_standings_job(spark, small)
+    source = StackedTables(spark, small)
+    races = {r[0] for r in source.read("results", source.drop_dates()[-1]).select("raceId").collect()}
+    assert seen[-1] == {"race_id=" + ("__HIVE_DEFAULT_PARTITION__" if r is None else str(r)) for r in races}
