@@ -77,7 +77,7 @@ def _short_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold items of SHORTEST words or more, but fewer than WINDOW, word for word."""
     words = lambda df: df.withColumn("words", F.split(caseless(F.col("words")), " "))
     short = keep(words(items).where(F.size("words").between(SHORTEST, WINDOW - 1)).distinct(), "short-items")
-    found = documents.sparkSession.createDataFrame([], "doc long, item long").select(F.col("doc").cast(documents.schema["doc"].dataType), F.col("item").cast(items.schema["item"].dataType))
+    found = documents.sparkSession.range(0).select(F.col("id").cast(documents.schema["doc"].dataType).alias("doc"), F.col("id").cast(items.schema["item"].dataType).alias("item"))
     for size in range(SHORTEST, WINDOW):
         these = short.where(F.size("words") == size).select("item", _run("words", F.lit(0), size).alias("run"))
         if not these.isEmpty():

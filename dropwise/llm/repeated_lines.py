@@ -175,6 +175,10 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([None if text is None else _left(text, places) for text, places in zip(texts, gone)], dtype=object)
 
 
+# Spark copies a deterministic function into later filters on the text, and would run it twice, in two workers for each task.
+_without_once = _without.asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every line that repeats an earlier one with at most one word added, left out or replaced.
 
@@ -207,6 +211,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (
         docs.join(sent_if_small(repeated, F.size(gone)), same, "left")
         .withColumn("lines_removed", F.coalesce(F.size(gone), F.lit(0)))
-        .withColumn(text_col, F.when(some, _without(F.when(some, F.col(text_col)), F.col(gone))).otherwise(F.col(text_col)))
+        .withColumn(text_col, F.when(some, _without_once(F.when(some, F.col(text_col)), F.col(gone))).otherwise(F.col(text_col)))
         .drop(row, text_hash, gone)
     )

@@ -256,3 +256,18 @@ def test_near_vectors_match_all_pairs(spark):
         smallest = np.where(linked, smallest, 999).min(axis=1)
     assert {r.vec_id: (r.component_id, r.kept) for r in groups} == {
         **{i: (c, i == c) for i, c in zip(ids.tolist(), smallest.tolist())}, **{i: (i, True) for i in (200, 201, 202)}}
+
+
+def test_a_filter_on_the_remaining_text_does_not_remove_lines_twice(spark):
+    docs = spark.createDataFrame([(1, "one line\nother"), (2, "one line\nmore")], "doc_id long, text string")
+    left = repeated_lines.drop_repeated_lines(docs).where("trim(text) <> ''")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "one line\nother", 2: "more"}
+
+
+def test_leaks_are_sought_without_python_workers(spark, tmp_path):
+    for name, rows in (("docs", [(1, "a few words of a text")]), ("items", [(7, "other words")])):
+        spark.createDataFrame(rows, f"{'doc' if name == 'docs' else 'item'}_id long, text string").write.parquet(f"{tmp_path}/{name}")
+    found = benchmark_leaks.benchmark_leaks(spark.read.parquet(f"{tmp_path}/docs"), spark.read.parquet(f"{tmp_path}/items"))
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 0
